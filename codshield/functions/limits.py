@@ -1,0 +1,30 @@
+"""Size checks for small tables before they are broadcast or collected."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SMALL_TABLE_ROWS = 100_000
+
+
+def is_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its row count is proven small, else unchanged.
+
+    Without the hint Spark still chooses a broadcast at run time when the
+    statistics allow, and falls back to a shuffle join when they do not.
+    """
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def collect_small(df: DataFrame, max_rows: int) -> list:
+    """Rows of a table that must stay small (a fixed configuration table)."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"expected at most {max_rows} rows")
+    return rows

@@ -100,3 +100,29 @@ def keyed_running_totals(df: DataFrame, key: str, order_cols: Sequence[str], sum
     for c in sum_cols:
         out = out.withColumn(f"{c}_cum", F.col(f"_off_{c}") + F.sum(c).over(running))
     return out.drop("_blk", "_off_n", *[f"_off_{c}" for c in sum_cols])
+
+
+def exact_percentile(df: DataFrame, value_col: str, q: float, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """One row, ``value``: exact percentile with linear interpolation at position q (n - 1).
+
+    Values are counted per distinct value (a partial aggregate), ranked with
+    :func:`cumulative_by_value`, and only the one or two rows that hold the
+    order statistics at floor(h) and ceil(h) are kept.  Null when no values.
+    """
+    counts = df.filter(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_c"))
+    cum = cumulative_by_value(counts, value_col, ["_c"], n_buckets)
+    h = F.lit(q) * (F.col("_c_total") - 1)
+    lo, hi = F.floor(h), F.ceil(h)
+    start = F.col("_c_cum") - F.col("_c")
+    picked = cum.select(
+        F.col(value_col).cast("double").alias("_v"), h.alias("_h"),
+        ((start <= lo) & (lo < F.col("_c_cum"))).alias("_is_lo"),
+        ((start <= hi) & (hi < F.col("_c_cum"))).alias("_is_hi"),
+    ).filter(F.col("_is_lo") | F.col("_is_hi"))
+    agg = picked.agg(
+        F.max(F.when(F.col("_is_lo"), F.col("_v"))).alias("_vlo"),
+        F.max(F.when(F.col("_is_hi"), F.col("_v"))).alias("_vhi"),
+        F.max("_h").alias("_h"),
+    )
+    frac = F.col("_h") - F.floor(F.col("_h"))
+    return agg.select((F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias("value"))

@@ -67,21 +67,34 @@ def any_null(columns: list[str]) -> Column:
     return cond
 
 
-def scorecard_logit(include_attempts: bool = True) -> Column:
-    """Log-odds of the scorecard; null when any input it uses is null."""
+def scorecard_sum(include_attempts: bool = True) -> Column:
+    """Intercept plus all terms, without the null guard."""
     total = F.lit(SCORECARD_INTERCEPT)
     for _, term, _ in scorecard_terms(include_attempts):
         total = total + term
-    return F.when(any_null(scorecard_inputs(include_attempts)), F.lit(None).cast("double")).otherwise(total)
+    return total
+
+
+def scorecard_logit(include_attempts: bool = True) -> Column:
+    """Log-odds of the scorecard; null when any input it uses is null."""
+    guard = any_null(scorecard_inputs(include_attempts))
+    return F.when(guard, F.lit(None).cast("double")).otherwise(scorecard_sum(include_attempts))
 
 
 def sigmoid(x: str | Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-col(x)))
 
 
-def scorecard_probability(logit: str | Column) -> Column:
+def scorecard_probability(logit: str | Column, include_attempts: bool = True) -> Column:
+    """clip(sigmoid(logit), 0.01, 0.92); null with the logit.
+
+    The null guard tests the raw inputs, so the logit is referenced once and the
+    expression stays small when Spark inlines it into a pushed-down filter.
+    """
     lo, hi = SCORECARD_PROB_BOUNDS
-    return clip(sigmoid(logit), lo, hi)
+    guard = any_null(scorecard_inputs(include_attempts))
+    bounded = F.least(F.greatest(sigmoid(logit), F.lit(lo)), F.lit(hi))
+    return F.when(guard, F.lit(None).cast("double")).otherwise(bounded)
 
 
 def risk_score(prob: str | Column) -> Column:
@@ -90,12 +103,15 @@ def risk_score(prob: str | Column) -> Column:
 
 
 def risk_band(score: str | Column) -> Column:
-    """Right-closed bins; null outside (-0.1, 100] and for a null score."""
-    s = col(score)
-    out = F.when(s.isNull(), F.lit(None).cast("string"))
-    for name, lo, hi in RISK_BANDS:
-        out = out.when((s > lo) & (s <= hi), name)
-    return out.otherwise(F.lit(None).cast("string"))
+    """Right-closed bins; null outside (-0.1, 100] and for a null score.
+
+    The bin index is the number of bin edges below the score, so the score is
+    referenced once.
+    """
+    edges = F.array(*[F.lit(lo) for _, lo, _ in RISK_BANDS], F.lit(RISK_BANDS[-1][2]))
+    index = F.size(F.filter(edges, lambda e: e < col(score)))
+    names = F.array(*[F.lit(name) for name, _, _ in RISK_BANDS])
+    return F.try_element_at(names, F.when((index >= 1) & (index <= len(RISK_BANDS)), index))
 
 
 def band_order(band: str | Column) -> Column:

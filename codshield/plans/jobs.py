@@ -9,8 +9,10 @@ from the session's checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from codshield.operators import cleaning, reports
+from codshield.functions.economics import Action, load_catalogue
+from codshield.operators import cleaning, experiment, history, policy, profiles, reports, scoring, telemetry
 from codshield.sources.tables import read_table
 
 
@@ -73,3 +75,236 @@ def rto_rate_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cohort_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.cohort_slice(clean(spark, base_dir))
+
+
+# ---- scores --------------------------------------------------------------------------------
+
+def scored(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean orders with scorecard probability, 0-100 score, band and ``rto_prob``."""
+    return scoring.with_scorecard(clean(spark, base_dir))
+
+
+def scorecard_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scoring.scorecard_risk(clean(spark, base_dir))
+
+
+def heuristic_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scoring.heuristic_risk(clean(spark, base_dir))
+
+
+def risk_score_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scoring.risk_score_band(clean(spark, base_dir))
+
+
+def top_risk_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scoring.top_risk_factors(clean(spark, base_dir))
+
+
+# ---- history and profiles ------------------------------------------------------------------
+
+def customer_history_asof(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.customer_history_asof(clean(spark, base_dir))
+
+
+def repeat_refusers(spark: SparkSession, base_dir: str, min_refusals: int = 3) -> DataFrame:
+    orders = clean(spark, base_dir)
+    return history.repeat_refusers(scoring.with_scorecard(orders), history.customer_history_asof(orders),
+                                   min_refusals=min_refusals)
+
+
+def current_shopper_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.current_shopper_profiles(read_table(spark, base_dir, "shoppers"))
+
+
+def shopper_profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.shopper_profile_history(read_table(spark, base_dir, "shoppers")).drop("_earliest")
+
+
+def orders_with_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    hist = profiles.shopper_profile_history(read_table(spark, base_dir, "shoppers"))
+    return profiles.orders_with_profile(clean(spark, base_dir), hist)
+
+
+def orders_with_category_params(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.orders_with_category_params(clean(spark, base_dir),
+                                                read_table(spark, base_dir, "tier_category_params"))
+
+
+# ---- decisions -----------------------------------------------------------------------------
+
+def catalogue(spark: SparkSession, base_dir: str) -> list[Action]:
+    return load_catalogue(read_table(spark, base_dir, "intervention_catalogue"))
+
+
+def scored_with_source(spark: SparkSession, base_dir: str, score_source: str = "scorecard") -> DataFrame:
+    """Clean orders with ``rto_prob`` from the scorecard (default) or the fallback heuristic."""
+    base = scored(spark, base_dir)
+    if score_source == "scorecard":
+        return base
+    if score_source == "heuristic":
+        h = scoring.heuristic_risk(clean(spark, base_dir)).select("order_id", F.col("rto_prob").alias("_h"))
+        return base.join(h, "order_id").withColumn("rto_prob", F.col("_h")).drop("_h")
+    raise ValueError(f"unknown score source {score_source}")
+
+
+def risk_ltv_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return policy.risk_ltv_thresholds(scored(spark, base_dir))
+
+
+def risk_value_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = scored(spark, base_dir)
+    return policy.risk_value_segments(s, policy.thresholds_of(s))
+
+
+def cohort_mean_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    return policy.cohort_mean_risk(scored(spark, base_dir))
+
+
+def top_predicted_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return policy.top_predicted_cohorts(scored(spark, base_dir))
+
+
+def candidate_profits(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = scored(spark, base_dir)
+    return policy.candidate_profits(s, catalogue(spark, base_dir), policy.thresholds_of(s))
+
+
+def dynamic_policy_choice(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = scored(spark, base_dir)
+    return policy.dynamic_policy_choice(s, catalogue(spark, base_dir), policy.thresholds_of(s))
+
+
+def policy_frame(spark: SparkSession, base_dir: str, score_source: str = "scorecard") -> DataFrame:
+    """Every clean order with the three policies, its segment and the guarded dynamic choice."""
+    s = scored_with_source(spark, base_dir, score_source)
+    thresholds = policy.thresholds_of(s)
+    in_top2 = policy.top_cohort_predicate(policy.top_predicted_cohorts(s))
+    return policy.policy_frame(s, catalogue(spark, base_dir), thresholds, in_top2)
+
+
+def compare_intervention_policies(spark: SparkSession, base_dir: str, score_source: str = "scorecard") -> DataFrame:
+    return policy.policy_results(policy_frame(spark, base_dir, score_source))
+
+
+def policy_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    return policy.policy_comparison(policy_frame(spark, base_dir))
+
+
+def intervention_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return policy.intervention_mix(policy_frame(spark, base_dir))
+
+
+def segment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return policy.segment_summary(policy_frame(spark, base_dir))
+
+
+def guardrail_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return policy.guardrail_audit(policy_frame(spark, base_dir), catalogue(spark, base_dir))
+
+
+def guardrail_trigger_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return policy.guardrail_trigger_rate(policy_frame(spark, base_dir))
+
+
+def cutoff_profit_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    return policy.cutoff_profit_sweep(policy_frame(spark, base_dir))
+
+
+def checkout_policy(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = scored(spark, base_dir)
+    versions = policy.supported_app_versions(read_table(spark, base_dir, "app_releases"))
+    out = policy.with_checkout_policy(s, catalogue(spark, base_dir), policy.thresholds_of(s), versions)
+    return out.select("order_id", "action", "reason")
+
+
+def cold_start_prior(spark: SparkSession, base_dir: str) -> DataFrame:
+    return policy.cold_start_prior(clean(spark, base_dir))
+
+
+# ---- telemetry -----------------------------------------------------------------------------
+
+def events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "checkout_events")
+
+
+def sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return telemetry.checkout_sessions(events(spark, base_dir))
+
+
+def dedupe_checkout_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return telemetry.dedupe_checkout_events(events(spark, base_dir))
+
+
+def build_checkout_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sessions(spark, base_dir)
+
+
+def upsert_order_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return telemetry.merge_outcomes(clean(spark, base_dir), telemetry.latest_outcomes(events(spark, base_dir)))
+
+
+def realized_profit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return telemetry.realized_profit(sessions(spark, base_dir), catalogue(spark, base_dir))
+
+
+def fee_refunds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return telemetry.fee_refunds(sessions(spark, base_dir))
+
+
+def order_event_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return telemetry.order_event_reconciliation(clean(spark, base_dir), events(spark, base_dir))
+
+
+def rto_reason_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return telemetry.rto_reason_mix(events(spark, base_dir))
+
+
+def scoring_latency_slo(spark: SparkSession, base_dir: str) -> DataFrame:
+    return telemetry.scoring_latency_slo(events(spark, base_dir))
+
+
+def event_lateness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return telemetry.event_lateness_profile(events(spark, base_dir))
+
+
+# ---- experiment ----------------------------------------------------------------------------
+
+def experiment_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiment.experiment_assignment(sessions(spark, base_dir))
+
+
+def experiment_readout(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiment.experiment_readout(sessions(spark, base_dir))
+
+
+def power_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiment.power_analysis(sessions(spark, base_dir))
+
+
+def secondary_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiment.secondary_metrics(sessions(spark, base_dir))
+
+
+def repeat_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiment.repeat_purchase(sessions(spark, base_dir), clean(spark, base_dir),
+                                      read_table(spark, base_dir, "shoppers"))
+
+
+def experiment_guardrails(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiment.experiment_guardrails(sessions(spark, base_dir), read_table(spark, base_dir, "customer_signals"))
+
+
+def segment_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiment.segment_effects(sessions(spark, base_dir), clean(spark, base_dir),
+                                      read_table(spark, base_dir, "shoppers"))
+
+
+def arm_consistency_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiment.arm_consistency_audit(sessions(spark, base_dir))
+
+
+def novelty_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    ev = events(spark, base_dir)
+    interacted = telemetry.unique_events(ev, ["friction_ui_interacted"], ["event_id", "event_type", "order_session_id"]) \
+        .select("order_session_id").distinct()
+    return experiment.novelty_trend(telemetry.checkout_sessions(ev), interacted)
