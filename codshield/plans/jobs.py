@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codshield.functions.economics import Action, load_catalogue
-from codshield.operators import cleaning, experiment, history, policy, profiles, reports, scoring, telemetry
-from codshield.sources.tables import read_table
+from codshield.operators import (
+    cleaning, experiment, history, metrics, modeling, policy, profiles, reports, scoring, telemetry,
+)
+from codshield.plans import training
+from codshield.sources.tables import read_table, table_path
 
 
 def raw_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -308,3 +311,113 @@ def novelty_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     interacted = telemetry.unique_events(ev, ["friction_ui_interacted"], ["event_id", "event_type", "order_session_id"]) \
         .select("order_session_id").distinct()
     return experiment.novelty_trend(telemetry.checkout_sessions(ev), interacted)
+
+
+# ---- score quality -------------------------------------------------------------------------
+
+def scorecard_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(score, label) of the scorecard probability over labelled clean orders."""
+    return metrics.score_label_pairs(scored(spark, base_dir), "scorecard_prob")
+
+
+def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.roc_auc(scorecard_pairs(spark, base_dir))
+
+
+def average_precision(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.average_precision(scorecard_pairs(spark, base_dir))
+
+
+def precision_recall_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.precision_recall_curve(scorecard_pairs(spark, base_dir)).drop("_pos", "_ptotal")
+
+
+def threshold_metrics(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
+    return metrics.threshold_metrics(scorecard_pairs(spark, base_dir), threshold)
+
+
+def brier_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.brier_score(scorecard_pairs(spark, base_dir))
+
+
+def operating_threshold(spark: SparkSession, base_dir: str, min_precision: float = 0.35) -> DataFrame:
+    return metrics.operating_threshold(metrics.precision_recall_curve(scorecard_pairs(spark, base_dir)), min_precision)
+
+
+def isotonic_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.isotonic_calibration(scorecard_pairs(spark, base_dir))
+
+
+def band_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.band_calibration(scored(spark, base_dir))
+
+
+def score_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.score_drift(scored(spark, base_dir))
+
+
+# ---- models --------------------------------------------------------------------------------
+
+def model_feature_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.model_feature_frame(clean(spark, base_dir))
+
+
+def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.stratified_split(model_feature_frame(spark, base_dir)).select("order_id", "label", "split")
+
+
+def split_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.split_balance(modeling.stratified_split(model_feature_frame(spark, base_dir)))
+
+
+def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.standardize_features(model_feature_frame(spark, base_dir))
+
+
+def one_hot_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.one_hot_features(model_feature_frame(spark, base_dir))
+
+
+def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.class_weights(model_feature_frame(spark, base_dir))
+
+
+def fit_logreg(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.coefficient_table(spark, modeling.fit_logreg(model_feature_frame(spark, base_dir)))
+
+
+def logreg_drivers(spark: SparkSession, base_dir: str, top_n: int = 15) -> DataFrame:
+    return modeling.logreg_drivers(fit_logreg(spark, base_dir), top_n)
+
+
+def trained_models(spark: SparkSession, base_dir: str, gbt_trees: int = training.GBT_TREES) -> str:
+    """Folder holding the models trained on this folder's orders (trained on first use)."""
+    return training.ensure_trained(spark, clean(spark, base_dir), table_path(base_dir, "shop_orders"), gbt_trees)
+
+
+def train_score_risk_model(spark: SparkSession, base_dir: str, gbt_trees: int = training.GBT_TREES) -> DataFrame:
+    folder = trained_models(spark, base_dir, gbt_trees)
+    return spark.read.parquet(f"{folder}/scored_test")
+
+
+def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{trained_models(spark, base_dir)}/metrics")
+
+
+def fit_gbt(spark: SparkSession, base_dir: str) -> DataFrame:
+    models = training.load(spark, trained_models(spark, base_dir))
+    return modeling.importance_table(spark, models.trees)
+
+
+def gbt_drivers(spark: SparkSession, base_dir: str, top_n: int = 15) -> DataFrame:
+    return modeling.gbt_drivers(fit_gbt(spark, base_dir), top_n)
+
+
+def batch_score_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    models = training.load(spark, trained_models(spark, base_dir))
+    return training.batch_score(models, clean(spark, base_dir))
+
+
+def rolling_backtest_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    frame = modeling.model_feature_frame(clean(spark, base_dir), keep=("order_date",))
+    return training.rolling_backtest_auc(frame)
