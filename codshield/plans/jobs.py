@@ -8,15 +8,20 @@ from the session's checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codshield.functions.economics import Action, load_catalogue
 from codshield.operators import (
-    cleaning, experiment, history, metrics, modeling, policy, profiles, reports, scoring, telemetry,
+    approx, cleaning, experiment, history, metrics, modeling, policy, profiles, reports, scoring, telemetry,
 )
-from codshield.plans import training
-from codshield.sources.tables import read_table, table_path
+from codshield.plans import refresh, training
+from codshield.session import work_dir
+from codshield.streaming import jobs as sj
+from codshield.streaming.upsert import table_exists
+from codshield.sources.tables import read_table, stream_source, table_path
 
 
 def raw_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -421,3 +426,80 @@ def batch_score_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def rolling_backtest_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     frame = modeling.model_feature_frame(clean(spark, base_dir), keep=("order_date",))
     return training.rolling_backtest_auc(frame)
+
+
+# ---- streams -------------------------------------------------------------------------------
+
+def stream_paths(spark: SparkSession, name: str, base_dir: str) -> sj.StreamPaths:
+    """Checkpoint and table folders of one stream over one data folder, in the shared work folder."""
+    key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    root = f"{work_dir(spark)}/streams/{name}/{key}"
+    return sj.StreamPaths(f"{root}/checkpoint", f"{root}/table")
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str, reader) -> DataFrame:
+    return reader() if table_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def stream_ingest_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    paths = stream_paths(spark, "ingest_events", base_dir)
+    sj.ingest_events(spark, stream_source(spark, base_dir, "checkout_events"), paths)
+    schema = ("event_id bigint, event_type string, event_time timestamp_ntz, received_at timestamp_ntz, "
+              "order_session_id string, user_hash string, risk_score double, risk_band string, "
+              "experiment_variant string, app_version string")
+    return _read_or_empty(spark, paths.table, schema, lambda: sj.read_events(spark, paths))
+
+
+def stream_upsert_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    paths = stream_paths(spark, "upsert_orders", base_dir)
+    sj.upsert_orders(spark, stream_source(spark, base_dir, "shop_orders"), paths)
+    schema = ("order_id string, user_id string, order_date timestamp_ntz, city_tier string, item_category string, "
+              "payment_method string, order_value_inr bigint, rto_status boolean, ingested_at timestamp_ntz")
+    return _read_or_empty(spark, paths.table, schema,
+                          lambda: sj.read_clean_orders(spark, paths).select(*sj.ORDER_TABLE_COLUMNS))
+
+
+def stream_checkout_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    paths = stream_paths(spark, "checkout_decisions", base_dir)
+    s = scored(spark, base_dir)
+    thresholds = policy.thresholds_of(s)
+    versions = policy.supported_app_versions(read_table(spark, base_dir, "app_releases"))
+    sj.checkout_decisions(spark, stream_source(spark, base_dir, "shop_orders"), paths, catalogue(spark, base_dir),
+                          thresholds, versions)
+    schema = "order_id string, risk_score double, risk_band string, action string, reason string"
+    return _read_or_empty(spark, paths.table, schema, lambda: sj.read_decisions(spark, paths))
+
+
+def stream_outcome_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    paths = stream_paths(spark, "outcome_join", base_dir)
+    sj.outcome_join(spark, stream_source(spark, base_dir, "shop_orders"),
+                    stream_source(spark, base_dir, "checkout_events"), paths)
+    schema = ("order_id string, event_id bigint, order_date timestamp_ntz, event_time timestamp_ntz, "
+              "payment_method string, outcome string, rto_reason_code string, days_to_outcome int")
+    return _read_or_empty(spark, paths.table, schema, lambda: sj.read_outcome_join(spark, paths))
+
+
+def stream_guardrail_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    paths = stream_paths(spark, "guardrail_monitor", base_dir)
+    summary = paths.table.rsplit("/", 1)[0] + "/summary"
+    sj.guardrail_monitor(spark, stream_source(spark, base_dir, "checkout_events"), paths, summary)
+    schema = ("day date, experiment_variant string, ended_sessions bigint, abandoned_sessions bigint, "
+              "abandonment_rate_pct double, emergency_flag boolean")
+    return _read_or_empty(spark, summary, schema, lambda: spark.read.parquet(summary).select(
+        "day", "experiment_variant", "ended_sessions", "abandoned_sessions", "abandonment_rate_pct",
+        "emergency_flag"))
+
+
+# ---- approximate aggregates and the scheduled refresh --------------------------------------
+
+def daily_active_buyers_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.daily_active_buyers_approx(clean(spark, base_dir))
+
+
+def order_value_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.order_value_quantiles_approx(clean(spark, base_dir))
+
+
+def end_to_end_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return refresh.end_to_end_refresh(spark, base_dir, f"{work_dir(spark)}/refresh/{key}")

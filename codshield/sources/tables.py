@@ -43,3 +43,14 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
+
+
+def stream_source(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Path a file stream can watch for a table: its directory, or a glob for a one-file table."""
+    path = table_path(base_dir, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return path
+    return path + "*"
