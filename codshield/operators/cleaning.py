@@ -157,3 +157,69 @@ def time_of_day_check(orders: DataFrame) -> DataFrame:
         (derived != F.trim(F.col("time_of_day"))).alias("mismatch"),
     )
 
+
+
+# Reference SQL (DuckDB) for the clean order table: latest version per order,
+# canonical texts, calendar columns, invalid orders left out.
+CLEAN_ORDERS_SQL = """
+WITH _ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS _rn FROM shop_orders
+), _mapped AS (
+    SELECT * EXCLUDE (_rn) REPLACE (
+        CASE regexp_replace(lower(trim(city_tier)), '[\\s\\-]', '', 'g')
+            WHEN 'tier1' THEN 'Tier 1' WHEN 'tier2' THEN 'Tier 2' WHEN 'tier3' THEN 'Tier 3' END AS city_tier,
+        CASE lower(trim(item_category))
+            WHEN 'electronics' THEN 'Electronics' WHEN 'fashion' THEN 'Fashion'
+            WHEN 'home & kitchen' THEN 'Home & Kitchen' WHEN 'beauty' THEN 'Beauty' WHEN 'grocery' THEN 'Grocery'
+            WHEN 'mobiles' THEN 'Mobiles' WHEN 'footwear' THEN 'Footwear' WHEN 'books' THEN 'Books'
+            WHEN 'toys' THEN 'Toys' WHEN 'appliances' THEN 'Appliances' END AS item_category,
+        CASE lower(trim(payment_method)) WHEN 'cod' THEN 'CoD' WHEN 'prepaid' THEN 'Prepaid' END AS payment_method
+    ) FROM _ranked WHERE _rn = 1
+)
+SELECT *, CAST(hour(order_date) AS INTEGER) AS order_hour, CAST(isodow(order_date) - 1 AS INTEGER) AS order_dow
+FROM _mapped
+WHERE city_tier IS NOT NULL AND item_category IS NOT NULL AND payment_method IS NOT NULL
+  AND (order_value_inr > 0 OR order_value_inr IS NULL)
+"""
+
+INGEST_ORDERS_SQL = f"SELECT * FROM ({CLEAN_ORDERS_SQL}) AS clean"
+
+# Reference SQL (DuckDB) for the eight data-contract rules over the raw feed.
+ORDER_CONTRACT_VIOLATIONS_SQL = """
+WITH m AS (
+    SELECT *,
+        CASE regexp_replace(lower(trim(city_tier)), '[\\s\\-]', '', 'g')
+            WHEN 'tier1' THEN 'Tier 1' WHEN 'tier2' THEN 'Tier 2' WHEN 'tier3' THEN 'Tier 3' END AS _t,
+        CASE lower(trim(item_category))
+            WHEN 'electronics' THEN 'Electronics' WHEN 'fashion' THEN 'Fashion'
+            WHEN 'home & kitchen' THEN 'Home & Kitchen' WHEN 'beauty' THEN 'Beauty' WHEN 'grocery' THEN 'Grocery'
+            WHEN 'mobiles' THEN 'Mobiles' WHEN 'footwear' THEN 'Footwear' WHEN 'books' THEN 'Books'
+            WHEN 'toys' THEN 'Toys' WHEN 'appliances' THEN 'Appliances' END AS _c,
+        CASE lower(trim(payment_method)) WHEN 'cod' THEN 'CoD' WHEN 'prepaid' THEN 'Prepaid' END AS _p
+    FROM shop_orders
+)
+SELECT 'repeated_order_id' AS rule,
+       CAST((SELECT count(*) FROM (SELECT order_id FROM shop_orders GROUP BY order_id HAVING count(*) > 1)) AS BIGINT)
+           AS violations
+UNION ALL SELECT 'exact_repeat_rows',
+       CAST((SELECT count(*) FROM shop_orders) - (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_orders)) AS BIGINT)
+UNION ALL SELECT 'noncanonical_text', CAST(count(*) FILTER (WHERE
+       (_t IS NOT NULL AND city_tier <> _t) OR (_c IS NOT NULL AND item_category <> _c)
+       OR (_p IS NOT NULL AND payment_method <> _p)) AS BIGINT) FROM m
+UNION ALL SELECT 'unmappable_text', CAST(count(*) FILTER (WHERE _t IS NULL OR _c IS NULL OR _p IS NULL) AS BIGINT) FROM m
+UNION ALL SELECT 'nonpositive_value', CAST(count(*) FILTER (WHERE order_value_inr <= 0) AS BIGINT) FROM m
+UNION ALL SELECT 'null_label', CAST(count(*) FILTER (WHERE rto_status IS NULL) AS BIGINT) FROM m
+UNION ALL SELECT 'null_feature', CAST(count(*) FILTER (WHERE pincode IS NULL OR device_os IS NULL
+       OR app_version IS NULL OR delivery_distance_km IS NULL) AS BIGINT) FROM m
+UNION ALL SELECT 'late_ingest', CAST(count(*) FILTER (WHERE ingested_at > order_date + INTERVAL 1 DAY) AS BIGINT) FROM m
+"""
+
+# Reference SQL (DuckDB) for the time-of-day check.
+TIME_OF_DAY_BUCKET_SQL = f"""
+WITH clean AS ({CLEAN_ORDERS_SQL}), d AS (
+    SELECT order_id, order_hour, time_of_day,
+        CASE WHEN order_hour BETWEEN 5 AND 11 THEN 'Morning' WHEN order_hour BETWEEN 12 AND 16 THEN 'Afternoon'
+             WHEN order_hour BETWEEN 17 AND 21 THEN 'Evening' ELSE 'Late_Night' END AS derived_time_of_day
+    FROM clean)
+SELECT *, derived_time_of_day <> trim(time_of_day) AS mismatch FROM d
+"""

@@ -55,3 +55,36 @@ def repeat_refusers(scored: DataFrame, history: DataFrame, min_refusals: int = 3
                                                                          "risk_score")
     refusers = history.filter(F.col("earlier_cod_rtos") >= min_refusals).select("order_id", "earlier_cod_rtos")
     return very_high.join(refusers, "order_id")
+
+
+def _clean_cte() -> str:
+    from codshield.operators.cleaning import CLEAN_ORDERS_SQL
+
+    return CLEAN_ORDERS_SQL
+
+
+# Reference SQL (DuckDB) for history as of each order, from the order log.
+CUSTOMER_HISTORY_ASOF_SQL = f"""
+WITH clean AS ({_clean_cte()}), b AS (
+    SELECT order_id, user_id, order_date, order_value_inr,
+        CASE WHEN rto_status THEN 1 ELSE 0 END AS r, CASE WHEN payment_method = 'CoD' THEN 1 ELSE 0 END AS c
+    FROM clean
+), h AS (
+    SELECT order_id, user_id,
+        CAST(row_number() OVER w AS INTEGER) AS hist_orders,
+        CAST(coalesce(sum(r) OVER e, 0) AS INTEGER) AS earlier_rtos,
+        CAST(coalesce(sum(c) OVER e, 0) AS INTEGER) AS earlier_cod_orders,
+        CAST(coalesce(sum(r * c) OVER e, 0) AS INTEGER) AS earlier_cod_rtos,
+        CAST(sum(order_value_inr) OVER i AS BIGINT) AS running_value,
+        CAST(date_diff('day', CAST(min(order_date) OVER u AS DATE), CAST(order_date AS DATE)) + 1 AS INTEGER)
+            AS tenure_days
+    FROM b
+    WINDOW w AS (PARTITION BY user_id ORDER BY order_date, order_id),
+           e AS (PARTITION BY user_id ORDER BY order_date, order_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+           i AS (PARTITION BY user_id ORDER BY order_date, order_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           u AS (PARTITION BY user_id)
+), q AS (SELECT *, round_even(earlier_rtos / hist_orders * 1000, 0) / 1000 AS rto_rate FROM h)
+SELECT *, CAST(greatest(0, round_even(running_value * (1 - 0.4 * rto_rate) / 10, 0) * 10) AS BIGINT) AS derived_ltv,
+       hist_orders = 1 AS is_first
+FROM q
+"""

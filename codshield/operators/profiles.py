@@ -67,3 +67,42 @@ def orders_with_category_params(orders: DataFrame, params: DataFrame) -> DataFra
     joined = orders.select("order_id", *keys, "order_value_inr").join(p, keys, "left")
     return joined.select("order_id", *keys, "base_value_inr", "cod_propensity",
                          ratio("order_value_inr", "base_value_inr").alias("value_ratio"))
+
+
+# Reference SQL (DuckDB) for the current profile of every shopper.
+CURRENT_SHOPPER_PROFILES_SQL = """
+WITH r AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC) AS _rn,
+           count(DISTINCT updated_at) OVER (PARTITION BY user_id) AS versions
+    FROM shoppers)
+SELECT user_id, user_hash, signup_at,
+       CASE lower(trim(home_city_tier)) WHEN 'tier 1' THEN 'Tier 1' WHEN 'tier 2' THEN 'Tier 2'
+            WHEN 'tier 3' THEN 'Tier 3' END AS home_city_tier,
+       home_pincode, device_os, marketing_opt_in, account_status, updated_at, CAST(versions AS BIGINT) AS versions
+FROM r WHERE _rn = 1
+"""
+
+# Reference SQL (DuckDB) for profile validity intervals.
+SHOPPER_PROFILE_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT ON (user_id, updated_at) * FROM shoppers)
+SELECT user_id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY user_id ORDER BY updated_at) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY user_id ORDER BY updated_at) IS NULL AS is_current,
+       CASE lower(trim(home_city_tier)) WHEN 'tier 1' THEN 'Tier 1' WHEN 'tier 2' THEN 'Tier 2'
+            WHEN 'tier 3' THEN 'Tier 3' END AS home_city_tier, account_status
+FROM d
+"""
+
+
+def _clean_cte() -> str:
+    from codshield.operators.cleaning import CLEAN_ORDERS_SQL
+
+    return CLEAN_ORDERS_SQL
+
+
+# Reference SQL (DuckDB) for the typical value and CoD propensity of each order's tier and category.
+ORDERS_WITH_CATEGORY_PARAMS_SQL = f"""
+WITH clean AS ({_clean_cte()}), p AS (SELECT DISTINCT ON (city_tier, item_category) * FROM tier_category_params)
+SELECT o.order_id, o.city_tier, o.item_category, p.base_value_inr, p.cod_propensity,
+       CASE WHEN p.base_value_inr <> 0 THEN o.order_value_inr / p.base_value_inr END AS value_ratio
+FROM clean o LEFT JOIN p ON o.city_tier = p.city_tier AND o.item_category = p.item_category
+"""

@@ -176,3 +176,94 @@ def rto_rate_profile(orders: DataFrame, cohort: Mapping[str, Sequence[str]] | No
         F.count(F.when(in_cohort, F.lit(1))).alias("cohort_orders"),
         F.avg(F.when(in_cohort, rto)).alias("cohort_rto_rate"),
     )
+
+
+def _clean_cte() -> str:
+    from codshield.operators.cleaning import CLEAN_ORDERS_SQL
+
+    return CLEAN_ORDERS_SQL
+
+
+# Reference SQL (DuckDB) for per-cohort RTO statistics.  Rates are exact
+# integer ratios rounded half away from zero: (20000 k + n) // (2 n) / 100.
+COHORT_RTO_STATS_SQL = f"""
+WITH clean AS ({_clean_cte()}), c AS (
+    SELECT payment_method, city_tier, item_category, time_of_day, count(*) AS n,
+           sum(CASE WHEN rto_status THEN 1 ELSE 0 END) AS k, sum(order_value_inr) AS v
+    FROM clean GROUP BY ALL)
+SELECT payment_method, city_tier, item_category, time_of_day, CAST(n AS BIGINT) AS order_count,
+       CAST(k AS BIGINT) AS rto_count, CAST((20000 * k + n) // (2 * n) AS DOUBLE) / 100 AS rto_rate_pct,
+       CAST((2 * v + n) // (2 * n) AS DOUBLE) AS avg_order_value, CAST(100 * k AS BIGINT) AS estimated_rto_loss_inr
+FROM c
+"""
+
+# Reference SQL (DuckDB) for cohorts above the volume floor (floor 1000).
+SIGNIFICANT_COHORTS_SQL = f"""
+SELECT payment_method, city_tier, item_category, time_of_day, order_count, rto_count, rto_rate_pct,
+       round(100 * (rto_count / order_count - 1.96 * sqrt((rto_count / order_count) * (1 - rto_count / order_count)
+             / order_count)), 2) AS rto_rate_lower_bound_95ci_pct,
+       avg_order_value, estimated_rto_loss_inr
+FROM ({COHORT_RTO_STATS_SQL}) AS s WHERE order_count >= 1000
+"""
+
+# Reference SQL (DuckDB) for the five riskiest significant cohorts.
+TOP_RISK_COHORTS_SQL = f"""
+SELECT * FROM ({SIGNIFICANT_COHORTS_SQL}) AS s
+ORDER BY rto_rate_pct DESC, payment_method, city_tier, item_category, time_of_day LIMIT 5
+"""
+
+# Reference SQL (DuckDB) for the seven-row rolling RTO trend per tier.
+ROLLING_RTO_TREND_SQL = f"""
+WITH clean AS ({_clean_cte()}), d AS (
+    SELECT city_tier, CAST(order_date AS DATE) AS order_day, count(*) AS n,
+           sum(CASE WHEN rto_status THEN 1 ELSE 0 END) AS k FROM clean GROUP BY ALL
+), r AS (
+    SELECT *, sum(n) OVER w AS sn, sum(k) OVER w AS sk FROM d
+    WINDOW w AS (PARTITION BY city_tier ORDER BY order_day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+), q AS (
+    SELECT *, CAST((20000 * sk + sn) // (2 * sn) AS DOUBLE) / 100 AS rr FROM r
+)
+SELECT city_tier, order_day, CAST(n AS BIGINT) AS daily_orders,
+       CAST((20000 * k + n) // (2 * n) AS DOUBLE) / 100 AS daily_rto_rate_pct,
+       CAST(sn AS BIGINT) AS rolling_7d_orders, CAST(sk AS BIGINT) AS rolling_7d_rtos, rr AS rolling_7d_rto_rate_pct,
+       round(100.0 * sk / sn - lag(rr) OVER (PARTITION BY city_tier ORDER BY order_day), 2)
+           AS rolling_rate_change_vs_prior_day_pp
+FROM q
+"""
+
+# Reference SQL (DuckDB) for RTO loss overall, by payment method and by tier.
+LOSS_BY_GRAIN_SQL = f"""
+WITH clean AS ({_clean_cte()}), b AS (
+    SELECT payment_method, city_tier, CASE WHEN rto_status THEN 1 ELSE 0 END AS r FROM clean
+), g AS (
+    SELECT 'Overall' AS grain, CAST(NULL AS VARCHAR) AS grain_value, count(*) AS n, coalesce(sum(r), 0) AS k FROM b
+    UNION ALL SELECT 'By Payment Method', payment_method, count(*), sum(r) FROM b GROUP BY payment_method
+    UNION ALL SELECT 'By City Tier', city_tier, count(*), sum(r) FROM b GROUP BY city_tier
+)
+SELECT grain, grain_value, CAST(n AS BIGINT) AS total_orders, CAST(k AS BIGINT) AS total_rtos,
+       CASE WHEN n > 0 THEN CAST((20000 * k + n) // (2 * n) AS DOUBLE) / 100 END AS rto_rate_pct,
+       CAST(100 * k AS BIGINT) AS total_rto_loss_inr,
+       CASE WHEN n > 0 THEN CAST((20000 * k + n) // (2 * n) AS DOUBLE) / 100 END AS rto_loss_per_order_inr
+FROM g
+"""
+
+# Reference SQL (DuckDB) for the one-row rate profile.
+RTO_RATE_PROFILE_SQL = f"""
+WITH clean AS ({_clean_cte()}), b AS (
+    SELECT *, CASE WHEN rto_status THEN 1.0 ELSE 0.0 END AS r,
+           payment_method = 'CoD' AND city_tier = 'Tier 3' AND item_category = 'Electronics'
+               AND time_of_day = 'Late_Night' AS in_cohort FROM clean)
+SELECT CAST(count(*) AS BIGINT) AS total_orders, avg(r) AS overall_rto_rate,
+       avg(r) FILTER (WHERE payment_method = 'CoD') AS cod_rto_rate,
+       avg(r) FILTER (WHERE payment_method = 'Prepaid') AS prepaid_rto_rate,
+       CAST(count(*) FILTER (WHERE in_cohort) AS BIGINT) AS cohort_orders,
+       avg(r) FILTER (WHERE in_cohort) AS cohort_rto_rate
+FROM b
+"""
+
+# Reference SQL (DuckDB) for the default cohort slice.
+COHORT_SLICE_SQL = f"""
+SELECT order_id, payment_method, city_tier, item_category, time_of_day, order_value_inr, rto_status
+FROM ({_clean_cte()}) AS clean
+WHERE payment_method = 'CoD' AND city_tier = 'Tier 3' AND item_category = 'Electronics' AND time_of_day = 'Late_Night'
+"""

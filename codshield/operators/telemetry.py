@@ -219,3 +219,13 @@ def event_lateness_profile(events: DataFrame) -> DataFrame:
         F.max("lag").alias("max_lag_s"),
         F.avg(F.when(F.col("lag") > 3600, 1.0).otherwise(0.0)).alias("late_1h_share"),
     )
+
+
+# Reference SQL (DuckDB) for events with re-deliveries removed and properties flattened.
+DEDUPE_CHECKOUT_EVENTS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS _rn FROM checkout_events)
+SELECT event_id, event_type, event_time, received_at, order_session_id, user_hash, risk_score, risk_band,
+       experiment_variant, app_version, """ + ", ".join(
+    f"props.{f.name} AS props_{f.name}" for f in EVENT_PROPS.fields) + """
+FROM r WHERE _rn = 1
+"""
