@@ -9,6 +9,7 @@ tenth of all sessions is combined map-side like any other user.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from statistics import NormalDist
@@ -122,23 +123,40 @@ def normal_quantile(p: float) -> float:
     return round(NormalDist().inv_cdf(p), 6)
 
 
+def required_sessions_per_arm(sd: float, mde_abs: float, alpha: float = 0.05, power: float = 0.8) -> int:
+    """ceil(2 (z_(1-alpha/2) + z_power)^2 sd^2 / mde_abs^2)."""
+    za, zb = normal_quantile(1 - alpha / 2), normal_quantile(power)
+    return math.ceil(2 * (za + zb) ** 2 * sd * sd / (mde_abs * mde_abs))
+
+
+def experiment_days(n_per_arm: int, eligible_per_day: float) -> int:
+    """Days until each arm has ``n_per_arm`` sessions when the eligible volume is split in two."""
+    return math.ceil(n_per_arm / (eligible_per_day / 2))
+
+
 def power_analysis(sessions: DataFrame, mde: float = 0.05, alpha: float = 0.05, power: float = 0.8) -> DataFrame:
-    """Sessions per arm for a relative lift ``mde``, and days at the observed eligible volume."""
+    """Sessions per arm for a relative lift ``mde``, and days at the observed eligible volume.
+
+    The control mean and deviation and the eligible volume are one aggregate; the
+    sample size is arithmetic on those three numbers.
+    """
     exp = with_session_profit(experiment_sessions(sessions))
-    za, zb = normal_quantile(1 - alpha / 2), normal_quantile(power)
-    agg = exp.agg(
+    r = exp.agg(
         F.avg(F.when(F.col("arm") == "Control", F.col("y"))).alias("mean_profit"),
         F.stddev_samp(F.when(F.col("arm") == "Control", F.col("y"))).alias("sd_profit"),
-        F.count(F.lit(1)).alias("_sessions"),
-        F.min(F.to_date("started_at")).alias("_d0"), F.max(F.to_date("started_at")).alias("_d1"),
-    )
-    mde_abs = F.lit(mde) * F.col("mean_profit")
-    n = F.ceil(F.lit(2 * (za + zb) ** 2) * F.col("sd_profit") * F.col("sd_profit") / (mde_abs * mde_abs))
-    per_day = F.col("_sessions") / (F.datediff("_d1", "_d0") + 1)
-    return agg.select(
-        "mean_profit", "sd_profit", mde_abs.alias("mde_abs"), n.cast("long").alias("n_per_arm"),
-        per_day.cast("double").alias("eligible_per_day"),
-    ).withColumn("days", F.ceil(F.col("n_per_arm") / (F.col("eligible_per_day") / 2)).cast("long"))
+        F.count(F.lit(1)).alias("sessions"),
+        (F.datediff(F.max(F.to_date("started_at")), F.min(F.to_date("started_at"))) + 1).alias("days_span"),
+    ).first()
+    mean, sd = r.mean_profit, r.sd_profit
+    mde_abs = None if mean is None else mde * mean
+    per_day = None if not r.days_span else r.sessions / r.days_span
+    n = None
+    if sd is not None and mde_abs:
+        n = required_sessions_per_arm(sd, mde_abs, alpha, power)
+    days = experiment_days(n, per_day) if n is not None and per_day else None
+    schema = ("mean_profit double, sd_profit double, mde_abs double, n_per_arm bigint, eligible_per_day double, "
+              "days bigint")
+    return sessions.sparkSession.createDataFrame([(mean, sd, mde_abs, n, per_day, days)], schema)
 
 
 def _arm_rate(arm: str, num: Column, den: Column) -> Column:
