@@ -39,7 +39,9 @@ def cumulative_by_value(df: DataFrame, order_col: str, sum_cols: Sequence[str],
     ``df`` should hold one row per distinct non-null ``order_col`` value (group
     first).  Adds ``<c>_cum`` (inclusive running total) and ``<c>_total`` for
     each column; the descending running total is ``total - cum + value``.
+    The grouped input is checkpointed, since the cut points and the sums both read it.
     """
+    df = df.checkpoint(eager=True)
     b = _value_buckets(df, order_col, n_buckets)
     per_bucket = b.groupBy("_bucket").agg(*[F.sum(c).alias(f"_b_{c}") for c in sum_cols])
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

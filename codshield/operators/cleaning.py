@@ -29,11 +29,15 @@ CLEAN_ORDER_COLUMNS = [
 def latest_versions(df: DataFrame, key: str = "order_id", version: str = "ingested_at") -> DataFrame:
     """One row per ``key``: the row with the largest ``version``.
 
-    Rows equal in key and version must be identical copies, so the pick is unique.
+    Rows equal in key and version must be identical copies, so the pick is
+    unique.  Each column is its own ``max_by`` aggregate: Catalyst drops the
+    ones a query does not use, so the scan reads only the needed columns, and
+    copies are combined map-side before the shuffle.
     """
     cols = df.columns
-    return df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_r")).select(
-        *[F.col(f"_r.{c}").alias(c) for c in cols])
+    aggs = [F.max(version).alias(version) if c == version else F.max_by(c, version).alias(c)
+            for c in cols if c != key]
+    return df.groupBy(key).agg(*aggs).select(*cols)
 
 
 def canonicalize_orders(df: DataFrame) -> DataFrame:

@@ -41,8 +41,12 @@ def risk_score_band(orders: DataFrame) -> DataFrame:
     return scored.select("order_id", "risk_score", "risk_band")
 
 
-def heuristic_risk(orders: DataFrame) -> DataFrame:
-    """raw / max(raw), clipped to [0.01, 0.9]; null everywhere when the maximum is 0 or absent."""
+def with_heuristic(orders: DataFrame) -> DataFrame:
+    """Orders plus ``raw_score`` and ``rto_prob`` = clip(raw / max(raw), 0.01, 0.9).
+
+    The table maximum is a one-row aggregate applied as a literal; every
+    probability is null when the maximum is 0 or there are no orders.
+    """
     staged = orders.withColumn("raw_score", sc.heuristic_raw())
     top = staged.agg(F.max("raw_score")).first()[0]
     lo, hi = HEURISTIC_BOUNDS
@@ -50,7 +54,11 @@ def heuristic_risk(orders: DataFrame) -> DataFrame:
         prob = F.lit(None).cast("double")
     else:
         prob = clip(F.col("raw_score") / F.lit(float(top)), lo, hi)
-    return staged.select("order_id", "raw_score", prob.alias("rto_prob"))
+    return staged.withColumn("rto_prob", prob)
+
+
+def heuristic_risk(orders: DataFrame) -> DataFrame:
+    return with_heuristic(orders).select("order_id", "raw_score", "rto_prob")
 
 
 def top_risk_factors(orders: DataFrame, k: int = 3) -> DataFrame:

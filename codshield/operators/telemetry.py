@@ -21,10 +21,14 @@ MARGIN_AFTER_COST = 0.12
 
 
 def first_received(events: DataFrame) -> DataFrame:
-    """One row per event_id: the copy received first (copies differ only in received_at)."""
+    """One row per event_id: the copy received first (copies differ only in received_at).
+
+    One ``min_by`` per column, so unused columns are pruned from the scan.
+    """
     cols = events.columns
-    picked = events.groupBy("event_id").agg(F.min_by(F.struct(*cols), F.col("received_at")).alias("_e"))
-    return picked.select(*[F.col(f"_e.{c}").alias(c) for c in cols])
+    aggs = [F.min("received_at").alias("received_at") if c == "received_at" else F.min_by(c, "received_at").alias(c)
+            for c in cols if c != "event_id"]
+    return events.groupBy("event_id").agg(*aggs).select(*cols)
 
 
 def flatten_props(events: DataFrame) -> DataFrame:
@@ -70,10 +74,15 @@ SESSION_COLUMNS = ["order_session_id", "user_hash", "started_at", "risk_score",
 
 
 def checkout_sessions(events: DataFrame) -> DataFrame:
-    """One row per checkout session: score, action, payment, end state, outcome and refunds."""
-    needed = ["event_id", "event_type", "event_time", "order_session_id", "user_hash", "risk_score", "risk_band",
-              "experiment_variant", "props"]
-    ev = unique_events(events, columns=needed)
+    """One row per checkout session: score, action, payment, end state, outcome and refunds.
+
+    Copies of an event can differ in content, so each event counts once as its
+    first received copy (one aggregate by event_id, combined map-side); the
+    session fold is then a second aggregate of max/min structs.
+    """
+    needed = ["event_id", "event_type", "event_time", "received_at", "order_session_id", "user_hash", "risk_score",
+              "risk_band", "experiment_variant", "props"]
+    ev = first_received(events.select(*needed))
     p = _prop
     agg = ev.groupBy("order_session_id").agg(
         F.min("event_time").alias("started_at"),
@@ -110,9 +119,9 @@ def checkout_sessions(events: DataFrame) -> DataFrame:
 def latest_outcomes(events: DataFrame) -> DataFrame:
     """Per order_id, its latest delivery outcome event (by event_time, then event_id)."""
     ev = events.filter((F.col("event_type") == "order_delivery_outcome") & F.col("props.order_id").isNotNull())
-    ev = ev.select("event_id", "event_time", F.col("props.order_id").alias("order_id"),
-                   F.col("props.outcome").alias("outcome"), F.col("props.rto_reason_code").alias("rto_reason_code"))
-    # Copies of an event are identical here, so the max of the struct removes them too.
+    ev = first_received(ev.select("event_id", "event_time", "received_at", F.col("props.order_id").alias("order_id"),
+                                  F.col("props.outcome").alias("outcome"),
+                                  F.col("props.rto_reason_code").alias("rto_reason_code")))
     best = ev.groupBy("order_id").agg(F.max(F.struct("event_time", "event_id", "outcome", "rto_reason_code")).alias("_o"))
     return best.select("order_id", F.col("_o.event_time").alias("event_time"), F.col("_o.event_id").alias("event_id"),
                        F.col("_o.outcome").alias("outcome"), F.col("_o.rto_reason_code").alias("rto_reason_code"))
@@ -229,3 +238,39 @@ SELECT event_id, event_type, event_time, received_at, order_session_id, user_has
     f"props.{f.name} AS props_{f.name}" for f in EVENT_PROPS.fields) + """
 FROM r WHERE _rn = 1
 """
+
+
+def _latest_sql(event_type: str, fields: list[str]) -> str:
+    inner = ", ".join(f"'{f}': props.{f}" for f in fields)
+    return f"max({{'t': event_time, 'id': event_id, {inner}}}) FILTER (WHERE event_type = '{event_type}')"
+
+
+def _earliest_sql(c: str) -> str:
+    return f"min({{'t': event_time, 'id': event_id, 'v': {c}}}) FILTER (WHERE {c} IS NOT NULL)"
+
+
+# Reference SQL (DuckDB) for one row per checkout session.
+BUILD_CHECKOUT_SESSIONS_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS _rn FROM checkout_events),
+e AS (SELECT * FROM r WHERE _rn = 1), s AS (
+    SELECT order_session_id, min(event_time) AS started_at,
+        {_earliest_sql('risk_score')} AS rs, {_earliest_sql('risk_band')} AS rb,
+        {_earliest_sql('experiment_variant')} AS ev, {_earliest_sql('user_hash')} AS uh,
+        {_latest_sql('intervention_assigned', ['intervention_type'])} AS ia,
+        bool_or(event_type = 'friction_ui_shown') AS ui_shown,
+        {_latest_sql('payment_method_selected', ['payment_method'])} AS pm,
+        bool_or(event_type = 'checkout_completed') AS completed,
+        {_latest_sql('checkout_abandoned', ['abandonment_step'])} AS ab,
+        {_latest_sql('checkout_completed', ['order_id', 'order_value_inr', 'fee_charged_inr', 'final_payment_method'])}
+            AS cc,
+        {_latest_sql('order_delivery_outcome', ['outcome', 'rto_reason_code'])} AS oc,
+        sum(props.refund_amount_inr) FILTER (WHERE event_type = 'fee_refund_issued') AS refund
+    FROM e GROUP BY order_session_id)
+SELECT order_session_id, uh.v AS user_hash, started_at, rs.v AS risk_score, rb.v AS risk_band,
+    ev.v AS experiment_variant, ia.intervention_type AS intervention_type, ui_shown, pm.payment_method AS payment_method,
+    CASE WHEN completed THEN 'completed' WHEN ab IS NOT NULL THEN 'abandoned' ELSE 'open' END AS status,
+    ab.abandonment_step AS abandonment_step, cc.order_id AS order_id, cc.order_value_inr AS order_value_inr,
+    cc.fee_charged_inr AS fee_charged_inr, cc.final_payment_method AS final_payment_method, oc.outcome AS outcome,
+    oc.rto_reason_code AS rto_reason_code, CAST(coalesce(refund, 0) AS BIGINT) AS refund_amount_inr
+FROM s
+"""

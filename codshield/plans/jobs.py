@@ -145,13 +145,26 @@ def catalogue(spark: SparkSession, base_dir: str) -> list[Action]:
 
 
 def scored_with_source(spark: SparkSession, base_dir: str, score_source: str = "scorecard") -> DataFrame:
-    """Clean orders with ``rto_prob`` from the scorecard (default) or the fallback heuristic."""
+    """Clean orders with ``rto_prob`` from a score source.
+
+    ``scorecard`` (default): the 0-100 scorecard score / 100.  ``model``: the
+    saved calibrated trees.  ``heuristic``: the fallback weighted score, used
+    when no scores exist.  ``auto``: the scorecard, or the heuristic when it
+    scores no order.
+    """
     base = scored(spark, base_dir)
+    if score_source == "auto":
+        has_scores = base.filter(F.col("rto_prob").isNotNull()).limit(1).count() > 0
+        score_source = "scorecard" if has_scores else "heuristic"
     if score_source == "scorecard":
         return base
     if score_source == "heuristic":
-        h = scoring.heuristic_risk(clean(spark, base_dir)).select("order_id", F.col("rto_prob").alias("_h"))
-        return base.join(h, "order_id").withColumn("rto_prob", F.col("_h")).drop("_h")
+        return scoring.with_heuristic(base.drop("rto_prob"))
+    if score_source == "model":
+        models = training.load(spark, trained_models(spark, base_dir))
+        probs = models.calibrated_probability(modeling.feature_columns(clean(spark, base_dir))).select(
+            "order_id", F.col("rto_prob").alias("_m"))
+        return base.join(probs, "order_id").withColumn("rto_prob", F.col("_m")).drop("_m")
     raise ValueError(f"unknown score source {score_source}")
 
 
@@ -182,9 +195,18 @@ def dynamic_policy_choice(spark: SparkSession, base_dir: str) -> DataFrame:
     return policy.dynamic_policy_choice(s, catalogue(spark, base_dir), policy.thresholds_of(s))
 
 
+POLICY_INPUT = ["order_id", "user_id", "payment_method", "city_tier", "item_category", "order_value_inr",
+                "customer_lifetime_value", "historical_orders", "risk_score", "risk_band", "rto_prob"]
+
+
 def policy_frame(spark: SparkSession, base_dir: str, score_source: str = "scorecard") -> DataFrame:
-    """Every clean order with the three policies, its segment and the guarded dynamic choice."""
-    s = scored_with_source(spark, base_dir, score_source)
+    """Every clean order with the three policies, its segment and the guarded dynamic choice.
+
+    The scored orders are checkpointed once (only the columns the policies use),
+    so the cut-offs, the target cohorts and the policies read that table instead
+    of cleaning the raw feed three times.
+    """
+    s = scored_with_source(spark, base_dir, score_source).select(*POLICY_INPUT).checkpoint(eager=True)
     thresholds = policy.thresholds_of(s)
     in_top2 = policy.top_cohort_predicate(policy.top_predicted_cohorts(s))
     return policy.policy_frame(s, catalogue(spark, base_dir), thresholds, in_top2)
@@ -239,6 +261,11 @@ def sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return telemetry.checkout_sessions(events(spark, base_dir))
 
 
+def experiment_input(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Checkout sessions checkpointed once, for jobs that take several statistics of them."""
+    return sessions(spark, base_dir).checkpoint(eager=True)
+
+
 def dedupe_checkout_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return telemetry.dedupe_checkout_events(events(spark, base_dir))
 
@@ -282,28 +309,28 @@ def experiment_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def experiment_readout(spark: SparkSession, base_dir: str) -> DataFrame:
-    return experiment.experiment_readout(sessions(spark, base_dir))
+    return experiment.experiment_readout(experiment_input(spark, base_dir))
 
 
 def power_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return experiment.power_analysis(sessions(spark, base_dir))
+    return experiment.power_analysis(experiment_input(spark, base_dir))
 
 
 def secondary_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return experiment.secondary_metrics(sessions(spark, base_dir))
+    return experiment.secondary_metrics(experiment_input(spark, base_dir))
 
 
 def repeat_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
-    return experiment.repeat_purchase(sessions(spark, base_dir), clean(spark, base_dir),
+    return experiment.repeat_purchase(experiment_input(spark, base_dir), clean(spark, base_dir),
                                       read_table(spark, base_dir, "shoppers"))
 
 
 def experiment_guardrails(spark: SparkSession, base_dir: str) -> DataFrame:
-    return experiment.experiment_guardrails(sessions(spark, base_dir), read_table(spark, base_dir, "customer_signals"))
+    return experiment.experiment_guardrails(experiment_input(spark, base_dir), read_table(spark, base_dir, "customer_signals"))
 
 
 def segment_effects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return experiment.segment_effects(sessions(spark, base_dir), clean(spark, base_dir),
+    return experiment.segment_effects(experiment_input(spark, base_dir), clean(spark, base_dir),
                                       read_table(spark, base_dir, "shoppers"))
 
 

@@ -21,6 +21,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
 def write_csv(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> None:
     """Headed CSV export, ordered by ``sort_by`` (a distributed range sort)."""
     out = df.orderBy(*sort_by) if sort_by else df
+    # Texts keep their spaces: the feed's dirty values must survive the round trip.
     out.write.mode("overwrite").option("header", "true").option(
         "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
-    ).csv(path)
+    ).option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)

@@ -41,6 +41,8 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(SHOP_ORDERS)
         .option("header", "true")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 

@@ -125,9 +125,10 @@ def outcome_join(spark: SparkSession, orders_source: str, events_source: str, pa
                  max_files: int | None = None):
     """Match outcome events to orders within ``horizon_days`` of the order, as both arrive.
 
-    Watermarks on both sides bound the join state.  Every order version joins,
-    and the sink keeps the pair from the latest version, dropping pairs whose
-    latest order version is invalid.
+    Watermarks on both sides bound the join state.  Every order version and
+    every copy of an event joins; the sink keeps the pair of the latest order
+    version and the first received event copy, dropping pairs whose latest
+    order version is invalid.
     """
     orders = read_stream(spark, orders_source, "shop_orders", max_files)
     orders = cleaning.canonicalize_orders(orders).select(
@@ -135,7 +136,7 @@ def outcome_join(spark: SparkSession, orders_source: str, events_source: str, pa
         ntz_to_instant("order_date").alias("_ot")).withWatermark("_ot", order_delay)
     events = read_stream(spark, events_source, "checkout_events", max_files)
     events = events.filter((F.col("event_type") == "order_delivery_outcome") & F.col("props.order_id").isNotNull()) \
-        .select("event_id", "event_time", F.col("props.order_id").alias("_eo"),
+        .select("event_id", "event_time", "received_at", F.col("props.order_id").alias("_eo"),
                 F.col("props.outcome").alias("outcome"), F.col("props.rto_reason_code").alias("rto_reason_code"),
                 ntz_to_instant("event_time").alias("_et")).withWatermark("_et", event_delay)
     cond = ((orders["order_id"] == events["_eo"]) & (events["_et"] >= orders["_ot"])
@@ -143,11 +144,13 @@ def outcome_join(spark: SparkSession, orders_source: str, events_source: str, pa
     joined = orders.join(events, cond, "inner")
     days = F.floor((F.unix_micros("_et") - F.unix_micros("_ot")) / F.lit(86_400_000_000)).cast("int")
     out = joined.select("order_id", "event_id", "order_date", "event_time", "payment_method", "outcome",
-                        "rto_reason_code", days.alias("days_to_outcome"), "ingested_at", "is_valid",
+                        "rto_reason_code", days.alias("days_to_outcome"), "ingested_at", "received_at", "is_valid",
                         F.to_date("order_date").alias("order_day"))
+    # The latest order version wins; among copies of an event, the first received.
+    version = F.struct(F.col("ingested_at"), (-F.unix_micros(F.col("received_at").cast("timestamp"))).alias("_r"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, paths.table, ["order_id", "event_id"], "ingested_at", "order_day")
+        upsert(batch, paths.table, ["order_id", "event_id"], version, "order_day")
 
     return run_available(out.writeStream.foreachBatch(write), paths.checkpoint)
 

@@ -35,21 +35,26 @@ def upsert(batch: DataFrame, path: str, keys: Sequence[str], version: Column | s
            pick: str = "max") -> None:
     """Merge ``batch`` into the table at ``path``: per key the row with the largest (or smallest) version."""
     spark = batch.sparkSession
-    days = touched_partitions(batch, partition_col)
-    if not days:
-        return
     version_col = F.col(version) if isinstance(version, str) else version
-    incoming = batch.withColumn("_version", version_col)
-    cols = batch.columns
-    if table_exists(spark, path):
-        existing = spark.read.parquet(path).filter(F.col(partition_col).isin(*days)).select(*cols)
-        existing = existing.withColumn("_version", version_col)
-        incoming = existing.unionByName(incoming)
     chooser = F.max_by if pick == "max" else F.min_by
-    merged = incoming.groupBy(*keys).agg(chooser(F.struct(*cols), F.col("_version")).alias("_r")).select("_r.*")
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col) \
-        .parquet(path)
+    cols = batch.columns
+
+    def winners(df: DataFrame) -> DataFrame:
+        return df.withColumn("_version", version_col).groupBy(*keys).agg(
+            chooser(F.struct(*cols), F.col("_version")).alias("_r")).select("_r.*")
+
+    writer_opts = {"partitionOverwriteMode": "dynamic"}
+    # Materialise the batch once: the touched partitions and the merge both read it.
+    staged = winners(batch).checkpoint(eager=True)
+    days = touched_partitions(staged, partition_col)
+    if not days:
+        return
+    if not table_exists(spark, path):
+        staged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(path)
+        return
+    existing = spark.read.parquet(path).filter(F.col(partition_col).isin(*days)).select(*cols)
+    merged = winners(existing.unionByName(staged)).checkpoint(eager=True)
+    merged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(path)
 
 
 def append_new(batch: DataFrame, path: str, key: str, partition_col: str, lookback: Column | None = None) -> None:

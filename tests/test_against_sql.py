@@ -30,6 +30,7 @@ CASES = [
     ("shopper_profile_history", profiles.SHOPPER_PROFILE_HISTORY_SQL, ["user_id", "valid_from"]),
     ("orders_with_category_params", profiles.ORDERS_WITH_CATEGORY_PARAMS_SQL, ["order_id"]),
     ("dedupe_checkout_events", telemetry.DEDUPE_CHECKOUT_EVENTS_SQL, ["event_id"]),
+    ("build_checkout_sessions", telemetry.BUILD_CHECKOUT_SESSIONS_SQL, ["order_session_id"]),
 ]
 
 

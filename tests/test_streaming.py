@@ -88,8 +88,8 @@ def test_outcome_join_equals_batch_join(spark, sf001, scratch):
     _two_rounds(lambda: sj.outcome_join(spark, osrc, esrc, paths, max_files=2), add)
     got = sj.read_outcome_join(spark, paths)
     clean = cleaning.clean_orders(spark.read.parquet(f"{sf001}/shop_orders.parquet"))
-    ev = spark.read.parquet(f"{sf001}/checkout_events.parquet").filter(
-        (F.col("event_type") == "order_delivery_outcome") & F.col("props.order_id").isNotNull()).dropDuplicates(["event_id"])
+    ev = telemetry.first_received(spark.read.parquet(f"{sf001}/checkout_events.parquet").filter(
+        (F.col("event_type") == "order_delivery_outcome") & F.col("props.order_id").isNotNull()))
     cond = ((clean["order_id"] == ev["props.order_id"]) & (ev["event_time"] >= clean["order_date"])
             & (ev["event_time"] <= clean["order_date"] + F.expr("INTERVAL 30 DAYS")))
     want = clean.join(ev, cond).select(
