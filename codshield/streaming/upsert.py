@@ -24,6 +24,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def read_with_schema(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The table at ``path`` read with the batch's schema, so a table without data files reads as empty."""
+    return spark.read.schema(like.schema).parquet(path)
+
+
 def touched_partitions(batch: DataFrame, partition_col: str) -> list:
     rows = batch.select(partition_col).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
     if len(rows) > MAX_TOUCHED_PARTITIONS:
@@ -44,15 +49,15 @@ def upsert(batch: DataFrame, path: str, keys: Sequence[str], version: Column | s
             chooser(F.struct(*cols), F.col("_version")).alias("_r")).select("_r.*")
 
     writer_opts = {"partitionOverwriteMode": "dynamic"}
+    if not table_exists(spark, path):
+        winners(batch).write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(path)
+        return
     # Materialise the batch once: the touched partitions and the merge both read it.
     staged = winners(batch).checkpoint(eager=True)
     days = touched_partitions(staged, partition_col)
     if not days:
         return
-    if not table_exists(spark, path):
-        staged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(path)
-        return
-    existing = spark.read.parquet(path).filter(F.col(partition_col).isin(*days)).select(*cols)
+    existing = read_with_schema(spark, path, batch).filter(F.col(partition_col).isin(*days)).select(*cols)
     merged = winners(existing.unionByName(staged)).checkpoint(eager=True)
     merged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(path)
 
@@ -70,7 +75,7 @@ def append_new(batch: DataFrame, path: str, key: str, partition_col: str, lookba
         return
     fresh = batch
     if table_exists(spark, path):
-        seen = spark.read.parquet(path).filter(F.col(partition_col).isin(*days))
+        seen = read_with_schema(spark, path, batch).filter(F.col(partition_col).isin(*days))
         if lookback is not None:
             seen = seen.filter(lookback)
         fresh = batch.join(seen.select(key), key, "left_anti")
