@@ -26,15 +26,20 @@ CLEAN_ORDER_COLUMNS = [
 ]
 
 
-def latest_versions(df: DataFrame, key: str = "order_id", version: str = "ingested_at") -> DataFrame:
+def latest_versions(df: DataFrame, key: str = "order_id", version: str = "ingested_at",
+                    per_column: bool = True) -> DataFrame:
     """One row per ``key``: the row with the largest ``version``.
 
     Rows equal in key and version must be identical copies, so the pick is
-    unique.  Each column is its own ``max_by`` aggregate: Catalyst drops the
-    ones a query does not use, so the scan reads only the needed columns, and
-    copies are combined map-side before the shuffle.
+    unique, and copies are combined map-side before the shuffle.  With
+    ``per_column`` each column is its own ``max_by``: Catalyst drops the ones a
+    query does not use, so the scan reads only the needed columns.  Consumers
+    of every column are faster with one ``max_by`` of the whole row.
     """
     cols = df.columns
+    if not per_column:
+        picked = df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_r"))
+        return picked.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
     aggs = [F.max(version).alias(version) if c == version else F.max_by(c, version).alias(c)
             for c in cols if c != key]
     return df.groupBy(key).agg(*aggs).select(*cols)
@@ -61,17 +66,18 @@ def canonicalize_orders(df: DataFrame) -> DataFrame:
     return out.withColumn("_reason", reason)
 
 
-def validated_latest_orders(raw: DataFrame) -> DataFrame:
+def validated_latest_orders(raw: DataFrame, per_column: bool = True) -> DataFrame:
     """Latest version of every order, canonicalised, with ``_reason`` (null when valid)."""
-    return canonicalize_orders(latest_versions(raw))
+    return canonicalize_orders(latest_versions(raw, per_column=per_column))
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
+def clean_orders(raw: DataFrame, per_column: bool = True) -> DataFrame:
     """The clean order table: one current, valid row per order.
 
     Deduplicate first, then validate: a correction can repair or break an order.
+    ``per_column=False`` suits jobs that keep every column (see :func:`latest_versions`).
     """
-    checked = validated_latest_orders(raw)
+    checked = validated_latest_orders(raw, per_column)
     return checked.filter(F.col("_reason").isNull()).select(*CLEAN_ORDER_COLUMNS)
 
 

@@ -36,7 +36,7 @@ def clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean order table: latest version per order, canonical texts, calendar columns."""
-    return clean(spark, base_dir)
+    return cleaning.clean_orders(raw_orders(spark, base_dir), per_column=False)
 
 
 def order_contract_violations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ PROFILE_BUCKETS = 64
 
 def publish_clean_orders(raw: DataFrame, out_dir: str) -> None:
     """Clean orders partitioned by order day, and quarantined orders with their reason."""
-    checked = cleaning.validated_latest_orders(raw).withColumn("order_day", F.to_date("order_date"))
+    checked = cleaning.validated_latest_orders(raw, per_column=False).withColumn("order_day", F.to_date("order_date"))
     checked = checked.checkpoint(eager=True)
     write_table(checked.filter(F.col("_reason").isNull()).select(*cleaning.CLEAN_ORDER_COLUMNS, "order_day"),
                 f"{out_dir}/clean_orders", ["order_day"])

@@ -66,7 +66,7 @@ ORDER_TABLE_COLUMNS = ["order_id", "user_id", "order_date", "city_tier", "item_c
 
 def _checked_orders(batch: DataFrame) -> DataFrame:
     """Latest version per order within the batch, canonicalised, with validity."""
-    latest = cleaning.canonicalize_orders(cleaning.latest_versions(batch))
+    latest = cleaning.canonicalize_orders(cleaning.latest_versions(batch, per_column=False))
     return latest.withColumn("is_valid", F.col("_reason").isNull()).withColumnRenamed("_reason", "reason")
 
 
