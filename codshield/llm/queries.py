@@ -7,12 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codshield.llm import bpe, language, mixing, secrets, simhash
+from codshield.llm import bpe, chats, language, mixing, order, repetition, secrets, simhash, topk
 from codshield.llm.frames import read_corpus_table
 
 #: Weights of the sources in order of their names, and the size of the mix as a share of all words.
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
+#: Sequences for training: tokens in each, the vocabulary's free id that ends a document, and sequences in a shard.
+SEQUENCE_TOKENS = 2048
+FREE_ID = 50256
+SHARD_SEQUENCES = 4096
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -59,3 +63,28 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, base_dir, "documents").select("doc_id", "text")
     return simhash.near_duplicates(docs, shingle_words=3, max_distance=2) \
         .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repetition_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts, repetition and verdict for each document."""
+    docs = read_corpus_table(spark, base_dir, "documents").select("doc_id", "text")
+    return repetition.judge_repetition(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "longest_repeat")
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every fiftieth embedding the five others with the highest inner product, in steps of 1/256."""
+    rows = read_corpus_table(spark, base_dir, "embeddings")
+    scaled = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    return topk.top_inner_products(rows.select("vec_id", scaled.alias("vector")), F.col("vec_id") % 50 == 0, k=5)
+
+
+def repaired_chats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every conversation with legal roles and an answer at its end, rendered for training."""
+    return chats.format_chats(read_corpus_table(spark, base_dir, "conversations"))
+
+
+def shuffled_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents as token sequences in training order, ready for ``order.write_shards``."""
+    docs = read_corpus_table(spark, base_dir, "documents")
+    return order.training_order(docs, vocabulary_file(), SEQUENCE_TOKENS, FREE_ID, SHARD_SEQUENCES, key=1)
