@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codshield.llm import bpe, chats, language, mixing, order, repetition, secrets, simhash, topk
+from codshield.llm import bpe, chats, language, mixing, order, passages, repetition, secrets, simhash, topk
 from codshield.llm.frames import read_corpus_table
 
 #: Weights of the sources in order of their names, and the size of the mix as a share of all words.
@@ -88,3 +88,11 @@ def shuffled_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as token sequences in training order, ready for ``order.write_shards``."""
     docs = read_corpus_table(spark, base_dir, "documents")
     return order.training_order(docs, vocabulary_file(), SEQUENCE_TOKENS, FREE_ID, SHARD_SEQUENCES, key=1)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What remains of each document without the passages of 200 bytes that occur more than once."""
+    docs = read_corpus_table(spark, base_dir, "documents").select("doc_id", "text")
+    total = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    digests = {"n_bytes": F.col("n_bytes"), "n_removed": total, "n_spans": F.size("removed").cast("long"), "kept_sha256": F.sha2("kept", 256)}
+    return passages.remove_repeats(docs, results=digests).select("doc_id", *digests)
