@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codshield.llm.frames import with_fields
-from codshield.session import work_dir
 
 PASSAGE = 200
 GRAM = 40
@@ -179,12 +177,6 @@ def repeated_around(before: list[bytes], after: list[bytes]) -> tuple[np.ndarray
     return most, least
 
 
-def _occurs_twice(rows: DataFrame, what: str) -> DataFrame:
-    """Values of ``what`` that stand at more than one place, with their number of rows; copies of a text are one place."""
-    place = F.xxhash64("text_key", "at")
-    return rows.groupBy(what).agg(F.min(place).alias("a"), F.max(place).alias("b"), F.count("*").alias("n")).filter("a <> b").select(what, "n")
-
-
 def _keyed(text_col: str) -> list:
     data = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     return [F.unhex(F.md5(data)).alias("text_key"), data.alias("data")]
@@ -202,31 +194,29 @@ def find_repeats(df: DataFrame, text_col: str = "text") -> DataFrame:
 
     def anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, data in zip(batch.column(0), batch.column(1), strict=True):
+            for key, data in zip(batch["text_key"], batch["data"], strict=True):
                 at, grams = find_anchors(data.as_py())
                 if len(at):
                     yield pa.RecordBatch.from_pydict({"text_key": pa.array([key.as_py()] * len(at), pa.binary()), "at": at, "gram": grams.view(np.int64)})
 
-    path = f"{work_dir(df.sparkSession)}/anchors-{uuid4().hex}"
-    docs.filter(F.octet_length("data") >= PASSAGE).mapInArrow(anchors_of, "text_key binary, at long, gram long").write.parquet(path)
-    anchors = df.sparkSession.read.schema("text_key binary, at long, gram long").parquet(path)
-    shared = anchors.join(_occurs_twice(anchors, "gram"), "gram").groupBy("text_key") \
-        .agg(F.collect_set(F.struct("at", "gram", (F.col("n") > CROWDED).alias("crowded"))).alias("anchors"))
+    # Every branch below reads the same columns of this table, so that its one shuffle serves them all.
     texts = docs.groupBy("text_key").agg(F.first("data").alias("data"), F.count("*").alias("copies"))
+    anchors = texts.mapInArrow(anchors_of, "text_key binary, at long, gram long")
+    grams = anchors.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = anchors.join(grams, "gram").select("text_key", "at", (F.col("n") > CROWDED).alias("crowded"))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reach = PASSAGE - GRAM
         for batch in batches:
-            for key, data, found in zip(*(batch.column(i) for i in range(3)), strict=True):
-                text, found = data.as_py(), found.as_py()
-                at = [a["at"] for a in found]
+            for key, data, at in zip(batch["text_key"], batch["data"], batch["anchors"].to_pylist(), strict=True):
+                text = data.as_py()
                 yield pa.RecordBatch.from_pydict({
-                    "text_key": pa.array([key.as_py()] * len(at), pa.binary()), "at": at, "gram": [a["gram"] for a in found],
-                    "crowded": [a["crowded"] for a in found], "before": [text[max(a - reach, 0):a][::-1] for a in at],
-                    "after": [text[a:a + PASSAGE] for a in at]})
+                    "text_key": pa.array([key.as_py()] * len(at), pa.binary()), "at": at,
+                    "before": [text[max(a - reach, 0):a][::-1] for a in at], "after": [text[a:a + PASSAGE] for a in at]})
 
-    around = texts.join(shared, "text_key").select("text_key", "data", "anchors").mapInArrow(
-        surroundings, "text_key binary, at long, gram long, crowded boolean, before binary, after binary")
+    def around(crowded: bool) -> DataFrame:
+        chosen = shared.filter(F.col("crowded") == crowded).groupBy("text_key").agg(F.collect_list("at").alias("anchors"))
+        return texts.join(chosen, "text_key").mapInArrow(surroundings, "text_key binary, at long, before binary, after binary")
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def judge(rows: pa.Table) -> pa.RecordBatch:
@@ -249,7 +239,8 @@ def find_repeats(df: DataFrame, text_col: str = "text") -> DataFrame:
         if held:
             yield judge(pa.Table.from_batches(held))
 
-    spans = around.filter("not crowded").select("text_key", "at", "gram", "before", "after").repartition("gram").sortWithinPartitions("gram") \
+    gram = F.xxhash64(F.substring("after", 1, GRAM)).alias("gram")
+    spans = around(crowded=False).select("*", gram).repartition("gram").sortWithinPartitions("gram") \
         .mapInArrow(sort_suffixes, "text_key binary, start long, end long")
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,8 +253,10 @@ def find_repeats(df: DataFrame, text_col: str = "text") -> DataFrame:
                     "digest": pa.array([blake2b(text[i:i + PASSAGE], digest_size=16).digest() for i in starts], pa.binary())})
 
     # A gram that very many texts share, such as a licence line, would be too much for one task: its passages are spread by digest.
-    passages = around.filter("crowded").select("text_key", "at", "before", "after").mapInArrow(digests, "text_key binary, at long, digest binary")
-    often = passages.join(_occurs_twice(passages, "digest"), "digest", "left_semi").select("text_key", F.col("at").alias("start"), (F.col("at") + PASSAGE).alias("end"))
+    passages = around(crowded=True).mapInArrow(digests, "text_key binary, at long, digest binary")
+    place = F.xxhash64("text_key", "at")  # neighbouring anchors name the same passage
+    twice = passages.groupBy("digest").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a <> b")
+    often = passages.join(twice, "digest", "left_semi").select("text_key", F.col("at").alias("start"), (F.col("at") + PASSAGE).alias("end"))
     covered = spans.union(often).groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     @F.arrow_udf("struct<removed: array<struct<start: long, end: long>>, kept: binary>")
