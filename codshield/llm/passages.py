@@ -27,7 +27,7 @@ GRAM = 40
 SHALLOW = 64
 #: Anchors that a task sorts at a time, and anchors with one gram beyond which passages are counted by digest instead.
 CHUNK = 40_000
-CROWDED = 200_000
+CROWDED = 50_000
 _KEY = 8
 _SLICE = 2_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -177,6 +177,17 @@ def repeated_around(before: list[bytes], after: list[bytes]) -> tuple[np.ndarray
     return most, least
 
 
+def merge_runs(spans: list[tuple[int, int]]) -> list[list[int]]:
+    """The maximal runs that spans cover; those that touch are one."""
+    runs: list[list[int]] = []
+    for start, end in sorted(spans):
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
+        else:
+            runs.append([start, end])
+    return runs
+
+
 def _keyed(text_col: str) -> list:
     data = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     return [F.unhex(F.md5(data)).alias("text_key"), data.alias("data")]
@@ -190,41 +201,55 @@ def find_repeats(df: DataFrame, text_col: str = "text") -> DataFrame:
     ``kept`` is what remains.  A text that occurs twice repeats as a whole if it is
     long enough for a passage.
     """
-    docs = df.select(*_keyed(text_col))
+    # Joins would add the same filter to their branches only, and the shuffle of the texts could not be shared.
+    docs = df.select(*_keyed(text_col)).filter("text_key is not null")
 
     def anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, data in zip(batch["text_key"], batch["data"], strict=True):
                 at, grams = find_anchors(data.as_py())
                 if len(at):
-                    yield pa.RecordBatch.from_pydict({"text_key": pa.array([key.as_py()] * len(at), pa.binary()), "at": at, "gram": grams.view(np.int64)})
+                    first = np.zeros(len(at), np.int8)
+                    first[np.unique(grams, return_index=True)[1]] = 1
+                    yield pa.RecordBatch.from_pydict({"text_key": pa.array([key.as_py()] * len(at), pa.binary()), "at": at,
+                                                      "gram": grams.view(np.int64), "first": first})
 
     # Every branch below reads the same columns of this table, so that its one shuffle serves them all.
     texts = docs.groupBy("text_key").agg(F.first("data").alias("data"), F.count("*").alias("copies"))
-    anchors = texts.mapInArrow(anchors_of, "text_key binary, at long, gram long")
-    grams = anchors.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = anchors.join(grams, "gram").select("text_key", "at", (F.col("n") > CROWDED).alias("crowded"))
+    anchors = texts.mapInArrow(anchors_of, "text_key binary, at long, gram long, first byte")
+    grams = anchors.groupBy("gram").agg(F.count("*").alias("n"), F.sum("first").alias("texts")).filter("n > 1")
+    shared = anchors.join(grams, "gram").select("text_key", "at", (F.col("texts") > CROWDED).alias("crowded"))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reach = PASSAGE - GRAM
         for batch in batches:
             for key, data, at in zip(batch["text_key"], batch["data"], batch["anchors"].to_pylist(), strict=True):
                 text = data.as_py()
+                places: dict[tuple[bytes, bytes], list[int]] = {}
+                for a in at:
+                    places.setdefault((text[max(a - PASSAGE + GRAM, 0):a][::-1], text[a:a + PASSAGE]), []).append(a)
+                # Where a text repeats itself, as in a run of one word, equal surroundings settle each other here.
+                known = merge_runs([(a - len(b), a + len(c)) for (b, c), same in places.items() if len(same) > 1 for a in same])
                 yield pa.RecordBatch.from_pydict({
-                    "text_key": pa.array([key.as_py()] * len(at), pa.binary()), "at": at,
-                    "before": [text[max(a - reach, 0):a][::-1] for a in at], "after": [text[a:a + PASSAGE] for a in at]})
+                    "text_key": pa.array([key.as_py()] * (len(places) + len(known)), pa.binary()),
+                    "at": [same[0] for same in places.values()] + [a for a, _ in known], "end": pa.array([None] * len(places) + [b for _, b in known], pa.int64()),
+                    "before": [b for b, _ in places] + [b""] * len(known), "after": [c for _, c in places] + [b""] * len(known)})
 
     def around(crowded: bool) -> DataFrame:
         chosen = shared.filter(F.col("crowded") == crowded).groupBy("text_key").agg(F.collect_list("at").alias("anchors"))
-        return texts.join(chosen, "text_key").mapInArrow(surroundings, "text_key binary, at long, before binary, after binary")
+        return texts.join(chosen, "text_key").mapInArrow(surroundings, "text_key binary, at long, end long, before binary, after binary")
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def judge(rows: pa.Table) -> pa.RecordBatch:
+        def judge(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+            undecided = rows["end"].is_null()
+            yield from rows.filter(rows["end"].is_valid()).select(["text_key", "at", "end"]).rename_columns(["text_key", "start", "end"]).to_batches()
+            rows = rows.filter(undecided)
+            if not len(rows):
+                return
             most, least = repeated_around(rows["before"].to_pylist(), rows["after"].to_pylist())
             hit = np.flatnonzero(most >= 0)
             at = rows["at"].to_numpy()[hit]
-            return pa.RecordBatch.from_arrays([rows["text_key"].take(hit).combine_chunks(), pa.array(at - most[hit]), pa.array(at - least[hit] + PASSAGE)],
-                                              ["text_key", "start", "end"])
+            yield pa.RecordBatch.from_arrays([rows["text_key"].take(hit).combine_chunks(), pa.array(at - most[hit]), pa.array(at - least[hit] + PASSAGE)],
+                                             ["text_key", "start", "end"])
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -234,29 +259,32 @@ def find_repeats(df: DataFrame, text_col: str = "text") -> DataFrame:
                 grams = rows["gram"].to_numpy()
                 cut = int(np.searchsorted(grams, grams[-1]))  # the last gram may go on in the next batch
                 if cut:
-                    yield judge(rows.slice(0, cut))
+                    yield from judge(rows.slice(0, cut))
                     held = rows.slice(cut).to_batches()
         if held:
-            yield judge(pa.Table.from_batches(held))
+            yield from judge(pa.Table.from_batches(held))
 
-    gram = F.xxhash64(F.substring("after", 1, GRAM)).alias("gram")
+    gram = F.when(F.col("end").isNull(), F.xxhash64(F.substring("after", 1, GRAM))).otherwise(F.xxhash64("text_key")).alias("gram")
     spans = around(crowded=False).select("*", gram).repartition("gram").sortWithinPartitions("gram") \
         .mapInArrow(sort_suffixes, "text_key binary, start long, end long")
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, at, before, after in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
+            for key, at, end, before, after in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
+                if end is not None:
+                    yield pa.RecordBatch.from_pydict({"text_key": pa.array([key], pa.binary()), "at": [at], "end": [end], "digest": pa.array([None], pa.binary())})
+                    continue
                 text, first = before[::-1] + after, at - len(before)
                 starts = range(min(len(before), len(text) - PASSAGE) + 1)
                 yield pa.RecordBatch.from_pydict({
-                    "text_key": pa.array([key] * len(starts), pa.binary()), "at": [first + i for i in starts],
+                    "text_key": pa.array([key] * len(starts), pa.binary()), "at": [first + i for i in starts], "end": [first + i + PASSAGE for i in starts],
                     "digest": pa.array([blake2b(text[i:i + PASSAGE], digest_size=16).digest() for i in starts], pa.binary())})
 
     # A gram that very many texts share, such as a licence line, would be too much for one task: its passages are spread by digest.
-    passages = around(crowded=True).mapInArrow(digests, "text_key binary, at long, digest binary")
+    passages = around(crowded=True).mapInArrow(digests, "text_key binary, at long, end long, digest binary")
     place = F.xxhash64("text_key", "at")  # neighbouring anchors name the same passage
-    twice = passages.groupBy("digest").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a <> b")
-    often = passages.join(twice, "digest", "left_semi").select("text_key", F.col("at").alias("start"), (F.col("at") + PASSAGE).alias("end"))
+    twice = passages.filter("digest is not null").groupBy("digest").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a <> b")
+    often = passages.join(twice, "digest", "left_semi").select("text_key", "at", "end").union(passages.filter("digest is null").select("text_key", "at", "end"))
     covered = spans.union(often).groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     @F.arrow_udf("struct<removed: array<struct<start: long, end: long>>, kept: binary>")
@@ -264,12 +292,8 @@ def find_repeats(df: DataFrame, text_col: str = "text") -> DataFrame:
         out = []
         for text, n, found in zip(data, copies.to_pylist(), spans.to_pylist(), strict=True):
             text = text.as_py()
-            runs: list[list[int]] = [[0, len(text)]] if n > 1 and len(text) >= PASSAGE else []
-            for start, end in sorted((s["start"], s["end"]) for s in found or ()) if not runs else ():
-                if runs and start <= runs[-1][1]:
-                    runs[-1][1] = max(runs[-1][1], end)
-                else:
-                    runs.append([start, end])
+            whole = n > 1 and len(text) >= PASSAGE
+            runs = merge_runs([(0, len(text))] if whole else [(s["start"], s["end"]) for s in found or ()])
             kept = b"".join(text[a:b] for a, b in zip([0, *(r[1] for r in runs)], [*(r[0] for r in runs), len(text)], strict=True))
             out.append({"removed": [{"start": a, "end": b} for a, b in runs], "kept": kept})
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
