@@ -55,6 +55,16 @@ def pct_half_up(k: str | Column, n: str | Column, decimals: int = 2) -> Column:
     return F.when(n > 0, int_div(F.lit(2 * scale) * k + n, F.lit(2) * n) / F.lit(10.0 ** decimals))
 
 
+def pct_change_half_up(k: str | Column, n: str | Column, before_pct: str | Column) -> Column:
+    """round(100 k / n - before_pct, 2), half away from zero, for a ``before_pct`` of two decimals.
+
+    Computed in whole hundredths, so no binary fraction decides a half.
+    """
+    k, n = col(k).cast("long"), col(n).cast("long")
+    over = F.lit(10_000) * k - F.round(col(before_pct) * 100).cast("long") * n
+    return F.when(n > 0, F.signum(over) * int_div(F.lit(2) * F.abs(over) + n, F.lit(2) * n) / F.lit(100.0))
+
+
 def mean_half_up(total: str | Column, n: str | Column) -> Column:
     """Mean of non-negative integers rounded to a whole number, half away from zero."""
     total, n = col(total).cast("long"), col(n).cast("long")

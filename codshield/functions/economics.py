@@ -24,8 +24,6 @@ RTO_VALUE_LOSS_RATE = 0.04
 CONVERSION_FLOOR = 0.01
 RTO_CAP = 0.98
 
-MAX_CATALOGUE_ROWS = 64
-
 
 @dataclass(frozen=True)
 class Action:
@@ -38,10 +36,8 @@ class Action:
 
 
 def load_catalogue(catalogue: DataFrame) -> list[Action]:
-    """Collect the action catalogue, refusing a table larger than MAX_CATALOGUE_ROWS."""
-    rows = catalogue.orderBy("action_ordinal").limit(MAX_CATALOGUE_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOGUE_ROWS:
-        raise ValueError(f"intervention catalogue has more than {MAX_CATALOGUE_ROWS} rows")
+    """The fixed action catalogue, in its own order."""
+    rows = catalogue.orderBy("action_ordinal").collect()
     return [
         Action(int(r.action_ordinal), r.action, float(r.fee_inr or 0), float(r.conversion_drop),
                float(r.rto_reduction), bool(r.harsh))

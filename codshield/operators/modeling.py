@@ -146,20 +146,6 @@ def encode(frame: DataFrame, std: Standardizer, impute: bool = False) -> DataFra
     return VectorAssembler(inputCols=FEATURE_NAMES, outputCol="features", handleInvalid="keep").transform(staged)
 
 
-ROWS_PER_PARTITION = 500_000
-
-
-def right_sized(df: DataFrame, rows: int) -> DataFrame:
-    """``df`` with about ROWS_PER_PARTITION rows per partition (never more partitions than it has).
-
-    Iterative solvers run one distributed pass per iteration; on small inputs
-    the per-task overhead dominates, on large ones this keeps every core busy.
-    """
-    target = max(1, -(-rows // ROWS_PER_PARTITION))
-    current = df.rdd.getNumPartitions()
-    return df.coalesce(target) if target < current else df
-
-
 def complete_rows(frame: DataFrame) -> DataFrame:
     cond = F.lit(True)
     for c in NUMERIC_FEATURES:
@@ -195,7 +181,7 @@ def fit_logreg(frame: DataFrame, c: float = 0.5, max_iter: int = 1000, tol: floa
     weight = F.lit(0.0)
     for label, m in counts.items():
         weight = F.when(F.col("label") == label, F.lit(n / (2.0 * m))).otherwise(weight)
-    data = right_sized(encode(rows, std).withColumn("w", weight), n)
+    data = encode(rows, std).select("features", "label", weight.alias("w")).checkpoint()  # the solver reads it once per pass
     total_w = float(n)
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w", regParam=1.0 / (c * total_w),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
@@ -235,8 +221,7 @@ def fit_gbt(frame: DataFrame, max_iter: int = 250, max_depth: int = 3, step_size
             subsampling_rate: float = 0.8, seed: int = SPLIT_SEED) -> TreeFit:
     """Boosted trees on the encoded features, unweighted; null numerics take the fitting mean."""
     std = Standardizer.fit(frame)
-    data = encode(frame, std, impute=True)
-    data = right_sized(data, frame.count())
+    data = encode(frame, std, impute=True).select("features", "label").checkpoint()
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
                         stepSize=step_size, subsamplingRate=subsampling_rate, seed=seed)
     return TreeFit(std, gbt.fit(data))

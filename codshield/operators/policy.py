@@ -19,14 +19,12 @@ from codshield.functions.columns import ratio, round_half_even
 from codshield.functions.economics import (
     Action, best_candidate, candidate_array, profit_of,
 )
-from codshield.functions.limits import collect_small
 
 POLICY_KEYS = ["payment_method", "city_tier", "item_category"]
 SEGMENTS = ["High RTO / High LTV", "High RTO / Low LTV", "Low RTO / High LTV", "New Users",
             "Returning / Core", "Other"]
 POLICY_NAMES = ["No Intervention", "Static ₹50 Fee (Top-2 Cohorts)", "Dynamic Intervention Engine"]
 MONEY = "decimal(38,12)"
-MAX_APP_VERSIONS = 10_000
 
 
 @dataclass(frozen=True)
@@ -97,7 +95,7 @@ def top_predicted_cohorts(scored: DataFrame, top_n: int = 2) -> DataFrame:
 
 def top_cohort_predicate(top: DataFrame) -> Column:
     """Literal predicate for membership in the (at most a few) top cohorts."""
-    rows = collect_small(top.select(*POLICY_KEYS), 100)
+    rows = top.select(*POLICY_KEYS).collect()
     cond = F.lit(False)
     for r in rows:
         one = F.lit(True)
@@ -260,7 +258,7 @@ def cutoff_profit_sweep(frame: DataFrame, cutoffs: Sequence[int] = tuple(range(0
 
 
 def supported_app_versions(app_releases: DataFrame) -> list[str]:
-    rows = collect_small(app_releases.filter(F.col("supports_fee_ui")).select("app_version"), MAX_APP_VERSIONS)
+    rows = app_releases.filter(F.col("supports_fee_ui")).select("app_version").collect()  # a fixed table, a row per release
     return sorted({r.app_version for r in rows})
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codshield.functions.columns import TIERS, canonical_choice, ratio
-from codshield.functions.limits import broadcast_if_small
 from codshield.operators.cleaning import latest_versions
 
 PROFILE_COLUMNS = ["user_id", "user_hash", "signup_at", "home_city_tier", "home_pincode", "device_os",
@@ -63,7 +62,7 @@ def orders_with_profile(orders: DataFrame, history: DataFrame) -> DataFrame:
 def orders_with_category_params(orders: DataFrame, params: DataFrame) -> DataFrame:
     """Typical category value and CoD propensity of each order's tier and category."""
     keys = ["city_tier", "item_category"]
-    p = broadcast_if_small(params.dropDuplicates(keys))
+    p = params.dropDuplicates(keys)
     joined = orders.select("order_id", *keys, "order_value_inr").join(p, keys, "left")
     return joined.select("order_id", *keys, "base_value_inr", "cod_propensity",
                          ratio("order_value_inr", "base_value_inr").alias("value_ratio"))

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from codshield.functions.columns import is_rto, mean_half_up, pct_half_up, ratio
+from codshield.functions.columns import is_rto, mean_half_up, pct_change_half_up, pct_half_up, ratio
 
 COHORT_KEYS = ["payment_method", "city_tier", "item_category", "time_of_day"]
 RTO_LOSS_INR = 100
@@ -77,7 +77,6 @@ def rolling_rto_trend(orders: DataFrame, rows: int = 7) -> DataFrame:
     out = (
         daily.withColumn("rolling_7d_orders", F.sum("daily_orders").over(frame).cast("long"))
         .withColumn("rolling_7d_rtos", F.sum("daily_rtos").over(frame).cast("long"))
-        .withColumn("_rate", F.lit(100.0) * ratio("rolling_7d_rtos", "rolling_7d_orders"))
         .withColumn("rolling_7d_rto_rate_pct", pct_half_up("rolling_7d_rtos", "rolling_7d_orders"))
         .withColumn("_prev", F.lag("rolling_7d_rto_rate_pct").over(w))
     )
@@ -85,7 +84,7 @@ def rolling_rto_trend(orders: DataFrame, rows: int = 7) -> DataFrame:
         "city_tier", "order_day", "daily_orders",
         pct_half_up("daily_rtos", "daily_orders").alias("daily_rto_rate_pct"),
         "rolling_7d_orders", "rolling_7d_rtos", "rolling_7d_rto_rate_pct",
-        F.round(F.col("_rate") - F.col("_prev"), 2).alias("rolling_rate_change_vs_prior_day_pp"),
+        pct_change_half_up("rolling_7d_rtos", "rolling_7d_orders", "_prev").alias("rolling_rate_change_vs_prior_day_pp"),
     )
 
 
@@ -107,10 +106,9 @@ def rolling_calendar_rate(orders: DataFrame, days: int = 7, rise_pp: float = 3.0
     out = (
         filled.withColumn("rolling_7d_orders", F.sum("daily_orders").over(frame).cast("long"))
         .withColumn("rolling_7d_rtos", F.sum("daily_rtos").over(frame).cast("long"))
-        .withColumn("_rate", F.lit(100.0) * ratio("rolling_7d_rtos", "rolling_7d_orders"))
         .withColumn("rolling_7d_rto_rate_pct", pct_half_up("rolling_7d_rtos", "rolling_7d_orders"))
         .withColumn("_prev", F.lag("rolling_7d_rto_rate_pct").over(w))
-        .withColumn("change_pp", F.round(F.col("_rate") - F.col("_prev"), 2))
+        .withColumn("change_pp", pct_change_half_up("rolling_7d_rtos", "rolling_7d_orders", "_prev"))
     )
     return out.select(
         "city_tier", "order_day", "daily_orders", "daily_rtos", "rolling_7d_orders", "rolling_7d_rtos",
@@ -221,14 +219,15 @@ WITH clean AS ({_clean_cte()}), d AS (
     SELECT *, sum(n) OVER w AS sn, sum(k) OVER w AS sk FROM d
     WINDOW w AS (PARTITION BY city_tier ORDER BY order_day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 ), q AS (
-    SELECT *, CAST((20000 * sk + sn) // (2 * sn) AS DOUBLE) / 100 AS rr FROM r
+    SELECT *, CAST((20000 * sk + sn) // (2 * sn) AS BIGINT) AS rr FROM r
+), c AS (
+    SELECT *, CAST(10000 * sk - sn * lag(rr) OVER (PARTITION BY city_tier ORDER BY order_day) AS BIGINT) AS over FROM q
 )
 SELECT city_tier, order_day, CAST(n AS BIGINT) AS daily_orders,
        CAST((20000 * k + n) // (2 * n) AS DOUBLE) / 100 AS daily_rto_rate_pct,
-       CAST(sn AS BIGINT) AS rolling_7d_orders, CAST(sk AS BIGINT) AS rolling_7d_rtos, rr AS rolling_7d_rto_rate_pct,
-       round(100.0 * sk / sn - lag(rr) OVER (PARTITION BY city_tier ORDER BY order_day), 2)
-           AS rolling_rate_change_vs_prior_day_pp
-FROM q
+       CAST(sn AS BIGINT) AS rolling_7d_orders, CAST(sk AS BIGINT) AS rolling_7d_rtos, rr / 100 AS rolling_7d_rto_rate_pct,
+       sign(over) * CAST((2 * abs(over) + sn) // (2 * sn) AS DOUBLE) / 100 AS rolling_rate_change_vs_prior_day_pp
+FROM c
 """
 
 # Reference SQL (DuckDB) for RTO loss overall, by payment method and by tier.

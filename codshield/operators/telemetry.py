@@ -40,18 +40,6 @@ def dedupe_checkout_events(events: DataFrame) -> DataFrame:
     return flatten_props(first_received(events))
 
 
-def unique_events(events: DataFrame, event_types: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
-    """Events of the given types, each event_id once, keeping only ``columns``.
-
-    Copies carry the same content, so any copy serves when received_at is not
-    needed; the projection happens before the shuffle.
-    """
-    df = events if event_types is None else events.filter(F.col("event_type").isin(*event_types))
-    if columns is not None:
-        df = df.select(*columns)
-    return df.dropDuplicates(["event_id"])
-
-
 def _prop(name: str) -> Column:
     return F.col(f"props.{name}").alias(name)
 
@@ -178,7 +166,7 @@ def fee_refunds(sessions: DataFrame) -> DataFrame:
 
 def order_event_reconciliation(orders: DataFrame, events: DataFrame) -> DataFrame:
     """Orders without a completed checkout event, and completed events without a clean order."""
-    completed = unique_events(events, ["checkout_completed"], ["event_id", "order_session_id", "props"]).select(
+    completed = first_received(events.filter("event_type = 'checkout_completed'").select("event_id", "received_at", "order_session_id", F.struct("props.order_id").alias("props"))).select(
         "order_session_id", F.col("props.order_id").alias("order_id"))
     no_event = orders.select("order_id", "order_session_id").join(
         completed.select("order_session_id"), "order_session_id", "left_anti")
@@ -204,7 +192,8 @@ def scoring_latency_slo(events: DataFrame, budget_ms: int = 150) -> DataFrame:
     Exact percentiles per (model, day): each group keeps its distinct latencies,
     a few thousand whole milliseconds at most.
     """
-    ev = unique_events(events, ["rto_risk_scored"], ["event_id", "event_type", "event_time", "props"]).select(
+    ev = first_received(events.filter("event_type = 'rto_risk_scored'").select(
+        "event_id", "received_at", "event_time", F.struct("props.model_version", "props.latency_ms").alias("props"))).select(
         F.col("props.model_version").alias("model_version"), F.to_date("event_time").alias("day"),
         F.col("props.latency_ms").alias("latency_ms")).filter(F.col("latency_ms").isNotNull())
     lat = F.col("latency_ms").cast("double")

@@ -340,8 +340,8 @@ def arm_consistency_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def novelty_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     ev = events(spark, base_dir)
-    interacted = telemetry.unique_events(ev, ["friction_ui_interacted"], ["event_id", "event_type", "order_session_id"]) \
-        .select("order_session_id").distinct()
+    interacted = telemetry.first_received(ev.filter("event_type = 'friction_ui_interacted'")
+                                          .select("event_id", "received_at", "order_session_id")).select("order_session_id").distinct()
     return experiment.novelty_trend(telemetry.checkout_sessions(ev), interacted)
 
 

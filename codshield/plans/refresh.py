@@ -1,8 +1,9 @@
 """The scheduled refresh: ingest, merge outcomes, score, decide, report and publish.
 
-Every step writes its tables with overwrite semantics and then a completion
-marker in the run folder.  A rerun after a stop skips finished steps and
-redoes the interrupted one, which rewrites the same tables.
+Each run writes its tables into a folder of its own and ends by publishing a
+manifest that points to them, so readers switch to a complete set at once and
+nothing of an earlier run shows through.  Every step leaves a completion marker:
+a call after a stop skips the finished steps, a call after a full run starts anew.
 """
 
 from __future__ import annotations
@@ -51,9 +52,12 @@ def _step(spark: SparkSession, run_dir: str, name: str, action: Callable[[], Non
 
 def end_to_end_refresh(spark: SparkSession, base_dir: str, run_dir: str,
                        gbt_trees: int = training.GBT_TREES) -> DataFrame:
-    """Run (or resume) the whole refresh into ``run_dir``; returns each step and its state."""
+    """Run the whole refresh below ``run_dir``, or resume the last run if it stopped; returns each step and its state."""
     log: list = []
-    out = run_dir.rstrip("/")
+    root, number = run_dir.rstrip("/"), 0
+    while table_exists(spark, f"{root}/run-{number}/_steps/publish"):
+        number += 1
+    out = f"{root}/run-{number}"
 
     def ingest():
         publish_clean_orders(read_table(spark, base_dir, "shop_orders"), out)
@@ -67,7 +71,7 @@ def end_to_end_refresh(spark: SparkSession, base_dir: str, run_dir: str,
         write_table(merged, f"{out}/order_outcomes")
 
     def profiles_step():
-        merge_profiles(read_table(spark, base_dir, "shoppers"), f"{out}/current_profiles")
+        merge_profiles(read_table(spark, base_dir, "shoppers"), f"{root}/current_profiles")
 
     def score():
         folder = training.ensure_trained(spark, clean(), table_path(base_dir, "shop_orders"), gbt_trees)
@@ -93,10 +97,9 @@ def end_to_end_refresh(spark: SparkSession, base_dir: str, run_dir: str,
         write_table(reports.loss_by_grain(c), f"{out}/reports/loss_by_grain")
 
     def publish():
-        tables = ["clean_orders", "quarantined_orders", "order_outcomes", "current_profiles", "model_scores",
-                  "policy_results"]
-        rows = [(t, f"{out}/{t}") for t in tables]
-        spark.createDataFrame(rows, "table string, path string").write.mode("overwrite").json(f"{out}/manifest")
+        tables = ["clean_orders", "quarantined_orders", "order_outcomes", "model_scores", "policy_results"]
+        rows = [(t, f"{out}/{t}") for t in tables] + [("current_profiles", f"{root}/current_profiles")]
+        spark.createDataFrame(rows, "table string, path string").write.mode("overwrite").json(f"{root}/manifest")
 
     for name, action in [("ingest", ingest), ("outcomes", outcomes), ("profiles", profiles_step), ("score", score),
                          ("decide", decide), ("report", report), ("publish", publish)]:

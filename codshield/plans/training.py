@@ -22,6 +22,7 @@ from codshield.functions.scorecard import risk_band, risk_score
 from codshield.operators import metrics as M
 from codshield.operators import modeling as ML
 from codshield.session import work_dir
+from codshield.streaming.upsert import table_exists
 
 GBT_TREES = 250
 
@@ -40,7 +41,10 @@ class TrainedModels:
 
 
 def model_key(spark: SparkSession, orders_path: str, trees: int) -> str:
-    files = sorted(spark.read.parquet(orders_path).inputFiles())
+    """Names the models by the input files with their sizes and times, so rewritten input trains anew."""
+    about = spark.read.parquet(orders_path).select("_metadata.file_path", "_metadata.file_size",
+                                                   F.col("_metadata.file_modification_time").cast("string")).distinct()
+    files = sorted(map(list, about.collect()))
     return hashlib.sha1(json.dumps([orders_path, files, trees]).encode()).hexdigest()[:16]
 
 
@@ -119,11 +123,7 @@ def load(spark: SparkSession, folder: str) -> TrainedModels:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    try:
-        spark.read.json(f"{folder}/_complete").first()
-        return True
-    except Exception:
-        return False
+    return table_exists(spark, f"{folder}/_complete")
 
 
 def ensure_trained(spark: SparkSession, clean_orders: DataFrame, orders_path: str,

@@ -81,7 +81,7 @@ def upsert_orders(spark: SparkSession, source: str, paths: StreamPaths, max_file
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = _checked_orders(batch).select(*cleaning.CLEAN_ORDER_COLUMNS, "is_valid", "reason") \
             .withColumn("order_day", F.to_date("order_date"))
-        upsert(rows, paths.table, ["order_id"], "ingested_at", "order_day")
+        upsert(rows, paths.table, ["order_id"], "ingested_at")
 
     return run_available(stream.writeStream.foreachBatch(write), paths.checkpoint)
 
@@ -108,7 +108,7 @@ def checkout_decisions(spark: SparkSession, source: str, paths: StreamPaths, act
         decided = policy.with_checkout_policy(scored, actions, thresholds, supported_versions)
         rows = decided.select("order_id", "risk_score", "risk_band", "action", "reason", "ingested_at", "is_valid",
                               F.to_date("order_date").alias("order_day"))
-        upsert(rows, paths.table, ["order_id"], "ingested_at", "order_day")
+        upsert(rows, paths.table, ["order_id"], "ingested_at")
 
     return run_available(stream.writeStream.foreachBatch(write), paths.checkpoint)
 
@@ -150,7 +150,7 @@ def outcome_join(spark: SparkSession, orders_source: str, events_source: str, pa
     version = F.struct(F.col("ingested_at"), (-F.unix_micros(F.col("received_at").cast("timestamp"))).alias("_r"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, paths.table, ["order_id", "event_id"], version, "order_day")
+        upsert(batch, paths.table, ["order_id", "event_id"], version)
 
     return run_available(out.writeStream.foreachBatch(write), paths.checkpoint)
 

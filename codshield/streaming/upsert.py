@@ -1,7 +1,6 @@
 """Idempotent upserts into partitioned Parquet tables, for ``foreachBatch`` sinks.
 
-A micro-batch touches a few partitions (days).  The merge reads only those
-partitions, keeps the winning version per key, cuts lineage with a reliable
+The merge reads only the partitions that a micro-batch touches, keeps the winning version per key, cuts lineage with a reliable
 ``checkpoint()`` (the shared checkpoint folder), and overwrites just those
 partitions.  Replaying a batch after a restart merges the same rows again and
 gives the same table, so the sink is effectively exactly once.
@@ -14,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_TOUCHED_PARTITIONS = 100_000
+#: Partition column of tables that are merged by key, and its number of values.
+KEY_BUCKET = "key_bucket"
+KEY_BUCKETS = 64
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -30,16 +31,20 @@ def read_with_schema(spark: SparkSession, path: str, like: DataFrame) -> DataFra
 
 
 def touched_partitions(batch: DataFrame, partition_col: str) -> list:
-    rows = batch.select(partition_col).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-    if len(rows) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError("a micro-batch touched too many partitions; lower maxFilesPerTrigger")
-    return [r[0] for r in rows]
+    return [r[0] for r in batch.select(partition_col).distinct().collect()]
 
 
-def upsert(batch: DataFrame, path: str, keys: Sequence[str], version: Column | str, partition_col: str,
+def upsert(batch: DataFrame, path: str, keys: Sequence[str], version: Column | str, partition_col: str = KEY_BUCKET,
            pick: str = "max") -> None:
-    """Merge ``batch`` into the table at ``path``: per key the row with the largest (or smallest) version."""
+    """Merge ``batch`` into the table at ``path``: per key the row with the largest (or smallest) version.
+
+    The table is partitioned by a hash of the first key, so every version of a row
+    meets in one partition whatever else in it changes.  Another ``partition_col``
+    must be one of the keys, or follow from them.
+    """
     spark = batch.sparkSession
+    if partition_col == KEY_BUCKET:
+        batch = batch.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(keys[0]), F.lit(KEY_BUCKETS)).cast("int"))
     version_col = F.col(version) if isinstance(version, str) else version
     chooser = F.max_by if pick == "max" else F.min_by
     cols = batch.columns
@@ -48,18 +53,21 @@ def upsert(batch: DataFrame, path: str, keys: Sequence[str], version: Column | s
         return df.withColumn("_version", version_col).groupBy(*keys).agg(
             chooser(F.struct(*cols), F.col("_version")).alias("_r")).select("_r.*")
 
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
+    def write(df: DataFrame) -> None:
+        # Rows of a partition come together first, so a batch writes one file for each.
+        df.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(partition_col).parquet(path)
+
     if not table_exists(spark, path):
-        winners(batch).write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(path)
+        write(winners(batch))
         return
     # Materialise the batch once: the touched partitions and the merge both read it.
     staged = winners(batch).checkpoint(eager=True)
-    days = touched_partitions(staged, partition_col)
-    if not days:
+    touched = touched_partitions(staged, partition_col)
+    if not touched:
         return
-    existing = read_with_schema(spark, path, batch).filter(F.col(partition_col).isin(*days)).select(*cols)
-    merged = winners(existing.unionByName(staged)).checkpoint(eager=True)
-    merged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(path)
+    existing = read_with_schema(spark, path, batch).filter(F.col(partition_col).isin(*touched)).select(*cols)
+    write(winners(existing.unionByName(staged)).checkpoint(eager=True))
 
 
 def append_new(batch: DataFrame, path: str, key: str, partition_col: str, lookback: Column | None = None) -> None:
