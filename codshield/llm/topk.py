@@ -19,7 +19,8 @@ HEAD = 16
 BLOCK_ROWS = 8192
 QUERY_ROWS = 1024
 SEED_ROWS = 4096
-_STEP = 1024
+_FIRST_STEP, _STEP = 64, 1024
+_PAIRS = 32_768
 _EXACT = 2.0**53
 BLOCK = "longest double, ids binary, rows binary"
 
@@ -89,8 +90,12 @@ def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np
     rest, rest_rows = np.linalg.norm(turned[:, HEAD:], axis=1), np.linalg.norm(turned_rows[:, HEAD:], axis=1)
     lengths, row_lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(rows, axis=1)
     best = (np.empty(0, np.int64),) * 3
-    for start in range(0, len(rows), _STEP):
-        part = slice(start, start + _STEP)
+    # A short first step finds floors, so that the long ones after it can rule rows out.
+    starts = [0, *range(_FIRST_STEP, len(rows), _STEP)]
+    for start, end in zip(starts, [*starts[1:], len(rows)], strict=True):
+        part = slice(start, end)
+        if start == end:
+            continue
         slack = 1 + 1e-9 * lengths * row_lengths[part].max()  # the bound is in floating point
         alive = np.flatnonzero(lengths * row_lengths[part].max() + slack >= floors)
         if not len(alive):
@@ -98,7 +103,9 @@ def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np
         bound = turned[alive, :HEAD] @ turned_rows[part, :HEAD].T + np.outer(rest[alive], rest_rows[part])
         q, r = np.nonzero((bound + slack[alive, None] >= floors[alive, None]) & (query_ids[alive, None] != ids[None, part]))
         q, r = alive[q], r + start
-        found = [np.concatenate(x) for x in zip(best, (q, r, exact_scores(queries[q], rows[r])), strict=True)]
+        pairs = [slice(i, i + _PAIRS) for i in range(0, len(q), _PAIRS)]  # paired rows are copies, so a few at a time
+        scores = np.concatenate([best[2][:0], *(exact_scores(queries[q[p]], rows[r[p]]) for p in pairs)])
+        found = [np.concatenate(x) for x in zip(best, (q, r, scores), strict=True)]
         order = np.lexsort((ids[found[1]], ~found[2], found[0]))  # ~ turns the order of whole numbers round
         q, r, s = (x[order] for x in found)
         first = np.searchsorted(q, np.arange(len(queries)))
