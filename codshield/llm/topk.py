@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 HEAD = 16
 BLOCK_ROWS = 8192
 QUERY_ROWS = 1024
+QUERY_BLOCKS = 16
 SEED_ROWS = 4096
 _FIRST_STEP, _STEP = 64, 1024
 _PAIRS = 32_768
@@ -51,8 +52,8 @@ def find_rotation(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(flat.reshape(width, width))[1][:, ::-1]
 
 
-def _blocks(vectors: DataFrame, width: int, rows: int) -> DataFrame:
-    """Vectors by descending length, packed into blocks of ``rows``."""
+def _blocks(vectors: DataFrame, width: int, rows: int, partitions: int | None = None) -> DataFrame:
+    """Vectors by descending length, packed into blocks of ``rows``, in at most ``partitions`` partitions."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), rows):
@@ -61,7 +62,8 @@ def _blocks(vectors: DataFrame, width: int, rows: int) -> DataFrame:
                     "longest": [part.column(2)[0].as_py()], "ids": [part.column(0).to_numpy().tobytes()],
                     "rows": [matrix_of(part.column(1), width).tobytes()]})
 
-    ordered = vectors.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length"))
+    dealt = vectors.repartitionByRange(F.desc("length"))
+    ordered = (dealt.coalesce(partitions) if partitions else dealt).sortWithinPartitions(F.desc("length"))
     return ordered.select("id", "vector", "length").mapInArrow(pack, BLOCK)
 
 
@@ -151,7 +153,9 @@ def top_inner_products(vectors: DataFrame, is_query, k: int, id_col: str = "vec_
                 yield pa.RecordBatch.from_pydict({"q_longest": [longest], "q_ids": [ids], "q_rows": [data],
                                                   "floors": [floors.tobytes()], "lowest": [floors.min()]})
 
-    queries = _blocks(asked, width, QUERY_ROWS).mapInArrow(
+    # Each partition of queries meets each partition of rows in a task of its own, so those of queries are full ones.
+    full = -(-asked.count() // (QUERY_ROWS * QUERY_BLOCKS))
+    queries = _blocks(asked, width, QUERY_ROWS, max(full, 1)).mapInArrow(
         with_floors, "q_longest double, q_ids binary, q_rows binary, floors binary, lowest double").checkpoint()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
