@@ -79,6 +79,19 @@ def exact_scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return scores
 
 
+def score_pairs(queries: np.ndarray, rows: np.ndarray, near: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs (query number, row number, score) among those marked in ``near`` whose exact score reaches the query's floor."""
+    asks, meets = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+    left, right = queries[asks], rows[meets]
+    if np.linalg.norm(left, axis=1).max(initial=0) * np.linalg.norm(right, axis=1).max(initial=0) < _EXACT:
+        scores = left @ right.T  # every partial sum is a whole number that a double holds exactly
+        a, b = np.nonzero(near[np.ix_(asks, meets)] & (scores >= floors[asks, None]))
+        return asks[a], meets[b], scores[a, b].astype(np.int64)
+    q, r = np.nonzero(near)
+    pairs = [slice(i, i + _PAIRS) for i in range(0, len(q), _PAIRS)]  # paired rows are copies, so a few at a time
+    return q, r, np.concatenate([np.empty(0, np.int64), *(exact_scores(queries[q[p]], rows[r[p]]) for p in pairs)])
+
+
 def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, rotation: np.ndarray, k: int,
            floors: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Best ``k`` rows of each query as parallel arrays (query number, row number, score).
@@ -103,10 +116,9 @@ def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np
         if not len(alive):
             continue
         bound = turned[alive, :HEAD] @ turned_rows[part, :HEAD].T + np.outer(rest[alive], rest_rows[part])
-        q, r = np.nonzero((bound + slack[alive, None] >= floors[alive, None]) & (query_ids[alive, None] != ids[None, part]))
+        near = (bound + slack[alive, None] >= floors[alive, None]) & (query_ids[alive, None] != ids[None, part])
+        q, r, scores = score_pairs(queries[alive], rows[part], near, floors[alive])
         q, r = alive[q], r + start
-        pairs = [slice(i, i + _PAIRS) for i in range(0, len(q), _PAIRS)]  # paired rows are copies, so a few at a time
-        scores = np.concatenate([best[2][:0], *(exact_scores(queries[q[p]], rows[r[p]]) for p in pairs)])
         found = [np.concatenate(x) for x in zip(best, (q, r, scores), strict=True)]
         order = np.lexsort((ids[found[1]], ~found[2], found[0]))  # ~ turns the order of whole numbers round
         q, r, s = (x[order] for x in found)
