@@ -128,3 +128,26 @@ def exact_percentile(df: DataFrame, value_col: str, q: float, n_buckets: int = D
     )
     frac = F.col("_h") - F.floor(F.col("_h"))
     return agg.select((F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias("value"))
+
+
+def keyed_percentiles(df: DataFrame, key: str, value_col: str, shares: dict[str, float], width: float) -> DataFrame:
+    """Exact percentiles of ``value_col`` per non-null ``key``, interpolated linearly at position q (n - 1).
+
+    ``shares`` maps each result column to its q.  Distinct values are counted and
+    ranked inside buckets of ``width``, so no task holds all values of a key.
+    """
+    counts = df.filter(F.col(value_col).isNotNull()).groupBy(key, F.col(value_col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_bucket", F.floor(F.col("_v") / width))
+    buckets = counts.groupBy(key, "_bucket").agg(F.sum("_n").alias("_bn"))
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = buckets.select(key, "_bucket", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"),
+                             F.sum("_bn").over(Window.partitionBy(key)).alias("_total"))
+    within = Window.partitionBy(key, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.join(offsets, [key, "_bucket"]).withColumn("_end", F.col("_off") + F.sum("_n").over(within))
+    results = []
+    for name, q in shares.items():
+        at = F.lit(q) * (F.col("_total") - 1)
+        held = lambda place: F.max(F.when((F.col("_end") - F.col("_n") <= place) & (place < F.col("_end")), F.col("_v")))
+        low, high = held(F.floor(at)), held(F.ceil(at))
+        results.append((low + F.max(at - F.floor(at)) * (high - low)).alias(name))
+    return ranked.groupBy(key).agg(*results)

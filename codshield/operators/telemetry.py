@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from codshield.functions.columns import ratio
 from codshield.functions.economics import Action, RTO_FIXED_LOSS, RTO_VALUE_LOSS_RATE, profit_by_action_name
+from codshield.functions.ordered import keyed_percentiles
 from codshield.sources.schemas import EVENT_PROPS
 
 TOP_LEVEL = ["event_id", "event_type", "event_time", "received_at", "order_session_id", "user_hash", "risk_score",
@@ -110,24 +111,25 @@ def latest_outcomes(events: DataFrame) -> DataFrame:
     ev = first_received(ev.select("event_id", "event_time", "received_at", F.col("props.order_id").alias("order_id"),
                                   F.col("props.outcome").alias("outcome"),
                                   F.col("props.rto_reason_code").alias("rto_reason_code")))
-    best = ev.groupBy("order_id").agg(F.max(F.struct("event_time", "event_id", "outcome", "rto_reason_code")).alias("_o"))
-    return best.select("order_id", F.col("_o.event_time").alias("event_time"), F.col("_o.event_id").alias("event_id"),
-                       F.col("_o.outcome").alias("outcome"), F.col("_o.rto_reason_code").alias("rto_reason_code"))
+    fields = ["event_time", "event_id", "outcome", "rto_reason_code", "received_at"]
+    return ev.groupBy("order_id").agg(F.max(F.struct(*fields)).alias("_o")).select("order_id", *[F.col(f"_o.{f}").alias(f) for f in fields])
+
+
+def with_outcomes(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Orders whose ``rto_status`` is the final label, from the latest outcome event when there is one.
+
+    Appends that event's ``outcome_time`` and ``rto_reason_code``.
+    """
+    o = outcomes.select("order_id", "outcome", "rto_reason_code", F.col("event_time").alias("outcome_time"))
+    label = F.when(F.col("outcome") == "RTO", True).when(F.col("outcome") == "Delivered", False)
+    final = F.when(F.col("outcome_time").isNotNull(), label).otherwise(F.col("rto_status"))
+    return orders.join(o, "order_id", "left").withColumn("rto_status", final).drop("outcome")
 
 
 def merge_outcomes(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Each clean order with its final RTO label, from the latest outcome event when there is one."""
-    o = outcomes.select("order_id", "outcome", F.col("event_time").alias("_t"))
-    joined = orders.select("order_id", "user_id", "rto_status").join(o, "order_id", "left")
-    from_event = F.col("_t").isNotNull()
-    label = (F.when(F.col("outcome") == "RTO", F.lit(True)).when(F.col("outcome") == "Delivered", F.lit(False))
-             .otherwise(F.lit(None).cast("boolean")))
-    return joined.select(
-        "order_id", "user_id",
-        F.when(from_event, label).otherwise(F.col("rto_status")).alias("rto_status"),
-        F.when(from_event, "event").otherwise("feed").alias("outcome_source"),
-        F.col("_t").alias("outcome_time"),
-    )
+    """Each clean order with its final RTO label and where that comes from."""
+    source = F.when(F.col("outcome_time").isNotNull(), "event").otherwise("feed").alias("outcome_source")
+    return with_outcomes(orders, outcomes).select("order_id", "user_id", "rto_status", source, "outcome_time")
 
 
 def realized_value() -> Column:
@@ -210,13 +212,13 @@ def event_lateness_profile(events: DataFrame) -> DataFrame:
     ev = first_received(events.select("event_id", "event_type", "event_time", "received_at"))
     lag = (F.unix_micros(F.col("received_at").cast("timestamp"))
            - F.unix_micros(F.col("event_time").cast("timestamp"))) / F.lit(1e6)
-    staged = ev.select("event_type", lag.alias("lag"))
-    return staged.groupBy("event_type").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.percentile("lag", 0.5).alias("p50_lag_s"), F.percentile("lag", 0.95).alias("p95_lag_s"),
-        F.max("lag").alias("max_lag_s"),
-        F.avg(F.when(F.col("lag") > 3600, 1.0).otherwise(0.0)).alias("late_1h_share"),
-    )
+    staged = ev.select("event_type", F.to_json(F.struct("event_type")).alias("_group"), lag.alias("lag")).checkpoint()
+    sums = staged.groupBy("_group", "event_type").agg(
+        F.count(F.lit(1)).alias("events"), F.max("lag").alias("max_lag_s"),
+        F.avg(F.when(F.col("lag") > 3600, 1.0).otherwise(0.0)).alias("late_1h_share"))
+    percentiles = keyed_percentiles(staged, "_group", "lag", {"p50_lag_s": 0.5, "p95_lag_s": 0.95}, width=60.0)
+    return sums.join(percentiles, "_group", "left").select(
+        "event_type", "events", "p50_lag_s", "p95_lag_s", "max_lag_s", "late_1h_share")
 
 
 # Reference SQL (DuckDB) for events with re-deliveries removed and properties flattened.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from codshield.functions.economics import Action, load_catalogue
 from codshield.operators import (
-    approx, cleaning, experiment, history, metrics, modeling, policy, profiles, reports, scoring, telemetry,
+    approx, cleaning, experiment, history, metrics, modeling, monitoring, policy, profiles, reports, scoring, telemetry,
 )
 from codshield.plans import refresh, training
 from codshield.session import work_dir
@@ -302,6 +302,33 @@ def event_lateness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return telemetry.event_lateness_profile(events(spark, base_dir))
 
 
+# ---- monitoring ----------------------------------------------------------------------------
+
+def labelled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean orders with their final label and the courier's reason."""
+    return telemetry.with_outcomes(clean(spark, base_dir), telemetry.latest_outcomes(events(spark, base_dir)))
+
+
+def cohort_rate_trend_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.cohort_rate_trend_flags(clean(spark, base_dir))
+
+
+def order_outcome_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.order_outcome_lag(clean(spark, base_dir), events(spark, base_dir))
+
+
+def contribution_margin_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.contribution_margin(labelled(spark, base_dir), sessions(spark, base_dir))
+
+
+def area_courier_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.area_courier_quality(labelled(spark, base_dir))
+
+
+def live_model_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.live_model_performance(sessions(spark, base_dir), events(spark, base_dir))
+
+
 # ---- experiment ----------------------------------------------------------------------------
 
 def experiment_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
