@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from codshield.functions.columns import is_rto, ratio
 from codshield.functions.ordered import keyed_percentiles
 from codshield.functions.scorecard import scorecard_logit, scorecard_probability
+from codshield.operators.experiment import experiment_sessions
 from codshield.operators.telemetry import first_received, latest_outcomes
 
 Z_95 = 1.959964
@@ -124,3 +125,65 @@ def live_model_performance(sessions: DataFrame, events: DataFrame) -> DataFrame:
         *keys, "orders", "rtos", ratio("rtos", "orders").alias("observed_rto_rate"), ratio("_p", "orders").alias("mean_predicted"),
         ratio("_squares", "orders").alias("brier"),
         ratio(F.col("_won"), F.col("rtos") * (F.col("orders") - F.col("rtos"))).alias("roc_auc"))
+
+
+FUNNEL = {"rto_risk_scored": "scored", "intervention_assigned": "assigned", "friction_ui_shown": "shown", "friction_ui_interacted": "interacted",
+          "payment_method_selected": "payment_selected", "checkout_completed": "completed"}
+
+
+def checkout_funnel(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """Sessions of each experiment arm that reach each stage, and where and after how long the others gave up."""
+    ev = first_received(events.select("event_id", "event_type", "event_time", "received_at", "order_session_id",
+                                      F.col("props.time_on_step_ms").alias("waited")))
+    left = F.when(F.col("event_type") == "checkout_abandoned", F.struct("event_time", "event_id", "waited"))
+    steps = ev.groupBy("order_session_id").agg(
+        *[F.max(F.col("event_type") == kind).alias(stage) for kind, stage in FUNNEL.items()], F.max(left)["waited"].alias("waited"))
+    known = sessions.select("order_session_id", F.col("experiment_variant").alias("arm"), "status", "abandonment_step")
+    reached = known.join(steps, "order_session_id").withColumn("_group", F.to_json(F.struct("arm", "abandonment_step"))).checkpoint()
+    arms = reached.groupBy("arm").agg(F.count(F.lit(1)).alias("started"), *[F.count_if(F.col(s)).alias(s) for s in FUNNEL.values()])
+    none = F.lit(None)
+    rows = F.array(*[F.struct(F.lit(s).alias("stage"), none.cast("string").alias("abandonment_step"), F.col(s).alias("sessions"))
+                     for s in ["started", *FUNNEL.values()]])
+    stages = arms.select("arm", "started", F.inline(rows)).withColumn("median_time_on_step_ms", none.cast("double"))
+    gone = reached.filter("status = 'abandoned'")
+    medians = keyed_percentiles(gone, "_group", "waited", {"median_time_on_step_ms": 0.5}, width=1000)
+    given_up = gone.groupBy("_group", "arm", "abandonment_step").agg(F.count(F.lit(1)).alias("sessions")).join(medians, "_group", "left")
+    started = arms.select(F.col("arm").alias("_arm"), "started")
+    given_up = given_up.withColumn("stage", F.lit("abandoned")).join(started, F.col("arm").eqNullSafe(F.col("_arm")))
+    return stages.unionByName(given_up.select(*stages.columns)).select(
+        "arm", "stage", "abandonment_step", "sessions", ratio("sessions", "started").alias("share"), "median_time_on_step_ms")
+
+
+def intervention_effects(sessions: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Conversion drop and return reduction of each action as measured, beside the catalogue's assumed values.
+
+    Variant sessions with an action are compared with Control sessions weighted to
+    the same mix of risk bands.  A value is null where a band has no Control sessions.
+    """
+    exp = experiment_sessions(sessions).filter(F.col("risk_band").isNotNull())
+    counts = {"ended": F.col("status").isin("completed", "abandoned"), "completed": F.col("status") == "completed",
+              "outcomes": F.col("outcome").isin("RTO", "Delivered"), "returned": F.col("outcome") == "RTO"}
+    tally = lambda mark: [F.count_if(c).alias(f"{mark}_{name}") for name, c in counts.items()]
+    treated = exp.filter("arm = 'Variant'").groupBy(F.coalesce("intervention_type", F.lit("No_Friction")).alias("action"), "risk_band").agg(*tally("t"))
+    control = exp.filter("arm = 'Control'").groupBy("risk_band").agg(*tally("c"))
+    bands = treated.join(control, "risk_band", "left")
+    sums = []
+    for total, hit in (("ended", "completed"), ("outcomes", "returned")):
+        n, base = F.col(f"t_{total}"), F.coalesce(f"c_{total}", F.lit(0))
+        rate = ratio(f"c_{hit}", f"c_{total}")
+        sums += [F.sum(n).alias(total), F.sum(f"t_{hit}").alias(hit), F.max((n > 0) & (base == 0)).alias(f"{total}_unmatched"),
+                 F.sum(n * rate).alias(f"{total}_expected"), F.sum(n * n * rate * (1 - rate) / F.nullif(base, F.lit(0))).alias(f"{total}_spread")]
+    found = bands.groupBy("action").agg(*sums)
+
+    def measured(total: str, hit: str) -> tuple:
+        n, t = F.col(total), ratio(hit, total)
+        expected = F.when(~F.col(f"{total}_unmatched"), ratio(f"{total}_expected", total))
+        spread = F.sqrt(F.try_divide(t * (1 - t), n) + F.try_divide(F.col(f"{total}_spread"), n * n))
+        return 1 - F.try_divide(t, expected), F.try_divide(Z_95 * spread, expected)
+
+    conversion, returns = measured("ended", "completed"), measured("outcomes", "returned")
+    return catalogue.join(found, "action", "left").select(
+        "action", F.coalesce("ended", F.lit(0)).alias("ended_sessions"), F.col("conversion_drop").alias("assumed_conversion_drop"),
+        conversion[0].alias("measured_conversion_drop"), conversion[1].alias("conversion_margin"),
+        F.coalesce("outcomes", F.lit(0)).alias("outcomes"), F.col("rto_reduction").alias("assumed_rto_reduction"),
+        returns[0].alias("measured_rto_reduction"), returns[1].alias("rto_margin"))

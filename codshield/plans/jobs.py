@@ -329,6 +329,14 @@ def live_model_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.live_model_performance(sessions(spark, base_dir), events(spark, base_dir))
 
 
+def checkout_funnel_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.checkout_funnel(sessions(spark, base_dir), events(spark, base_dir))
+
+
+def measure_intervention_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.intervention_effects(experiment_input(spark, base_dir), read_table(spark, base_dir, "intervention_catalogue"))
+
+
 # ---- experiment ----------------------------------------------------------------------------
 
 def experiment_assignment(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -82,3 +82,26 @@ def test_reports_cover_all_labelled_orders(spark, sf001):
     assert jobs.cohort_rate_trend_flags(spark, sf001).agg(F.sum("orders")).first()[0] == clean
     areas = jobs.area_courier_quality(spark, sf001).agg(F.sum("rtos").alias("r"), F.sum("expected_rtos").alias("e")).first()
     assert areas.r > 0 and areas.e == pytest.approx(areas.r)
+
+
+def test_effects_are_weighted_to_the_bands_of_treated_sessions(spark):
+    def many(arm, band, action, completed, abandoned):
+        return [(f"{arm}{band}{i}", arm, band, action, "completed" if i < completed else "abandoned", None) for i in range(completed + abandoned)]
+    rows = many("Control", "High", None, 8, 2) + many("Control", "Very High", None, 5, 5) + many("Variant", "High", "Fee_20_COD", 3, 3) \
+        + many("Variant", "Very High", "Fee_20_COD", 1, 1)
+    sessions = spark.createDataFrame(rows, "user_hash string, experiment_variant string, risk_band string, intervention_type string, status string, outcome string")
+    catalogue = spark.createDataFrame([("Fee_20_COD", 0.1, 0.2), ("Fee_50_COD", 0.2, 0.3)], "action string, conversion_drop double, rto_reduction double")
+    fee, other = monitoring.intervention_effects(sessions, catalogue).orderBy("action").collect()
+    assert fee.ended_sessions == 8 and fee.measured_conversion_drop == pytest.approx(1 - 0.5 / 0.725)
+    spread = 0.25 / 8 + 0.75**2 * 0.16 / 10 + 0.25**2 * 0.25 / 10
+    assert fee.conversion_margin == pytest.approx(1.959964 * spread**0.5 / 0.725)
+    assert (fee.outcomes, fee.measured_rto_reduction, other.ended_sessions, other.measured_conversion_drop) == (0, None, 0, None)
+
+
+def test_funnel_adds_up(spark, sf001):
+    rows = jobs.checkout_funnel_report(spark, sf001).collect()
+    sessions = jobs.build_checkout_sessions(spark, sf001)
+    at = lambda stage: sum(r.sessions for r in rows if r.stage == stage)
+    assert (at("started"), at("completed")) == (sessions.count(), sessions.filter("status = 'completed'").count())
+    assert at("abandoned") == sessions.filter("status = 'abandoned'").count()
+    assert all(r.median_time_on_step_ms is not None for r in rows if r.stage == "abandoned")
