@@ -70,8 +70,11 @@ def checkout_sessions(events: DataFrame) -> DataFrame:
     session fold is then a second aggregate of max/min structs.
     """
     needed = ["event_id", "event_type", "event_time", "received_at", "order_session_id", "user_hash", "risk_score",
-              "risk_band", "experiment_variant", "props"]
-    ev = first_received(events.select(*needed))
+              "risk_band", "experiment_variant"]
+    # Only these properties are read: others hold long free texts.
+    used = ["intervention_type", "payment_method", "abandonment_step", "order_id", "order_value_inr", "fee_charged_inr",
+            "final_payment_method", "outcome", "rto_reason_code", "refund_amount_inr"]
+    ev = first_received(events.select(*needed, F.struct(*[_prop(f) for f in used]).alias("props")))
     p = _prop
     agg = ev.groupBy("order_session_id").agg(
         F.min("event_time").alias("started_at"),

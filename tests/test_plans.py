@@ -26,3 +26,9 @@ def test_cohort_report_reads_only_needed_columns(spark, sf001):
     scan = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line][0]
     for unused in ("pincode", "device_os", "warehouse_zone", "courier", "customer_lifetime_value"):
         assert unused not in scan
+
+
+def test_sessions_do_not_read_long_remarks(spark, sf001):
+    plan = jobs.build_checkout_sessions(spark, sf001)._jdf.queryExecution().sparkPlan()
+    read = plan.collectLeaves().head().requiredSchema().json()
+    assert "refund_amount_inr" in read and "courier_remark" not in read
