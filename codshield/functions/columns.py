@@ -44,6 +44,12 @@ def int_div(num: Column, den: Column) -> Column:
     return ((num - F.pmod(num, den)) / den).cast("long")
 
 
+def div_half_even(num: Column, den: Column) -> Column:
+    """num / den of non-negative longs as a whole number, halves to even, with no detour through doubles."""
+    floor, left = int_div(num, den), 2 * F.pmod(num, den)
+    return floor + F.when((left > den) | ((left == den) & (floor % 2 == 1)), 1).otherwise(0)
+
+
 def pct_half_up(k: str | Column, n: str | Column, decimals: int = 2) -> Column:
     """round(100 k / n, decimals), half away from zero, on the exact ratio.
 

@@ -8,6 +8,8 @@ and Spark combines rows map-side before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,18 +64,25 @@ SESSION_COLUMNS = ["order_session_id", "user_hash", "started_at", "risk_score",
                    "refund_amount_inr"]
 
 
-def checkout_sessions(events: DataFrame) -> DataFrame:
+def checkout_sessions(events: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per checkout session: score, action, payment, end state, outcome and refunds.
 
+    ``extra`` may add ``app_version`` (the earliest known) and ``model_version`` (of
+    the latest score).
+
     Copies of an event can differ in content, so each event counts once as its
     first received copy (one aggregate by event_id, combined map-side); the
     session fold is then a second aggregate of max/min structs.
     """
     needed = ["event_id", "event_type", "event_time", "received_at", "order_session_id", "user_hash", "risk_score",
-              "risk_band", "experiment_variant"]
+              "risk_band", "experiment_variant", "app_version"]
     # Only these properties are read: others hold long free texts.
     used = ["intervention_type", "payment_method", "abandonment_step", "order_id", "order_value_inr", "fee_charged_inr",
-            "final_payment_method", "outcome", "rto_reason_code", "refund_amount_inr"]
+            "final_payment_method", "outcome", "rto_reason_code", "refund_amount_inr",
+            *(["model_version"] if "model_version" in extra else [])]
+    added = {"app_version": _earliest_non_null("app_version")}
+    if "model_version" in extra:
+        added["model_version"] = _latest("rto_risk_scored", [_prop("model_version")])["model_version"]
     ev = first_received(events.select(*needed, F.struct(*[_prop(f) for f in used]).alias("props")))
     p = _prop
     agg = ev.groupBy("order_session_id").agg(
@@ -91,6 +100,7 @@ def checkout_sessions(events: DataFrame) -> DataFrame:
                                        p("final_payment_method")]).alias("_cc"),
         _latest("order_delivery_outcome", [p("outcome"), p("rto_reason_code")]).alias("_oc"),
         F.sum(F.when(F.col("event_type") == "fee_refund_issued", F.col("props.refund_amount_inr"))).alias("_refund"),
+        *[added[c].alias(c) for c in extra],
     )
     status = F.when(F.col("_completed"), "completed").when(F.col("_ab").isNotNull(), "abandoned").otherwise("open")
     return agg.select(
@@ -104,18 +114,23 @@ def checkout_sessions(events: DataFrame) -> DataFrame:
         F.col("_cc.fee_charged_inr").alias("fee_charged_inr"),
         F.col("_cc.final_payment_method").alias("final_payment_method"),
         F.col("_oc.outcome").alias("outcome"), F.col("_oc.rto_reason_code").alias("rto_reason_code"),
-        F.coalesce(F.col("_refund"), F.lit(0)).cast("long").alias("refund_amount_inr"),
+        F.coalesce(F.col("_refund"), F.lit(0)).cast("long").alias("refund_amount_inr"), *extra,
     )
 
 
+def outcome_events(events: DataFrame) -> DataFrame:
+    """Delivery outcome events of known orders, each as its first received copy."""
+    ev = events.filter((F.col("event_type") == "order_delivery_outcome") & F.col("props.order_id").isNotNull())
+    return first_received(ev.select("event_id", "event_time", "received_at", F.col("props.order_id").alias("order_id"),
+                                    F.col("props.outcome").alias("outcome"),
+                                    F.col("props.rto_reason_code").alias("rto_reason_code")))
+
+
 def latest_outcomes(events: DataFrame) -> DataFrame:
     """Per order_id, its latest delivery outcome event (by event_time, then event_id)."""
-    ev = events.filter((F.col("event_type") == "order_delivery_outcome") & F.col("props.order_id").isNotNull())
-    ev = first_received(ev.select("event_id", "event_time", "received_at", F.col("props.order_id").alias("order_id"),
-                                  F.col("props.outcome").alias("outcome"),
-                                  F.col("props.rto_reason_code").alias("rto_reason_code")))
     fields = ["event_time", "event_id", "outcome", "rto_reason_code", "received_at"]
-    return ev.groupBy("order_id").agg(F.max(F.struct(*fields)).alias("_o")).select("order_id", *[F.col(f"_o.{f}").alias(f) for f in fields])
+    latest = outcome_events(events).groupBy("order_id").agg(F.max(F.struct(*fields)).alias("_o"))
+    return latest.select("order_id", *[F.col(f"_o.{f}").alias(f) for f in fields])
 
 
 def with_outcomes(orders: DataFrame, outcomes: DataFrame) -> DataFrame:

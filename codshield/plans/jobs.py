@@ -1,9 +1,9 @@
 """Named jobs over one data folder.
 
 Each job takes ``(spark, base_dir)``, reads the tables it needs from
-``base_dir`` and returns a lazy DataFrame; nothing is computed until the caller
-acts on it.  Jobs that publish tables or keep state take their output folder
-from the session's checkpoint folder (``spark.checkpoint.dir``).
+``base_dir`` and returns a DataFrame.  Jobs that publish a table store it and return
+it as stored; they and jobs that keep state take their output folder from the
+session's checkpoint folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from codshield.functions.economics import Action, load_catalogue
 from codshield.operators import (
-    approx, cleaning, experiment, history, metrics, modeling, monitoring, policy, profiles, reports, scoring, telemetry,
+    approx, cleaning, decisions, experiment, history, metrics, modeling, monitoring, policy, profiles, reports, scoring, telemetry,
 )
 from codshield.plans import refresh, training
 from codshield.session import work_dir
 from codshield.streaming import jobs as sj
+from codshield.streaming import shoppers
 from codshield.streaming.upsert import table_exists
+from codshield.sources.sinks import publish
 from codshield.sources.tables import read_table, stream_source, table_path
 
 
@@ -32,11 +34,20 @@ def clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_orders(raw_orders(spark, base_dir))
 
 
+def published(spark: SparkSession, base_dir: str, name: str, table: DataFrame) -> DataFrame:
+    """Store a table for the other teams' jobs below the shared work folder, and return it as stored."""
+    return publish(table, f"{work_dir(spark)}/tables/{_folder_key(base_dir)}/{name}")
+
+
+def _folder_key(base_dir: str) -> str:
+    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 # ---- ingest and contract -------------------------------------------------------------------
 
 def ingest_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean order table: latest version per order, canonical texts, calendar columns."""
-    return cleaning.clean_orders(raw_orders(spark, base_dir), per_column=False)
+    return published(spark, base_dir, "clean_orders", cleaning.clean_orders(raw_orders(spark, base_dir), per_column=False))
 
 
 def order_contract_violations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,7 +132,7 @@ def repeat_refusers(spark: SparkSession, base_dir: str, min_refusals: int = 3) -
 
 
 def current_shopper_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.current_shopper_profiles(read_table(spark, base_dir, "shoppers"))
+    return published(spark, base_dir, "current_profiles", profiles.current_shopper_profiles(read_table(spark, base_dir, "shoppers")))
 
 
 def shopper_profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -213,7 +224,7 @@ def policy_frame(spark: SparkSession, base_dir: str, score_source: str = "scorec
 
 
 def compare_intervention_policies(spark: SparkSession, base_dir: str, score_source: str = "scorecard") -> DataFrame:
-    return policy.policy_results(policy_frame(spark, base_dir, score_source))
+    return published(spark, base_dir, "policy_results", policy.policy_results(policy_frame(spark, base_dir, score_source)))
 
 
 def policy_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -271,11 +282,12 @@ def dedupe_checkout_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_checkout_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sessions(spark, base_dir)
+    return published(spark, base_dir, "checkout_sessions", sessions(spark, base_dir))
 
 
 def upsert_order_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return telemetry.merge_outcomes(clean(spark, base_dir), telemetry.latest_outcomes(events(spark, base_dir)))
+    merged = telemetry.merge_outcomes(clean(spark, base_dir), telemetry.latest_outcomes(events(spark, base_dir)))
+    return published(spark, base_dir, "order_outcomes", merged)
 
 
 def realized_profit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -337,6 +349,22 @@ def measure_intervention_effects(spark: SparkSession, base_dir: str) -> DataFram
     return monitoring.intervention_effects(experiment_input(spark, base_dir), read_table(spark, base_dir, "intervention_catalogue"))
 
 
+def audit_live_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions covered by and breaking each product rule; the breaking ones are stored with their rule."""
+    orders = scored(spark, base_dir).select("order_session_id", "customer_lifetime_value", "historical_orders", "rto_prob").checkpoint()
+    facts = decisions.decision_facts(
+        telemetry.checkout_sessions(events(spark, base_dir), extra=["app_version"]), orders, policy.high_ltv(policy.thresholds_of(orders)),
+        read_table(spark, base_dir, "app_releases"), read_table(spark, base_dir, "intervention_catalogue")).checkpoint()
+    published(spark, base_dir, "rule_violations", decisions.rule_violations(facts))
+    return decisions.rule_summary(facts)
+
+
+def build_model_feedback(spark: SparkSession, base_dir: str) -> DataFrame:
+    ev = events(spark, base_dir)
+    feedback = decisions.model_feedback(clean(spark, base_dir), ev, telemetry.checkout_sessions(ev, extra=["model_version"]))
+    return published(spark, base_dir, "model_feedback", feedback)
+
+
 # ---- experiment ----------------------------------------------------------------------------
 
 def experiment_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -482,7 +510,7 @@ def gbt_drivers(spark: SparkSession, base_dir: str, top_n: int = 15) -> DataFram
 
 def batch_score_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     models = training.load(spark, trained_models(spark, base_dir))
-    return training.batch_score(models, clean(spark, base_dir))
+    return published(spark, base_dir, "model_scores", training.batch_score(models, clean(spark, base_dir)))
 
 
 def rolling_backtest_auc(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -494,8 +522,7 @@ def rolling_backtest_auc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_paths(spark: SparkSession, name: str, base_dir: str) -> sj.StreamPaths:
     """Checkpoint and table folders of one stream over one data folder, in the shared work folder."""
-    key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    root = f"{work_dir(spark)}/streams/{name}/{key}"
+    root = f"{work_dir(spark)}/streams/{name}/{_folder_key(base_dir)}"
     return sj.StreamPaths(f"{root}/checkpoint", f"{root}/table")
 
 
@@ -552,6 +579,15 @@ def stream_guardrail_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
         "emergency_flag"))
 
 
+def stream_shopper_risk_profile(spark: SparkSession, base_dir: str, review_refusals: int = 3) -> DataFrame:
+    paths = stream_paths(spark, "shopper_risk_profile", base_dir)
+    shoppers.keep_shopper_profiles(spark, stream_source(spark, base_dir, "shop_orders"), stream_source(spark, base_dir, "checkout_events"), paths,
+                                   review_refusals)
+    schema = ("user_id string, orders long, cod_orders long, rtos long, cod_rtos long, cod_refusals long, total_value_inr long, rto_rate double, "
+              "lifetime_value_inr long, last_order_date timestamp_ntz, manual_review boolean")
+    return _read_or_empty(spark, f"{paths.table}/shoppers", schema, lambda: shoppers.read_shopper_profiles(spark, paths))
+
+
 # ---- approximate aggregates and the scheduled refresh --------------------------------------
 
 def daily_active_buyers_approx(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -563,5 +599,4 @@ def order_value_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def end_to_end_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return refresh.end_to_end_refresh(spark, base_dir, f"{work_dir(spark)}/refresh/{key}")
+    return refresh.end_to_end_refresh(spark, base_dir, f"{work_dir(spark)}/refresh/{_folder_key(base_dir)}")

@@ -7,6 +7,7 @@ job after a stop replaces what an earlier attempt left and gives the same table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,17 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     writer.parquet(path)
 
 
+def publish(df: DataFrame, folder: str) -> DataFrame:
+    """Write the next version of the table in ``folder`` and return it as stored.
+
+    Earlier versions stay, so readers of them are not disturbed; a reader of the whole
+    folder finds the newest as the largest ``version``.
+    """
+    path = f"{folder}/version={datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> None:
     """Headed CSV export, ordered by ``sort_by`` (a distributed range sort)."""
     out = df.orderBy(*sort_by) if sort_by else df
