@@ -9,10 +9,10 @@ each bucket.  The result equals the plain window, row for row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 512
@@ -60,21 +60,24 @@ def cumulative_by_value(df: DataFrame, order_col: str, sum_cols: Sequence[str],
     return out.drop("_bucket", *[f"_off_{c}" for c in sum_cols])
 
 
-def hash_rank(df: DataFrame, partition_cols: Sequence[str], key_col: str, seed: int,
-              bits: int = 10) -> DataFrame:
-    """Adds ``_rank``: 1-based rank within ``partition_cols`` by a seeded hash of ``key_col``.
+def hash_cuts(df: DataFrame, group_col: str, hashed: Column, key_col: str, places: Callable[[Column], Sequence[Column]],
+              bits: int = 16) -> list[Row]:
+    """Where each group is to be cut when its rows are ordered by a hash of their key: rows ``group, cut, hash, key``.
 
-    The order depends only on the seed and the key, never on partitioning.  The
-    hash is uniform, so its leading bits cut every partition into even buckets.
+    ``places`` turns the group's row count into the places to cut at (1-based, the row
+    there is the last before the cut).  A histogram over the leading bits of the hash
+    finds the few buckets that hold these places, and only their rows are ranked.
     """
-    h = F.xxhash64(F.lit(seed), F.col(key_col))
-    staged = df.withColumn("_h", h).withColumn("_hb", F.shiftright(F.col("_h"), 64 - bits))
-    counts = staged.groupBy(*partition_cols, "_hb").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*partition_cols).orderBy("_hb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*partition_cols, "_hb", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    joined = staged.join(offsets, [*partition_cols, "_hb"])
-    within = Window.partitionBy(*partition_cols, "_hb").orderBy("_h", key_col)
-    return joined.withColumn("_rank", F.col("_off") + F.row_number().over(within)).drop("_h", "_hb", "_off")
+    rows = df.select(F.col(group_col).alias("group"), F.col(key_col).alias("key"), hashed.alias("hash")) \
+        .withColumn("bucket", F.shiftright("hash", 64 - bits))
+    counts = rows.groupBy("group", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("group").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    ends = counts.withColumn("end", F.sum("n").over(order)).withColumn("total", F.sum("n").over(Window.partitionBy("group")))
+    held = ends.select("*", F.posexplode(F.array(*places(F.col("total")))).alias("cut", "place")) \
+        .filter("place > end - n AND place <= end").select("group", "bucket", "cut", (F.col("place") - F.col("end") + F.col("n")).alias("nth"))
+    within = Window.partitionBy("group", "bucket", "cut").orderBy("hash", "key")
+    ranked = rows.join(held, ["group", "bucket"]).withColumn("rank", F.row_number().over(within))
+    return ranked.filter("rank = nth").select("group", "cut", "hash", "key").collect()
 
 
 def keyed_running_totals(df: DataFrame, key: str, order_cols: Sequence[str], sum_cols: Sequence[str],

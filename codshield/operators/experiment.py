@@ -193,12 +193,14 @@ def experiment_guardrails(sessions: DataFrame, signals: DataFrame, uninstall_day
     """Abandonment, 7-day uninstalls, support contacts and ratings by arm, with a status."""
     exp = experiment_sessions(sessions).select("order_session_id", "user_hash", "started_at", "status", "arm")
     sig = signals.dropDuplicates(["signal_id"])
-    uninstalls = sig.filter(F.col("signal_type") == "app_uninstall").select(
-        F.col("user_hash").alias("_u"), F.col("signal_time").alias("_st"))
-    # A user has few uninstalls, so each session meets at most that many rows.
-    cond = ((exp["user_hash"] == uninstalls["_u"]) & (uninstalls["_st"] >= exp["started_at"])
-            & (uninstalls["_st"] <= exp["started_at"] + F.expr(f"INTERVAL {uninstall_days} DAYS")))
-    flagged = exp.join(uninstalls, cond, "left_semi").select("order_session_id").withColumn("_uninstall", F.lit(True))
+    # A session meets one row for each day of its period, however often its user uninstalls the app.
+    uninstalls = sig.filter(F.col("signal_type") == "app_uninstall").groupBy("user_hash", F.to_date("signal_time").alias("day")).agg(
+        F.min("signal_time").alias("first"), F.max("signal_time").alias("last"))
+    until = F.col("started_at") + F.expr(f"INTERVAL {uninstall_days} DAYS")
+    days = exp.select("order_session_id", "user_hash", "started_at", until.alias("until"),
+                      F.explode(F.sequence(F.to_date("started_at"), F.to_date(until))).alias("day"))
+    flagged = days.join(uninstalls, ["user_hash", "day"]).filter("last >= started_at AND first <= until") \
+        .select("order_session_id").distinct().withColumn("_uninstall", F.lit(True))
     support = sig.filter((F.col("signal_type") == "support_contact") & F.col("order_session_id").isNotNull()) \
         .select("order_session_id").distinct().withColumn("_support", F.lit(True))
     staged = (exp.join(flagged, "order_session_id", "left").join(support, "order_session_id", "left")

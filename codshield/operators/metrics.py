@@ -9,6 +9,8 @@ of the ROC area.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,6 +105,34 @@ def operating_threshold(curve: DataFrame, min_precision: float = 0.35, default:
     )
 
 
+def quality_by_group(pairs: DataFrame, keys: Sequence[str], threshold: float = 0.5, min_precision: float = 0.35) -> DataFrame:
+    """All quality metrics and the operating threshold for each group of (score, label) pairs, in one pass.
+
+    ``keys`` are non-null columns, scores lie between 0 and 1.  Distinct scores are
+    counted and ranked in a thousand buckets per group, so no task holds all of them.
+    """
+    counts = pairs.groupBy(*keys, "score").agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")) \
+        .withColumn("_bucket", F.floor(F.col("score") * 1000))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    buckets = counts.groupBy(*keys, "_bucket").agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n")).select(
+        *keys, "_bucket", F.sum("_p").over(whole).alias("positives"), F.sum("_n").over(whole).alias("negatives"),
+        F.coalesce(F.sum("_p").over(before), F.lit(0)).alias("_pos_off"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_neg_off"))
+    below = Window.partitionBy(*keys, "_bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    lower = lambda c: F.col(f"_{c}_off") + F.coalesce(F.sum(c).over(below), F.lit(0))
+    ranked = counts.join(buckets, [*keys, "_bucket"]).withColumn("_pos_low", lower("pos")).withColumn("_neg_low", lower("neg")) \
+        .withColumn("_tp", F.col("positives") - F.col("_pos_low")).withColumn("_fp", F.col("negatives") - F.col("_neg_low"))
+    s, pos, neg, tp, fp = (F.col(c) for c in ("score", "pos", "neg", "_tp", "_fp"))
+    p, n, exact = F.max("positives"), F.max("negatives"), ratio(tp, tp + fp)
+    hit, wrong = F.sum(F.when(s >= threshold, pos).otherwise(0)), F.sum(F.when(s >= threshold, neg).otherwise(0))
+    best = F.min(F.when(exact >= min_precision, F.struct(s.alias("threshold"), exact.alias("precision"), (tp / F.col("positives")).alias("recall"))))
+    return ranked.groupBy(*keys).agg(
+        ratio(F.sum(pos.cast("double") * (F.col("_neg_low") + neg / 2)), p.cast("double") * n).alias("roc_auc"),
+        ratio(F.sum(pos * exact), p).alias("pr_auc"), _safe(hit, hit + wrong).alias("precision"), _safe(hit, p).alias("recall"),
+        _safe(2 * hit, hit + wrong + p).alias("f1"), ratio(F.sum(pos * (s - 1) * (s - 1) + neg * s * s), p + n).alias("brier"),
+        best.alias("operating"))
+
+
 def band_calibration(scored: DataFrame) -> DataFrame:
     """Orders and observed RTO rate (3 dp, halves to even) per risk band."""
     rows = scored.filter(F.col("rto_status").isNotNull() & F.col("risk_band").isNotNull())

@@ -2,7 +2,7 @@
 
 Only model parameters and one-row statistics (means, deviations, class sizes)
 reach the driver.  The encoder is plain column arithmetic, so scoring stays a
-projection; the split ranks rows by a seeded hash of the order key, so folds
+projection; the split orders rows by a seeded hash of the order key, so folds
 never depend on partitioning.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codshield.functions import columns as C
-from codshield.functions.ordered import hash_rank
+from codshield.functions.ordered import hash_cuts
 
 NUMERIC_FEATURES = [
     "order_value_inr", "cart_value", "discount_amount", "shipping_fee", "delivery_distance_km", "delivery_attempts",
@@ -52,17 +52,17 @@ def model_feature_frame(orders: DataFrame, keep: Sequence[str] = ()) -> DataFram
 def stratified_split(frame: DataFrame, seed: int = SPLIT_SEED, holdout_percent: int = HOLDOUT_PERCENT) -> DataFrame:
     """Adds ``split``: per label class of m rows, round(0.15 m) test, as many validation, rest train.
 
-    Rows are ranked within their class by a seeded hash of order_id; the class
-    sizes (two numbers) come from one small aggregate.
+    A class is ordered by a seeded hash of order_id, and two cuts in that order (a few
+    values on the driver) tell each row its fold, with no shuffle of the features.
     """
-    sizes = {r.label: r.n for r in frame.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    ranked = hash_rank(frame, ["label"], "order_id", seed)
-    holdout = F.lit(0)
-    for label, m in sizes.items():
-        holdout = F.when(F.col("label") == label, F.lit((holdout_percent * m + 50) // 100)).otherwise(holdout)
-    split = (F.when(F.col("_rank") <= holdout, "test").when(F.col("_rank") <= 2 * holdout, "validation")
-             .otherwise("train"))
-    return ranked.withColumn("split", split).drop("_rank")
+    hashed = F.xxhash64(F.lit(seed), F.col("order_id"))
+    holdout = lambda m: F.floor((holdout_percent * m + 50) / 100)
+    cuts = hash_cuts(frame, "label", hashed, "order_id", lambda m: [holdout(m), 2 * holdout(m)])
+    split = F.lit("train")
+    for cut in sorted(cuts, key=lambda c: -c["cut"]):
+        before = (hashed < cut["hash"]) | ((hashed == cut["hash"]) & (F.col("order_id") <= cut["key"]))
+        split = F.when((F.col("label") == cut["group"]) & before, ("test", "validation")[cut["cut"]]).otherwise(split)
+    return frame.withColumn("split", split)
 
 
 def split_balance(split: DataFrame) -> DataFrame:
@@ -189,7 +189,10 @@ def fit_logreg(frame: DataFrame, c: float = 0.5, max_iter: int = 1000, tol: floa
 
 
 def coefficient_table(spark, fit: LogisticFit) -> DataFrame:
-    return spark.createDataFrame(fit.coefficients(), "feature string, coefficient double")
+    """Coefficients with the mean and scale that each number is standardised by: all that scoring needs."""
+    std = fit.standardizer
+    rows = [(name, value, std.means.get(name), std.scales.get(name)) for name, value in fit.coefficients()]
+    return spark.createDataFrame(rows, "feature string, coefficient double, mean double, scale double")
 
 
 def logreg_drivers(coefficients: DataFrame, top_n: int = 15) -> DataFrame:

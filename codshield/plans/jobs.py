@@ -478,7 +478,8 @@ def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_logreg(spark: SparkSession, base_dir: str) -> DataFrame:
-    return modeling.coefficient_table(spark, modeling.fit_logreg(model_feature_frame(spark, base_dir)))
+    fit = modeling.fit_logreg(model_feature_frame(spark, base_dir).checkpoint())
+    return published(spark, base_dir, "logistic_model", modeling.coefficient_table(spark, fit)).select("feature", "coefficient")
 
 
 def logreg_drivers(spark: SparkSession, base_dir: str, top_n: int = 15) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The job fits a balanced L2 logistic regression and boosted trees on the train
 fold, calibrates the trees isotonically on the validation fold, reports six
-metrics per model and fold, and scores the test fold with the calibrated trees.
+metrics per model and fold, tunes the threshold for flagging orders on the
+validation fold, and scores the test fold with the calibrated trees.
 Models are saved under the session's checkpoint folder, keyed by the input
 files, so scoring jobs load them instead of refitting.
 """
@@ -35,7 +36,9 @@ class TrainedModels:
 
     def calibrated_probability(self, frame: DataFrame) -> DataFrame:
         """Adds ``rto_prob``: the isotonic map of the trees' margin, clamped at the ends."""
-        scored = self.trees.margin(frame)
+        return self.calibrate(self.trees.margin(frame))
+
+    def calibrate(self, scored: DataFrame) -> DataFrame:
         return self.calibrator.transform(scored.withColumn("_f", F.col("margin"))).withColumn(
             "rto_prob", F.col("_iso")).drop("_iso", "_f")
 
@@ -48,47 +51,29 @@ def model_key(spark: SparkSession, orders_path: str, trees: int) -> str:
     return hashlib.sha1(json.dumps([orders_path, files, trees]).encode()).hexdigest()[:16]
 
 
-def evaluate(pairs: DataFrame) -> dict:
-    """ROC-AUC, average precision, precision, recall, F1 at 0.5 and Brier score, 4 dp."""
-    auc = M.roc_auc(pairs).first().roc_auc
-    ap = M.average_precision(pairs).first().pr_auc
-    t = M.threshold_metrics(pairs, 0.5).first()
-    brier = M.brier_score(pairs).first().brier
-
-    def r(x):
-        return None if x is None else round(float(x), 4)
-
-    return {"roc_auc": r(auc), "pr_auc": r(ap), "precision": r(t.precision), "recall": r(t.recall),
-            "f1": r(t.f1), "brier": r(brier)}
+METRICS = ["roc_auc", "pr_auc", "precision", "recall", "f1", "brier"]
 
 
-def _pairs(df: DataFrame, prob: str) -> DataFrame:
-    return df.select(F.col(prob).alias("score"), "label")
+def train(clean_orders: DataFrame, gbt_trees: int = GBT_TREES, min_precision: float = 0.35) -> tuple[TrainedModels, DataFrame, DataFrame]:
+    """Fit and calibrate the models; returns them, their quality per fold and the scored test fold.
 
-
-def train(clean_orders: DataFrame, gbt_trees: int = GBT_TREES) -> tuple[TrainedModels, list[dict], DataFrame]:
-    """Fit, calibrate and evaluate; returns the models, metric rows and the scored test fold."""
-    frame = ML.model_feature_frame(clean_orders, keep=("user_id",))
-    split = ML.stratified_split(frame)
+    The folds are stored once, and so are the scores of the held-out ones: the metrics
+    of all models and folds, and the operating threshold with at least
+    ``min_precision``, come from one pass over them.
+    """
+    split = ML.stratified_split(ML.model_feature_frame(clean_orders, keep=("user_id",)).checkpoint())
     train_rows = split.filter(F.col("split") == "train")
-    val = split.filter(F.col("split") == "validation")
-    test = split.filter(F.col("split") == "test")
     logistic = ML.fit_logreg(train_rows)
     trees = ML.fit_gbt(train_rows, max_iter=gbt_trees)
-    val_margin = trees.margin(val)
-    grouped = val_margin.groupBy("margin").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("k"))
-    calibrator = M.fit_isotonic(grouped, "margin", "k", "n")
-    models = TrainedModels(logistic, trees, calibrator)
-    rows = []
-    for fold_name, fold in (("validation", val), ("test", test)):
-        rows.append({"model": "logistic_regression", "fold": fold_name,
-                     **evaluate(_pairs(logistic.probability(fold), "prob"))})
-        rows.append({"model": "gradient_boosting", "fold": fold_name,
-                     **evaluate(_pairs(trees.margin(fold), "prob"))})
-    scored_test = models.calibrated_probability(test)
-    rows.append({"model": "gradient_boosting_calibrated", "fold": "test",
-                 **evaluate(_pairs(scored_test, "rto_prob"))})
-    return models, rows, scored_test
+    held_out = logistic.probability(split.filter(F.col("split") != "train")).select(*split.columns, F.col("prob").alias("logistic"))
+    held_out = trees.margin(held_out).select("order_id", "user_id", "label", "split", "logistic", "margin", F.col("prob").alias("boosted")).checkpoint()
+    grouped = held_out.filter(F.col("split") == "validation").groupBy("margin").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("k"))
+    models = TrainedModels(logistic, trees, M.fit_isotonic(grouped, "margin", "k", "n"))
+    scored = models.calibrate(held_out).checkpoint()
+    by_model = {"logistic_regression": "logistic", "gradient_boosting": "boosted", "gradient_boosting_calibrated": "rto_prob"}
+    pairs = scored.select(F.col("split").alias("fold"), "label", F.inline(F.array(*[
+        F.struct(F.lit(model).alias("model"), F.col(c).alias("score")) for model, c in by_model.items()])))
+    return models, M.quality_by_group(pairs, ["model", "fold"], min_precision=min_precision), scored.filter(F.col("split") == "test")
 
 
 def scored_output(scored: DataFrame) -> DataFrame:
@@ -97,11 +82,7 @@ def scored_output(scored: DataFrame) -> DataFrame:
         .withColumn("risk_band", risk_band("rto_risk_score"))
 
 
-METRIC_SCHEMA = ("model string, fold string, roc_auc double, pr_auc double, precision double, recall double, "
-                 "f1 double, brier double")
-
-
-def save(spark: SparkSession, models: TrainedModels, metric_rows: list[dict], scored_test: DataFrame,
+def save(spark: SparkSession, models: TrainedModels, quality: DataFrame, scored_test: DataFrame,
          folder: str) -> None:
     models.logistic.model.write().overwrite().save(f"{folder}/logistic")
     models.trees.model.write().overwrite().save(f"{folder}/trees")
@@ -110,7 +91,12 @@ def save(spark: SparkSession, models: TrainedModels, metric_rows: list[dict], sc
            "trees": [models.trees.standardizer.means, models.trees.standardizer.scales]}
     spark.createDataFrame([(json.dumps(std),)], "standardizers string").write.mode("overwrite").json(
         f"{folder}/standardizers")
-    spark.createDataFrame(metric_rows, METRIC_SCHEMA).write.mode("overwrite").parquet(f"{folder}/metrics")
+    quality = quality.checkpoint()
+    # The calibration was fitted on the validation fold, so its quality there says nothing.
+    reported = quality.filter("model <> 'gradient_boosting_calibrated' OR fold = 'test'")
+    reported.select("model", "fold", *[F.round(c, 4).alias(c) for c in METRICS]).write.mode("overwrite").parquet(f"{folder}/metrics")
+    quality.filter("fold = 'validation'").select(
+        "model", F.coalesce("operating.threshold", F.lit(0.5)).alias("threshold"), "operating.precision", "operating.recall").write.mode("overwrite").parquet(f"{folder}/thresholds")
     scored_output(scored_test).write.mode("overwrite").parquet(f"{folder}/scored_test")
     spark.createDataFrame([("done",)], "state string").write.mode("overwrite").json(f"{folder}/_complete")
 
@@ -134,8 +120,7 @@ def ensure_trained(spark: SparkSession, clean_orders: DataFrame, orders_path: st
     """
     folder = f"{work_dir(spark)}/models/{model_key(spark, orders_path, gbt_trees)}"
     if not is_complete(spark, folder):
-        models, rows, scored_test = train(clean_orders, gbt_trees)
-        save(spark, models, rows, scored_test, folder)
+        save(spark, *train(clean_orders, gbt_trees), folder)
     return folder
 
 
@@ -148,17 +133,19 @@ def batch_score(models: TrainedModels, clean_orders: DataFrame) -> DataFrame:
 
 
 def rolling_backtest_auc(frame: DataFrame, min_history_months: int = 3) -> DataFrame:
-    """For each month after the first ``min_history_months``, refit on all earlier months and score it."""
-    staged = frame.withColumn("month", F.trunc(F.to_date("order_date"), "month"))
-    months = [r.month for r in staged.select("month").distinct().orderBy("month").collect()]
-    rows = []
-    for i, month in enumerate(months):
-        if i < min_history_months:
-            continue
-        history = staged.filter(F.col("month") < F.lit(month))
-        target = staged.filter(F.col("month") == F.lit(month))
-        fit = ML.fit_logreg(history)
-        auc = M.roc_auc(_pairs(fit.probability(target), "prob")).first().roc_auc
-        rows.append((month, history.count(), target.count(), auc))
+    """For each month after the first ``min_history_months``, refit on all earlier months and score it.
+
+    Rows with a null number count in the sizes but get no score.
+    """
+    staged = frame.withColumn("month", F.trunc(F.to_date("order_date"), "month")).checkpoint()
+    sizes = {r.month: r["count"] for r in staged.groupBy("month").count().orderBy("month").collect()}
+    months = list(sizes)
     spark = frame.sparkSession
-    return spark.createDataFrame(rows, "month date, train_rows bigint, test_rows bigint, roc_auc double")
+    tested = spark.createDataFrame([(m, sum(sizes[e] for e in months[:i]), sizes[m]) for i, m in enumerate(months) if i >= min_history_months],
+                                   "month date, train_rows bigint, test_rows bigint")
+    scores = spark.createDataFrame([], "month date, score double, label int")
+    for month in months[min_history_months:]:
+        fit = ML.fit_logreg(staged.filter(F.col("month") < F.lit(month)))
+        target = ML.complete_rows(staged.filter(F.col("month") == F.lit(month)))
+        scores = scores.unionByName(fit.probability(target).select("month", F.col("prob").alias("score"), "label"))
+    return tested.join(M.quality_by_group(scores, ["month"]).select("month", "roc_auc"), "month", "left")
