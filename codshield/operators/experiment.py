@@ -62,11 +62,15 @@ def experiment_sessions(sessions: DataFrame) -> DataFrame:
     return exp.join(mixed_users(sessions), "user_hash", "left_anti").withColumn("arm", F.col("experiment_variant"))
 
 
+def session_profit() -> Column:
+    """Realised profit, 0 when abandoned or open, null when completed without an outcome yet."""
+    return (F.when((F.col("status") == "completed") & F.col("outcome").isNotNull(), realized_value())
+            .when(F.col("status").isin("abandoned", "open"), F.lit(0.0)))
+
+
 def with_session_profit(exp: DataFrame) -> DataFrame:
-    """Adds ``y``: realised profit, 0 when abandoned or open; completed sessions without outcome dropped."""
-    y = (F.when((F.col("status") == "completed") & F.col("outcome").isNotNull(), realized_value())
-         .when(F.col("status").isin("abandoned", "open"), F.lit(0.0)))
-    return exp.withColumn("y", y).filter(F.col("y").isNotNull())
+    """Adds ``y``, the session's profit; completed sessions without outcome are dropped."""
+    return exp.withColumn("y", session_profit()).filter(F.col("y").isNotNull())
 
 
 def clustered_effect(sessions_y: DataFrame, group_cols: Sequence[str], z: float = Z_95) -> DataFrame:
@@ -107,13 +111,13 @@ READOUT_COLUMNS = ["control_users", "variant_users", "control_sessions", "varian
 
 def experiment_readout(sessions: DataFrame, late_days: int = 7) -> DataFrame:
     """Effect for the full window and for sessions from day ``late_days + 1`` on."""
-    exp = with_session_profit(experiment_sessions(sessions))
+    exp = experiment_sessions(sessions)
     first = exp.agg(F.min("started_at")).first()[0]
     windows = F.array(F.lit("full"))
     if first is not None:
         late = F.col("started_at") >= F.lit(first + timedelta(days=late_days)).cast("timestamp_ntz")
         windows = F.when(late, F.array(F.lit("full"), F.lit("day8_plus"))).otherwise(F.array(F.lit("full")))
-    staged = exp.select(F.explode(windows).alias("readout_window"), "arm", "user_hash", "y")
+    staged = with_session_profit(exp).select(F.explode(windows).alias("readout_window"), "arm", "user_hash", "y")
     out = clustered_effect(staged, ["readout_window"])
     return out.select("readout_window", *READOUT_COLUMNS)
 
@@ -140,7 +144,7 @@ def power_analysis(sessions: DataFrame, mde: float = 0.05, alpha: float = 0.05,
     The control mean and deviation and the eligible volume are one aggregate; the
     sample size is arithmetic on those three numbers.
     """
-    exp = with_session_profit(experiment_sessions(sessions))
+    exp = experiment_sessions(sessions).withColumn("y", session_profit())
     r = exp.agg(
         F.avg(F.when(F.col("arm") == "Control", F.col("y"))).alias("mean_profit"),
         F.stddev_samp(F.when(F.col("arm") == "Control", F.col("y"))).alias("sd_profit"),

@@ -14,6 +14,8 @@ from codshield.functions import scorecard as sc
 from codshield.functions.columns import clip
 
 HEURISTIC_BOUNDS = (0.01, 0.9)
+#: Order columns that the heuristic score reads.
+HEURISTIC_INPUT = ["payment_method", "city_tier", "item_category", "order_hour", "is_first_order", "historical_rto_rate"]
 
 
 def with_scorecard(orders: DataFrame, include_attempts: bool = True) -> DataFrame:

@@ -108,7 +108,7 @@ def scorecard_risk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def heuristic_risk(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scoring.heuristic_risk(clean(spark, base_dir))
+    return scoring.heuristic_risk(clean(spark, base_dir).select("order_id", *scoring.HEURISTIC_INPUT).checkpoint())
 
 
 def risk_score_band(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,28 +155,29 @@ def catalogue(spark: SparkSession, base_dir: str) -> list[Action]:
     return load_catalogue(read_table(spark, base_dir, "intervention_catalogue"))
 
 
-def scored_with_source(spark: SparkSession, base_dir: str, score_source: str = "scorecard") -> DataFrame:
-    """Clean orders with ``rto_prob`` from a score source.
+POLICY_INPUT = ["order_id", "user_id", "order_session_id", "app_version", "order_value_inr", "customer_lifetime_value", "historical_orders",
+                "risk_score", "risk_band", "rto_prob", *scoring.HEURISTIC_INPUT]
 
-    ``scorecard`` (default): the 0-100 scorecard score / 100.  ``model``: the
-    saved calibrated trees.  ``heuristic``: the fallback weighted score, used
-    when no scores exist.  ``auto``: the scorecard, or the heuristic when it
-    scores no order.
+
+def stored_scores(spark: SparkSession, base_dir: str, score_source: str = "auto") -> DataFrame:
+    """What the policies read of each clean order, with ``rto_prob`` from a score source.
+
+    The scored orders are stored once, so cut-offs, target cohorts and policies do not
+    clean the raw feed again.  ``auto`` takes the 0-100 scorecard score / 100 or, when
+    that scores no order, the ``heuristic`` weighted score; ``model`` takes the saved
+    calibrated trees.
     """
-    base = scored(spark, base_dir)
-    if score_source == "auto":
-        has_scores = base.filter(F.col("rto_prob").isNotNull()).limit(1).count() > 0
-        score_source = "scorecard" if has_scores else "heuristic"
-    if score_source == "scorecard":
-        return base
-    if score_source == "heuristic":
-        return scoring.with_heuristic(base.drop("rto_prob"))
+    if score_source not in ("auto", "scorecard", "heuristic", "model"):
+        raise ValueError(f"unknown score source {score_source}")
+    orders = scored(spark, base_dir)
     if score_source == "model":
         models = training.load(spark, trained_models(spark, base_dir))
-        probs = models.calibrated_probability(modeling.feature_columns(clean(spark, base_dir))).select(
-            "order_id", F.col("rto_prob").alias("_m"))
-        return base.join(probs, "order_id").withColumn("rto_prob", F.col("_m")).drop("_m")
-    raise ValueError(f"unknown score source {score_source}")
+        probs = models.calibrated_probability(modeling.feature_columns(clean(spark, base_dir))).select("order_id", "rto_prob")
+        orders = orders.drop("rto_prob").join(probs, "order_id")
+    stored = orders.select(*POLICY_INPUT).checkpoint()
+    if score_source == "heuristic" or (score_source == "auto" and stored.filter("rto_prob IS NOT NULL").isEmpty()):
+        return scoring.with_heuristic(stored.drop("rto_prob"))
+    return stored
 
 
 def risk_ltv_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,7 +185,7 @@ def risk_ltv_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def risk_value_segments(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = scored(spark, base_dir)
+    s = stored_scores(spark, base_dir, "scorecard")
     return policy.risk_value_segments(s, policy.thresholds_of(s))
 
 
@@ -197,33 +198,24 @@ def top_predicted_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def candidate_profits(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = scored(spark, base_dir)
+    s = stored_scores(spark, base_dir, "scorecard")
     return policy.candidate_profits(s, catalogue(spark, base_dir), policy.thresholds_of(s))
 
 
 def dynamic_policy_choice(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = scored(spark, base_dir)
+    s = stored_scores(spark, base_dir, "scorecard")
     return policy.dynamic_policy_choice(s, catalogue(spark, base_dir), policy.thresholds_of(s))
 
 
-POLICY_INPUT = ["order_id", "user_id", "payment_method", "city_tier", "item_category", "order_value_inr",
-                "customer_lifetime_value", "historical_orders", "risk_score", "risk_band", "rto_prob"]
-
-
-def policy_frame(spark: SparkSession, base_dir: str, score_source: str = "scorecard") -> DataFrame:
-    """Every clean order with the three policies, its segment and the guarded dynamic choice.
-
-    The scored orders are checkpointed once (only the columns the policies use),
-    so the cut-offs, the target cohorts and the policies read that table instead
-    of cleaning the raw feed three times.
-    """
-    s = scored_with_source(spark, base_dir, score_source).select(*POLICY_INPUT).checkpoint(eager=True)
+def policy_frame(spark: SparkSession, base_dir: str, score_source: str = "auto") -> DataFrame:
+    """Every clean order with the three policies, its segment and the guarded dynamic choice."""
+    s = stored_scores(spark, base_dir, score_source)
     thresholds = policy.thresholds_of(s)
     in_top2 = policy.top_cohort_predicate(policy.top_predicted_cohorts(s))
     return policy.policy_frame(s, catalogue(spark, base_dir), thresholds, in_top2)
 
 
-def compare_intervention_policies(spark: SparkSession, base_dir: str, score_source: str = "scorecard") -> DataFrame:
+def compare_intervention_policies(spark: SparkSession, base_dir: str, score_source: str = "auto") -> DataFrame:
     return published(spark, base_dir, "policy_results", policy.policy_results(policy_frame(spark, base_dir, score_source)))
 
 
@@ -252,7 +244,7 @@ def cutoff_profit_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def checkout_policy(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = scored(spark, base_dir)
+    s = stored_scores(spark, base_dir, "scorecard")
     versions = policy.supported_app_versions(read_table(spark, base_dir, "app_releases"))
     out = policy.with_checkout_policy(s, catalogue(spark, base_dir), policy.thresholds_of(s), versions)
     return out.select("order_id", "action", "reason")
@@ -351,7 +343,7 @@ def measure_intervention_effects(spark: SparkSession, base_dir: str) -> DataFram
 
 def audit_live_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions covered by and breaking each product rule; the breaking ones are stored with their rule."""
-    orders = scored(spark, base_dir).select("order_session_id", "customer_lifetime_value", "historical_orders", "rto_prob").checkpoint()
+    orders = stored_scores(spark, base_dir, "scorecard")
     facts = decisions.decision_facts(
         telemetry.checkout_sessions(events(spark, base_dir), extra=["app_version"]), orders, policy.high_ltv(policy.thresholds_of(orders)),
         read_table(spark, base_dir, "app_releases"), read_table(spark, base_dir, "intervention_catalogue")).checkpoint()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codshield.functions.economics import load_catalogue
-from codshield.operators import cleaning, policy, profiles, reports, scoring, telemetry
+from codshield.operators import cleaning, experiment, policy, profiles, reports, scoring, telemetry
 from codshield.plans import training
 from codshield.sources.sinks import write_table
 from codshield.sources.tables import read_table, table_path
@@ -66,9 +66,9 @@ def end_to_end_refresh(spark: SparkSession, base_dir: str, run_dir: str,
         return spark.read.parquet(f"{out}/clean_orders")
 
     def outcomes():
-        merged = telemetry.merge_outcomes(clean(), telemetry.latest_outcomes(read_table(spark, base_dir,
-                                                                                         "checkout_events")))
-        write_table(merged, f"{out}/order_outcomes")
+        events = read_table(spark, base_dir, "checkout_events")
+        write_table(telemetry.merge_outcomes(clean(), telemetry.latest_outcomes(events)), f"{out}/order_outcomes")
+        write_table(telemetry.checkout_sessions(events), f"{out}/checkout_sessions")
 
     def profiles_step():
         merge_profiles(read_table(spark, base_dir, "shoppers"), f"{root}/current_profiles")
@@ -85,6 +85,9 @@ def end_to_end_refresh(spark: SparkSession, base_dir: str, run_dir: str,
         frame = policy.policy_frame(s, actions, thresholds, policy.top_cohort_predicate(policy.top_predicted_cohorts(s)))
         frame = frame.checkpoint(eager=True)
         write_table(policy.policy_results(frame), f"{out}/policy_results")
+        versions = policy.supported_app_versions(read_table(spark, base_dir, "app_releases"))
+        decided = policy.with_checkout_policy(s, actions, thresholds, versions)
+        write_table(decided.select("order_id", "action", "reason"), f"{out}/checkout_decisions")
         write_table(policy.policy_comparison(frame), f"{out}/reports/policy_comparison")
         write_table(policy.intervention_mix(frame), f"{out}/reports/intervention_mix")
         write_table(policy.segment_summary(frame), f"{out}/reports/segment_summary")
@@ -95,9 +98,12 @@ def end_to_end_refresh(spark: SparkSession, base_dir: str, run_dir: str,
         write_table(reports.top_risk_cohorts(c), f"{out}/reports/top_risk_cohorts")
         write_table(reports.rolling_rto_trend(c), f"{out}/reports/rolling_rto_trend")
         write_table(reports.loss_by_grain(c), f"{out}/reports/loss_by_grain")
+        sessions = spark.read.parquet(f"{out}/checkout_sessions")
+        write_table(experiment.experiment_guardrails(sessions, read_table(spark, base_dir, "customer_signals")), f"{out}/reports/experiment_guardrails")
 
     def publish():
-        tables = ["clean_orders", "quarantined_orders", "order_outcomes", "model_scores", "policy_results"]
+        tables = ["clean_orders", "quarantined_orders", "order_outcomes", "checkout_sessions", "model_scores", "policy_results",
+                  "checkout_decisions"]
         rows = [(t, f"{out}/{t}") for t in tables] + [("current_profiles", f"{root}/current_profiles")]
         spark.createDataFrame(rows, "table string, path string").write.mode("overwrite").json(f"{root}/manifest")
 
