@@ -11,6 +11,13 @@ JOBS = ["ingest_orders", "report_top_risk_cohorts", "report_rolling_rto_trend",
         "build_checkout_sessions", "experiment_readout", "roc_auc", "stratified_split"]
 
 
+@pytest.fixture(autouse=True)
+def nothing_is_stored(spark, monkeypatch):
+    """Plans reach down to the input tables, past what jobs store on the way."""
+    monkeypatch.setattr(jobs, "published", lambda spark, base_dir, name, table: table)
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda df, eager=True: df)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -18,7 +25,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("name", JOBS)
 def test_no_python_udf(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "FileScan parquet" in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_cohort_report_reads_only_needed_columns(spark, sf001):
