@@ -12,10 +12,11 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codshield.llm import bpe
+from codshield.llm.frames import let
 from codshield.session import work_dir
 
 _ROUNDS = 6
@@ -92,9 +93,21 @@ def assign_slots(sequences: DataFrame, shard_rows: int, key: int) -> DataFrame:
     def slot(index: pa.Array) -> pa.Array:
         return pa.array(permute(index.to_numpy(), total, key))
 
-    slotted = stored.join(F.broadcast(files), "file").select(slot(F.col("first") + F.col("place")).alias("slot"), "tokens")
-    return slotted.select(F.floor(F.col("slot") / shard_rows).alias("shard"), "slot", "tokens") \
-        .repartitionByRange("shard").sortWithinPartitions("shard", "slot")
+    # Sequences cross the network compressed, which the shuffle's own codec hardly does.
+    @F.arrow_udf("binary")
+    def squeeze(sequences: pa.Array) -> pa.Array:
+        codec = pa.Codec("zstd", compression_level=3)
+        return pa.array([codec.compress(x.as_buffer(), asbytes=True) for x in sequences], pa.binary())
+
+    @F.arrow_udf("binary")
+    def restore(squeezed: pa.Array, sizes: pa.Array) -> pa.Array:
+        codec = pa.Codec("zstd")
+        return pa.array([codec.decompress(x.as_buffer(), n.as_py(), asbytes=True) for x, n in zip(squeezed, sizes, strict=True)], pa.binary())
+
+    slotted = stored.join(F.broadcast(files), "file").select(
+        slot(F.col("first") + F.col("place")).alias("slot"), squeeze("tokens").alias("squeezed"), F.length("tokens").alias("size"))
+    return slotted.select(F.floor(F.col("slot") / shard_rows).alias("shard"), "slot", "squeezed", "size") \
+        .repartitionByRange("shard").select("shard", "slot", restore("squeezed", "size").alias("tokens")).sortWithinPartitions("shard", "slot")
 
 
 def training_order(df: DataFrame, rank_file: str, length: int, end_id: int, shard_rows: int, key: int, text_col: str = "text") -> DataFrame:
@@ -120,3 +133,13 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     """
     raw = ordered.select("shard", F.col("tokens").cast("string").alias("value"))  # the bytes stay as they are
     raw.write.partitionBy("shard").option("lineSep", "\0\0").text(path)
+
+
+def read_shards(spark: SparkSession, path: str, length: int, shard_rows: int) -> DataFrame:
+    """Rows ``shard, slot, tokens`` from the files of ``write_shards``; ``length`` is that of a sequence."""
+    stride = record_type(length).itemsize
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    cut = lambda data: F.transform(F.sequence(F.lit(1), F.length(data), F.lit(stride)), lambda at: F.substring(data, at, F.lit(2 * length)))
+    records = let(F.col("content"), cut)  # a column would be copied as a whole for each record
+    return files.select(F.regexp_extract("path", r"/shard=(\d+)/[^/]*$", 1).cast("long").alias("shard"), F.posexplode(records).alias("place", "tokens")) \
+        .select("shard", (F.col("shard") * shard_rows + F.col("place")).alias("slot"), "tokens")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codshield.llm import bpe, chats, language, mixing, order, passages, repetition, secrets, simhash, topk
 from codshield.llm.frames import read_corpus_table
+from codshield.session import work_dir
 
 #: Weights of the sources in order of their names, and the size of the mix as a share of all words.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -84,10 +86,15 @@ def repaired_chats(spark: SparkSession, base_dir: str) -> DataFrame:
     return chats.format_chats(read_corpus_table(spark, base_dir, "conversations"))
 
 
-def shuffled_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents as token sequences in training order, ready for ``order.write_shards``."""
+def shuffled_sequences(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Store all documents as shard files of token sequences in training order, and return the records of these files.
+
+    The files go to the new folder ``folder``, by default one below the checkpoint folder.
+    """
     docs = read_corpus_table(spark, base_dir, "documents")
-    return order.training_order(docs, vocabulary_file(), SEQUENCE_TOKENS, FREE_ID, SHARD_SEQUENCES, key=1)
+    path = folder or f"{work_dir(spark)}/shards-{uuid4().hex}"
+    order.write_shards(order.training_order(docs, vocabulary_file(), SEQUENCE_TOKENS, FREE_ID, SHARD_SEQUENCES, key=1), path)
+    return order.read_shards(spark, path, SEQUENCE_TOKENS, SHARD_SEQUENCES)
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

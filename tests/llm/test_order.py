@@ -34,5 +34,21 @@ def test_shards_hold_every_token_in_slot_order(spark, scratch):
     assert 0 <= found[queries.FREE_ID] - sum(r.n_tokens > 0 for r in tokens) < 64 * 3
 
 
-def test_empty_table(spark):
+def test_empty_table(spark, scratch):
     assert order.training_order(documents(spark, []), queries.vocabulary_file(), 8, queries.FREE_ID, 4, key=1).count() == 0
+    order.write_shards(order.assign_slots(spark.createDataFrame([], "tokens binary"), 4, key=1), f"{scratch}/shards")
+    assert order.read_shards(spark, f"{scratch}/shards", 8, 4).count() == 0
+
+
+def test_job_writes_the_shards_that_it_returns(spark, odd, scratch, monkeypatch):
+    monkeypatch.setattr(queries, "SEQUENCE_TOKENS", 64)
+    monkeypatch.setattr(queries, "SHARD_SEQUENCES", 16)
+    rows = sorted(queries.shuffled_sequences(spark, odd, f"{scratch}/shards").collect(), key=lambda r: r.slot)
+    assert len(rows) > 16 and [(r.shard, r.slot) for r in rows] == [(i // 16, i) for i in range(len(rows))]
+    files = [glob.glob(f"{scratch}/shards/shard={i}/part-*") for i in range(-(-len(rows) // 16))]
+    assert all(len(x) == 1 for x in files)
+    records = np.concatenate([np.fromfile(x[0], order.record_type(64)) for x in files])
+    assert [r.tobytes() for r in records["tokens"]] == [bytes(r.tokens) for r in rows]
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    expected = np.concatenate([np.frombuffer(r.token_ids, "<u4") for r in bpe.encode(docs, queries.vocabulary_file()).collect() if r.n_tokens])
+    assert (np.bincount(records["tokens"].ravel(), minlength=50257)[:queries.FREE_ID] == np.bincount(expected, minlength=50257)[:queries.FREE_ID]).all()
