@@ -75,9 +75,13 @@ def repetition_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For every fiftieth embedding the five others with the highest inner product, in steps of 1/256."""
+    """For every fiftieth embedding the five others with the highest inner product, in steps of 1/256.
+
+    Embeddings with null, NaN or infinite components take no part.
+    """
     rows = read_corpus_table(spark, base_dir, "embeddings")
-    scaled = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    # F.floor gives a long, which would turn NaN and infinity into finite numbers.
+    scaled = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x.cast("double")).cast("double")))
     return topk.top_inner_products(rows.select("vec_id", scaled.alias("vector")), F.col("vec_id") % 50 == 0, k=5)
 
 

@@ -44,3 +44,11 @@ def test_job(spark, odd):
     rows = [(r.vec_id, [math.floor(256 * x) for x in r.embedding]) for r in spark.read.parquet(f"{odd}/embeddings.parquet").collect()
             if r.embedding is not None and all(x is not None and math.isfinite(x) for x in r.embedding)]
     assert {tuple(r) for r in queries.nearest_embeddings(spark, odd).collect()} == slow_top(rows, lambda q: q % 50 == 0, 5)
+
+
+def test_job_leaves_out_embeddings_that_are_not_finite(spark, scratch):
+    rows = [(0, [1.0, -2.0]), (1, [math.inf, 0.0]), (2, [0.0, -math.inf]), (3, [math.nan, -9.0]), (4, [None, -9.0]), (5, [0.5, 0.0]), (6, [0.0, -1.0]),
+            (50, [math.inf, 1.0]), (100, [math.nan, 1.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    found = queries.nearest_embeddings(spark, scratch).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 6, 2 * 256**2), (0, 2, 5, 256**2 // 2)]
