@@ -44,6 +44,16 @@ def test_weak_parts_need_a_complement_in_reach(spark):
     assert kinds == {0: ["access", "key"], 1: [], 2: ["access"], 3: [], 4: ["endpoint", "assign"], 5: [], 6: ["key", "access"]}
 
 
+def test_key_right_after_an_equals_sign(spark):
+    text = f"AWS_ACCESS_KEY_ID={ACCESS}\nexport AWS_SECRET_ACCESS_KEY={KEY}\n"
+    docs = documents(spark, [text, f"AWS_SECRET_ACCESS_KEY={KEY}", f"{ACCESS} {KEY}="])
+    at = text.index(KEY)
+    found = {i: [x for x in every if x[0] == "key"] for i, _, every in scanned(docs)}
+    assert found == {0: [("key", at, at + 40)], 1: [], 2: []}
+    clean = secrets.scan_secrets(docs.filter("doc_id = 0")).select(secrets.redact(F.col("text"), F.col("secret_spans"))).first()[0]
+    assert clean == "AWS_ACCESS_KEY_ID=[SECRET]\nexport AWS_SECRET_ACCESS_KEY=[SECRET]\n"
+
+
 def test_links_equal_comparison_of_all_parts(spark):
     texts = [" ".join([KEY, "word " * (i % 7), ACCESS, "word " * (i * 13 % 90), "ftp://h.example", "word " * (i * 31 % 80), KEY]) for i in range(40)]
     for i, strong, every in scanned(documents(spark, texts), reach=100):
