@@ -85,12 +85,13 @@ def link_parts(parts: DataFrame, reach: int) -> DataFrame:
     """Weak spans of ``parts`` (``text_key, strong, weak``) in the scope of a complementary part: ``text_key, linked``.
 
     A scope runs from ``reach`` code points before a strong part to ``reach`` after
-    it.  Both sides are dealt out by text and by cells of that length, so a cell
-    holds a bounded number of parts, and the semi join yields no pairs.
+    it; a weak span is in it if they overlap.  Both sides are dealt out by text and
+    to every cell of that length that they touch, so a cell holds a bounded number
+    of parts, and the semi join yields no pairs.
     """
     parts = parts.dropDuplicates(["text_key"])
     weak = parts.select("text_key", F.explode("weak").alias("w")) \
-        .select("text_key", "w", F.floor(F.col("w.start") / reach).alias("cell"))
+        .select("text_key", "w", F.explode(F.sequence(F.floor(F.col("w.start") / reach), F.floor((F.col("w.end") - 1) / reach))).alias("cell"))
     scopes = parts.select("text_key", F.explode("strong").alias("s")) \
         .select("text_key", F.col("s.place").alias("place"), F.greatest(F.col("s.start") - reach, F.lit(0)).alias("opens"),
                 (F.col("s.end") + reach).alias("closes")) \
@@ -99,10 +100,10 @@ def link_parts(parts: DataFrame, reach: int) -> DataFrame:
     fits = reduce(lambda a, b: a | b, [
         (F.col("w.place") == KINDS.index(kind)) & F.col("scope.place").isin([KINDS.index(k) for k in complements])
         for kind, complements in COMPLEMENTS.items()])
-    near = (F.col("w.start") >= F.col("opens")) & (F.col("w.start") <= F.col("closes"))
+    near = (F.col("w.end") > F.col("opens")) & (F.col("w.start") <= F.col("closes"))
     met = w.join(s, (F.col("weak.text_key") == F.col("scope.text_key")) & (F.col("weak.cell") == F.col("scope.cell")) & fits & near,
                  "left_semi")
-    return met.groupBy("text_key").agg(F.collect_list("w").alias("linked"))
+    return met.groupBy("text_key").agg(F.collect_set("w").alias("linked"))  # a span may meet scopes in several cells
 
 
 def scan_secrets(df: DataFrame, text_col: str = "text", reach: int = DEFAULT_REACH) -> DataFrame:

@@ -57,9 +57,16 @@ def test_key_right_after_an_equals_sign(spark):
 def test_links_equal_comparison_of_all_parts(spark):
     texts = [" ".join([KEY, "word " * (i % 7), ACCESS, "word " * (i * 13 % 90), "ftp://h.example", "word " * (i * 31 % 80), KEY]) for i in range(40)]
     for i, strong, every in scanned(documents(spark, texts), reach=100):
-        near = lambda start: any(s - 100 <= start <= e + 100 for _, s, e in strong)
+        near = lambda start, end: any(s - 100 < end and start <= e + 100 for _, s, e in strong)
         weak = [("key", m.start(), m.end()) for m in re.finditer(KEY, texts[i])] + [("endpoint", m.start(), m.end()) for m in re.finditer("ftp://h.example", texts[i])]
-        assert sorted(every) == sorted(strong + [w for w in weak if near(w[1])])
+        assert sorted(every) == sorted(strong + [w for w in weak if near(*w[1:])])
+
+
+def test_long_endpoint_is_linked_by_its_end(spark):
+    url = f"https://files.example.org/{'path/' * 200}?id="
+    texts = [f"see {url}{ACCESS}&x=1 now", f"{url} {ACCESS}", f"{url}{' word' * 100} {ACCESS}"]
+    found = {i: [x for x in every if x[0] == "endpoint"] for i, _, every in scanned(documents(spark, texts))}
+    assert found == {0: [("endpoint", 4, len(texts[0]) - 4)], 1: [("endpoint", 0, len(url))], 2: []}
 
 
 def test_repeated_rows_and_clashing_names(spark):
