@@ -18,8 +18,14 @@ from codshield.session import work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Label each document with its language, learned from the labelled ones; documents in none go (null or no letters)."""
-    found = language.identify(docs, language.fit_profiles(docs))
+    """Label each document with its language, learned from the labelled ones; documents in none go (null or no letters).
+
+    If no document is labelled, those with letters stay as they are.
+    """
+    profiles = language.fit_profiles(docs)
+    if not profiles.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, profiles)
     known = found.filter(F.col("lang_pred") != language.UNDETERMINED).withColumn("lang", F.col("lang_pred"))
     return known.select(docs.columns)
 

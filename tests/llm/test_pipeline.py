@@ -22,6 +22,14 @@ def test_language_stage_rejects_only_texts_without_one(spark):
     assert {r.doc_id: r.lang for r in kept.collect()} == {i: "en" for i, t in enumerate(texts) if any(map(str.isalpha, t or ""))}
 
 
+def test_language_stage_keeps_unlabelled_tables(spark):
+    texts = [*ODD_TEXTS, prose(1, 50)]
+    docs = documents(spark, texts, lang=[None] * len(texts))
+    kept = stage("language identification")(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id: r.lang for r in kept.collect()} == {i: None for i, t in enumerate(texts) if any(map(str.isalpha, t or ""))}
+
+
 def test_one_of_each_group_stays(spark):
     texts = [prose(1, 80), prose(2, 80), prose(1, 80), prose(1, 80), prose(2, 80), prose(3, 80), prose(3, 80), None, ""]
     docs = documents(spark, texts, doc_id=[5, 4, 5, 6, None, None, None, 9, 8], source=["web", "x", "web", "y", None, None, "z", "q", "q"])
