@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codshield.llm import bpe, chats, language, mixing, order, passages, repetition, secrets, simhash, topk
+from codshield.llm import bpe, chats, language, mixing, order, passages, pieces, repetition, secrets, simhash, topk
 from codshield.llm.frames import read_corpus_table
 from codshield.session import work_dir
 
@@ -33,6 +33,19 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def piece_model_file(folder: str | None = None) -> str:
+    """The SentencePiece model in ``folder`` (by default the one named by TOKENIZER_DIR)."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SentencePiece ids of each document: their number, a digest of them and one of the text that they decode to."""
+    docs = read_corpus_table(spark, base_dir, "documents").select("doc_id", "text")
+    decoded = pieces.decode(pieces.encode(docs, piece_model_file()).drop("text"), piece_model_file())
+    return decoded.select("doc_id", F.col("n_pieces").alias("n_tokens"), F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def secret_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets of each document: counts and a digest of those found by pattern alone, and all spans with the linked parts."""
     docs = read_corpus_table(spark, base_dir, "documents").select("doc_id", "text")
