@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codshield.llm import bpe, chats, language, mixing, order, passages, pieces, repetition, secrets, simhash, topk
+from codshield.llm import bpe, chats, divergence, language, mixing, order, passages, pieces, repetition, secrets, simhash, topk
 from codshield.llm.frames import read_corpus_table
 from codshield.session import work_dir
 
@@ -120,3 +120,8 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     total = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     digests = {"n_bytes": F.col("n_bytes"), "n_removed": total, "n_spans": F.size("removed").cast("long"), "kept_sha256": F.sha2("kept", 256)}
     return passages.remove_repeats(docs, results=digests).select("doc_id", *digests)
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the word use of each source differs from the other sources of its language, and the terms that stand out most."""
+    return divergence.audit_sources(read_corpus_table(spark, base_dir, "documents"), min_docs=10, top_terms=10)
