@@ -25,7 +25,7 @@ from codshield.llm.frames import with_fields
 SPACE = "▁"
 #: Characters handled together, and how many words and characters are remembered between texts.
 _GROUP = 1_000_000
-_KNOWN_WORDS = 200_000
+_KNOWN_WORDS = 500_000
 _KNOWN_CHARS = 20_000_000
 _NO_PAIR = np.iinfo(np.int64).max
 #: Unbroken runs of more symbols merge one pair after the other.
@@ -183,8 +183,12 @@ class PieceEncoder:
     def _slices(self, texts: Sequence[str | None]) -> Iterator[tuple[int, list[str]]]:
         """Number of a text and words of it, at most a group's characters at once unless one word is longer."""
         for number, text in enumerate(texts):
+            plain = self.library.normalize(text) if text else ""
+            if len(plain) <= _GROUP:
+                yield number, self.word.findall(plain)
+                continue
             words, size = [], 0
-            for match in self.word.finditer(self.library.normalize(text)) if text else ():
+            for match in self.word.finditer(plain):
                 words.append(match[0])
                 size += len(match[0])
                 if size >= _GROUP:
