@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Bytes of the first prefixes; every level doubles them.
-FIRST_BYTES = 3
+FIRST_BYTES = 6
 #: Ends a complete term, so that it differs from longer ones that start with it.
 END = b"\0"
 #: Letters stay, A to Z in lower case, and so does all beyond ASCII; the rest separates terms.
