@@ -196,11 +196,11 @@ def audit_sources(df: DataFrame, min_docs: int, top_terms: int) -> DataFrame:
     zero = lambda c: F.coalesce(c, F.lit(0))
     groups = docs.select("lang", "source").distinct() \
         .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left").join(n_terms, "lang", "left") \
-        .select("lang", "source", zero("total").alias("total"), zero("n_terms").alias("n_terms")).checkpoint()
-    of_lang = groups.groupBy("lang").agg(F.sum("total").alias("lang_total"))
+        .select("lang", "source", zero("total").alias("total"), zero("n_terms").alias("n_terms")) \
+        .withColumn("lang_total", F.sum("total").over(Window.partitionBy("lang"))).checkpoint()
     shares = counts.join(groups, ["lang", "source"]).withColumn("share", _share_of(F.col("n"), F.col("total"), F.col("n_terms")))
     # A row for each term, with one entry for each source that has it.
-    uses = shares.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.first("n_terms").alias("n_terms"),
+    uses = shares.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.first("n_terms").alias("n_terms"), F.first("lang_total").alias("lang_total"),
                                               F.collect_list(F.struct("source", "share")).alias("shares")).checkpoint()
 
     seen = groups.filter("n_terms > 0").withColumn("unseen", _share_of(F.lit(0), F.col("total"), F.col("n_terms")))
@@ -208,7 +208,7 @@ def audit_sources(df: DataFrame, min_docs: int, top_terms: int) -> DataFrame:
         .join(_compare_sources(uses, seen), ["lang", "source", "item"], "left") \
         .select("lang", "source", F.lit("pair").alias("part"), "item", zero("value").alias("value"))
     expected = _share_of(F.col("lang_n"), F.col("lang_total"), F.col("n_terms"))
-    above = uses.join(of_lang, "lang").select("lang", "term", expected.alias("q"), F.inline("shares")).withColumnRenamed("share", "p").filter("p > q") \
+    above = uses.select("lang", "term", expected.alias("q"), F.inline("shares")).withColumnRenamed("share", "p").filter("p > q") \
         .select("lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), F.expr("(p - q) * (p - q) div (p + q)").alias("value"))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     rank = F.row_number().over(order)
