@@ -18,9 +18,7 @@ from codshield.operators import cleaning, experiment, policy, profiles, reports,
 from codshield.plans import training
 from codshield.sources.sinks import write_table
 from codshield.sources.tables import read_table, table_path
-from codshield.streaming.upsert import table_exists, upsert
-
-PROFILE_BUCKETS = 64
+from codshield.streaming.upsert import read_current, table_exists, upsert
 
 
 def publish_clean_orders(raw: DataFrame, out_dir: str) -> None:
@@ -33,11 +31,10 @@ def publish_clean_orders(raw: DataFrame, out_dir: str) -> None:
     write_table(quarantine, f"{out_dir}/quarantined_orders")
 
 
-def merge_profiles(shoppers: DataFrame, table: str) -> None:
-    """Merge the latest profile per user into the current-profile table (bucketed by user)."""
-    current = profiles.current_shopper_profiles(shoppers).withColumn(
-        "bucket", F.pmod(F.xxhash64("user_id"), F.lit(PROFILE_BUCKETS)).cast("int"))
-    upsert(current, table, ["user_id"], "updated_at", "bucket")
+def merge_profiles(shoppers: DataFrame, table: str) -> DataFrame:
+    """Merge the latest profile per user into the current-profile table, and return that."""
+    upsert(profiles.current_shopper_profiles(shoppers), table, ["user_id"], "updated_at")
+    return read_current(shoppers.sparkSession, table)
 
 
 def _step(spark: SparkSession, run_dir: str, name: str, action: Callable[[], None], log: list) -> None:
@@ -71,7 +68,7 @@ def end_to_end_refresh(spark: SparkSession, base_dir: str, run_dir: str,
         write_table(telemetry.checkout_sessions(events), f"{out}/checkout_sessions")
 
     def profiles_step():
-        merge_profiles(read_table(spark, base_dir, "shoppers"), f"{root}/current_profiles")
+        write_table(merge_profiles(read_table(spark, base_dir, "shoppers"), f"{root}/merged_profiles"), f"{out}/current_profiles")
 
     def score():
         folder = training.ensure_trained(spark, clean(), table_path(base_dir, "shop_orders"), gbt_trees)
@@ -103,8 +100,8 @@ def end_to_end_refresh(spark: SparkSession, base_dir: str, run_dir: str,
 
     def publish():
         tables = ["clean_orders", "quarantined_orders", "order_outcomes", "checkout_sessions", "model_scores", "policy_results",
-                  "checkout_decisions"]
-        rows = [(t, f"{out}/{t}") for t in tables] + [("current_profiles", f"{root}/current_profiles")]
+                  "checkout_decisions", "current_profiles"]
+        rows = [(t, f"{out}/{t}") for t in tables]
         spark.createDataFrame(rows, "table string, path string").write.mode("overwrite").json(f"{root}/manifest")
 
     for name, action in [("ingest", ingest), ("outcomes", outcomes), ("profiles", profiles_step), ("score", score),

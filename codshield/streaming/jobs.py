@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codshield.functions.columns import ntz_to_instant
 from codshield.functions.economics import Action
 from codshield.operators import cleaning, policy, scoring, telemetry
 from codshield.sources.tables import read_stream
-from codshield.streaming.upsert import append_new, run_available, upsert
+from codshield.streaming.upsert import append_new, read_current, run_available, table_exists, upsert
 
 
 @dataclass(frozen=True)
@@ -87,11 +87,11 @@ def upsert_orders(spark: SparkSession, source: str, paths: StreamPaths, max_file
 
 
 def read_clean_orders(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.table).filter(F.col("is_valid"))
+    return read_current(spark, paths.table).filter(F.col("is_valid"))
 
 
 def read_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.table).filter(~F.col("is_valid"))
+    return read_current(spark, paths.table).filter(~F.col("is_valid"))
 
 
 def checkout_decisions(spark: SparkSession, source: str, paths: StreamPaths, actions: list[Action],
@@ -114,7 +114,7 @@ def checkout_decisions(spark: SparkSession, source: str, paths: StreamPaths, act
 
 
 def read_decisions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.table).filter(F.col("is_valid")).select(
+    return read_current(spark, paths.table).filter(F.col("is_valid")).select(
         "order_id", "risk_score", "risk_band", "action", "reason")
 
 
@@ -126,12 +126,18 @@ def outcome_join(spark: SparkSession, orders_source: str, events_source: str, pa
     """Match outcome events to orders within ``horizon_days`` of the order, as both arrive.
 
     Watermarks on both sides bound the join state.  Every order version and
-    every copy of an event joins; the sink keeps the pair of the latest order
-    version and the first received event copy, dropping pairs whose latest
-    order version is invalid.
+    every copy of an event joins; the table ``pairs`` keeps for each order and event
+    the pair of the latest order version and the first received copy.  The table
+    ``orders`` keeps the latest version of every order, so a pair is withdrawn when a
+    later version of its order no longer matches.
     """
-    orders = read_stream(spark, orders_source, "shop_orders", max_files)
-    orders = cleaning.canonicalize_orders(orders).select(
+    feed = read_stream(spark, orders_source, "shop_orders", max_files)
+
+    def write_versions(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch.select("order_id", "ingested_at"), f"{paths.table}/orders", ["order_id"], "ingested_at")
+
+    run_available(feed.writeStream.foreachBatch(write_versions), f"{paths.checkpoint}/orders")
+    orders = cleaning.canonicalize_orders(feed).select(
         "order_id", "order_date", "payment_method", "ingested_at", F.col("_reason").isNull().alias("is_valid"),
         ntz_to_instant("order_date").alias("_ot")).withWatermark("_ot", order_delay)
     events = read_stream(spark, events_source, "checkout_events", max_files)
@@ -150,9 +156,9 @@ def outcome_join(spark: SparkSession, orders_source: str, events_source: str, pa
     version = F.struct(F.col("ingested_at"), (-F.unix_micros(F.col("received_at").cast("timestamp"))).alias("_r"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, paths.table, ["order_id", "event_id"], version)
+        upsert(batch, f"{paths.table}/pairs", ["order_id", "event_id"], version)
 
-    return run_available(out.writeStream.foreachBatch(write), paths.checkpoint)
+    return run_available(out.writeStream.foreachBatch(write), f"{paths.checkpoint}/pairs")
 
 
 OUTCOME_JOIN_COLUMNS = ["order_id", "event_id", "order_date", "event_time", "payment_method", "outcome",
@@ -160,42 +166,59 @@ OUTCOME_JOIN_COLUMNS = ["order_id", "event_id", "order_date", "event_time", "pay
 
 
 def read_outcome_join(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.table).filter(F.col("is_valid")).select(*OUTCOME_JOIN_COLUMNS)
+    """Pairs of the latest order versions."""
+    pairs = read_current(spark, f"{paths.table}/pairs").filter("is_valid")
+    return pairs.join(read_current(spark, f"{paths.table}/orders"), ["order_id", "ingested_at"], "left_semi").select(*OUTCOME_JOIN_COLUMNS)
 
 
 # ---- guardrail monitor ----------------------------------------------------------------------
 
-def guardrail_monitor(spark: SparkSession, source: str, paths: StreamPaths, summary_table: str,
-                      delay: str = "4 days", emergency_pp: float = 5.0, max_files: int | None = None):
+def guardrail_monitor(spark: SparkSession, source: str, paths: StreamPaths, delay_days: int = 4, emergency_pp: float = 5.0,
+                      max_files: int | None = None, ended: bool = False):
     """Daily abandonment per arm from live telemetry, with the emergency flag.
 
     A streaming aggregate keeps, per (day, arm, session), the session's latest
-    ending event while the day is within the delay allowance.  Updated rows are
-    upserted into a session table, and each touched day of the summary is
-    recomputed from it, so a day's row is final once its window closes.
-    Re-delivered copies change nothing, since the latest event is a maximum.
+    ending event while the day is within the delay allowance.  Updated rows go into
+    the table ``sessions``, and the days that they touch are counted anew in the table
+    ``days``.  A day is provisional (``is_final`` false) until events arrive that are
+    later than its end and the allowance, or until the stream has ended for good, which
+    ``ended`` says.  Re-delivered copies change nothing, since the latest event is a maximum.
     """
+    sessions, days = f"{paths.table}/sessions", f"{paths.table}/days"
     stream = read_stream(spark, source, "checkout_events", max_files)
     ends = stream.filter(F.col("event_type").isin("checkout_completed", "checkout_abandoned")
                          & F.col("experiment_variant").isNotNull()) \
-        .withColumn("_et", ntz_to_instant("event_time")).withWatermark("_et", delay)
+        .withColumn("_et", ntz_to_instant("event_time")).withWatermark("_et", f"{delay_days} days")
     latest = ends.groupBy(F.window("_et", "1 day"), "experiment_variant", "order_session_id").agg(
         F.max(F.struct("event_time", "event_id", (F.col("event_type") == "checkout_abandoned").alias("abandoned")))
         .alias("last"))
     rows = latest.select(F.to_date(F.col("window.start")).alias("day"), "experiment_variant", "order_session_id",
                          "last")
 
+    def close_days(before: Column) -> None:
+        over = read_current(spark, days).filter(~F.col("is_final") & before)
+        upsert(over.withColumn("is_final", F.lit(True)).withColumn("batch", F.col("batch") + 0.5), days, ["day", "experiment_variant"], "batch")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, paths.table, ["day", "experiment_variant", "order_session_id"], "last", "day")
-        touched = [r.day for r in batch.select("day").distinct().collect()]
-        if not touched:
+        batch = batch.checkpoint()
+        newest = batch.agg(F.max("last.event_time")).first()[0]
+        if newest is None:
             return
-        sessions_by_day = spark.read.parquet(paths.table).filter(F.col("day").isin(*touched))
-        summary = daily_abandonment(sessions_by_day, emergency_pp).checkpoint(eager=True)
-        summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day") \
-            .parquet(summary_table)
+        upsert(batch, sessions, ["day", "experiment_variant", "order_session_id"], "last")
+        touched = [r.day for r in batch.select("day").distinct().collect()]
+        counted = daily_abandonment(read_current(spark, sessions, F.col("day").isin(*touched)), emergency_pp)
+        upsert(counted.withColumn("is_final", F.lit(False)).withColumn("batch", F.lit(float(batch_id))), days, ["day", "experiment_variant"], "batch")
+        close_days(F.date_add("day", 1 + delay_days) <= F.lit(newest))
+
+    query = run_available(rows.writeStream.outputMode("update").foreachBatch(write), paths.checkpoint)
+    if ended and table_exists(spark, days):
+        close_days(F.lit(True))
+    return query
+
 
-    return run_available(rows.writeStream.outputMode("update").foreachBatch(write), paths.checkpoint)
+def read_guardrail_days(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Counts and flag of each day and arm, and whether the day is final."""
+    return read_current(spark, f"{paths.table}/days").drop("batch")
 
 
 def daily_abandonment(session_days: DataFrame, emergency_pp: float = 5.0) -> DataFrame:

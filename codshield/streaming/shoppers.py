@@ -17,7 +17,7 @@ from codshield.functions.columns import div_half_even
 from codshield.operators import cleaning
 from codshield.sources.tables import read_stream
 from codshield.streaming.jobs import StreamPaths
-from codshield.streaming.upsert import run_available, upsert
+from codshield.streaming.upsert import read_current, run_available, upsert
 
 FACTS = ("order_id string, user_id string, event_id long, arrived timestamp_ntz, order_date timestamp_ntz, is_valid boolean, is_cod boolean, "
          "value long, rto_status boolean, event_time timestamp_ntz, outcome string, reason string")
@@ -78,12 +78,10 @@ def keep_shopper_profiles(spark: SparkSession, orders_source: str, events_source
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint()
         upsert(batch, facts_table, ["order_id", "user_id", "event_id"], version)
-        facts = spark.read.schema(FACTS).parquet(facts_table)
-        changed = order_contributions(facts.join(batch.select("order_id").distinct(), "order_id", "left_semi")) \
+        changed = order_contributions(read_current(spark, facts_table, within=batch.select("order_id"))) \
             .withColumn("batch", F.lit(batch_id)).checkpoint()
-        upsert(changed, orders_table, ["order_id", "user_id"], "batch")  # dealt out by order, as one shopper may have very many
-        known = spark.read.schema(changed.schema).parquet(orders_table)
-        touched = known.join(changed.select("user_id").distinct(), "user_id", "left_semi")
+        upsert(changed, orders_table, ["order_id", "user_id"], "batch")
+        touched = read_current(spark, orders_table, within=changed.select("user_id"))
         upsert(shopper_profiles(touched, review_refusals).withColumn("batch", F.lit(batch_id)), shoppers_table, ["user_id"], "batch")
 
     return run_available(stream.writeStream.foreachBatch(write), paths.checkpoint)
@@ -91,5 +89,5 @@ def keep_shopper_profiles(spark: SparkSession, orders_source: str, events_source
 
 def read_shopper_profiles(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Profiles of all shoppers who have orders."""
-    profiles = spark.read.parquet(f"{paths.table}/shoppers").filter("orders > 0")
+    profiles = read_current(spark, f"{paths.table}/shoppers").filter("orders > 0")
     return profiles.select("user_id", *COUNTS, "rto_rate", "lifetime_value_inr", "last_order_date", "manual_review")

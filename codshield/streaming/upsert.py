@@ -1,27 +1,39 @@
-"""Idempotent upserts into partitioned Parquet tables, for ``foreachBatch`` sinks.
+"""Tables that streams keep current: merged by key on reading, switched from version to version at once.
 
-The merge reads only the partitions that a micro-batch touches, keeps the winning version per key, cuts lineage with a reliable
-``checkpoint()`` (the shared checkpoint folder), and overwrites just those
-partitions.  Replaying a batch after a restart merges the same rows again and
-gives the same table, so the sink is effectively exactly once.
+A micro-batch is written as a run of files of its own, and a small version file then
+names all runs of the table.  No file is ever changed, so a stop at any point leaves the
+last version whole, and a batch costs what it holds, however large the table is.  Reading
+keeps the latest row of each key.  Whenever a few runs of about the same size have come
+together they are merged into one, so there are never many and each row is rewritten only
+a few times.  A batch that runs again after a restart adds the same rows and changes nothing.
+
+A table has one writer.  Files of earlier versions stay until you remove them.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+#: Runs of one size class that are merged into one of the next.
+MERGED_RUNS = 8
+_VERSION = "_version"
 
-#: Partition column of tables that are merged by key, and its number of values.
-KEY_BUCKET = "key_bucket"
-KEY_BUCKETS = 64
+
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     return fs.exists(p)
 
 
@@ -34,40 +46,80 @@ def touched_partitions(batch: DataFrame, partition_col: str) -> list:
     return [r[0] for r in batch.select(partition_col).distinct().collect()]
 
 
-def upsert(batch: DataFrame, path: str, keys: Sequence[str], version: Column | str, partition_col: str = KEY_BUCKET,
-           pick: str = "max") -> None:
-    """Merge ``batch`` into the table at ``path``: per key the row with the largest (or smallest) version.
+def _latest_version(spark: SparkSession, path: str) -> tuple[int, dict | None]:
+    """Number and content of the newest version file; 0 and None for a table that is not there yet."""
+    fs, folder = _file_system(spark, f"{path}/_versions")
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    numbers = [int(n.removesuffix(".json")) for n in names if n.endswith(".json")]
+    if not numbers:
+        return 0, None
+    stream = fs.open(_file_system(spark, f"{path}/_versions/{max(numbers)}.json")[1])
+    try:
+        return max(numbers), json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
 
-    The table is partitioned by a hash of the first key, so every version of a row
-    meets in one partition whatever else in it changes.  Another ``partition_col``
-    must be one of the keys, or follow from them.
-    """
+
+def _switch_version(spark: SparkSession, path: str, number: int, content: dict) -> None:
+    """Publish a version; the rename makes it visible as a whole or not at all."""
+    fs, draft = _file_system(spark, f"{path}/_versions/{uuid4().hex}.draft")
+    stream = fs.create(draft)
+    stream.write(bytearray(json.dumps(content).encode()))
+    stream.close()
+    target = _file_system(spark, f"{path}/_versions/{number}.json")[1]
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise RuntimeError(f"version {number} of {path} was published by another writer")
+
+
+def _latest_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key the row with the largest version."""
+    return df.groupBy(*keys).agg(F.max_by(F.struct(*df.columns), F.col(_VERSION)).alias("_r")).select("_r.*")
+
+
+def _read_runs(spark: SparkSession, path: str, content: dict, runs: Sequence[dict]) -> DataFrame:
+    schema = StructType.fromJson(content["schema"])
+    return spark.read.schema(schema).parquet(*[f"{path}/{r['name']}" for r in runs])
+
+
+def upsert(batch: DataFrame, path: str, keys: Sequence[str], version: Column | str) -> None:
+    """Merge ``batch`` into the table at ``path``: per key the row with the largest version counts."""
     spark = batch.sparkSession
-    if partition_col == KEY_BUCKET:
-        batch = batch.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(keys[0]), F.lit(KEY_BUCKETS)).cast("int"))
-    version_col = F.col(version) if isinstance(version, str) else version
-    chooser = F.max_by if pick == "max" else F.min_by
-    cols = batch.columns
-
-    def winners(df: DataFrame) -> DataFrame:
-        return df.withColumn("_version", version_col).groupBy(*keys).agg(
-            chooser(F.struct(*cols), F.col("_version")).alias("_r")).select("_r.*")
-
-    def write(df: DataFrame) -> None:
-        # Rows of a partition come together first, so a batch writes one file for each.
-        df.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(partition_col).parquet(path)
-
-    if not table_exists(spark, path):
-        write(winners(batch))
-        return
-    # Materialise the batch once: the touched partitions and the merge both read it.
-    staged = winners(batch).checkpoint(eager=True)
-    touched = touched_partitions(staged, partition_col)
-    if not touched:
-        return
-    existing = read_with_schema(spark, path, batch).filter(F.col(partition_col).isin(*touched)).select(*cols)
-    write(winners(existing.unionByName(staged)).checkpoint(eager=True))
+
+    def write(rows: DataFrame, size_class: int) -> dict:
+        name = f"run-{uuid4().hex}"
+        _latest_rows(rows, keys).write.parquet(f"{path}/{name}")
+        return {"name": name, "size_class": size_class}
+
+    rows = batch.withColumn(_VERSION, F.col(version) if isinstance(version, str) else version)
+    number, content = _latest_version(spark, path)
+    content = content or {"keys": list(keys), "schema": json.loads(rows.schema.json()), "runs": []}
+    content["runs"].append(write(rows, 0))
+    _switch_version(spark, path, number + 1, content)
+    size_class = 0
+    while len(alike := [r for r in content["runs"] if r["size_class"] == size_class]) >= MERGED_RUNS:
+        merged = write(_read_runs(spark, path, content, alike), size_class + 1)
+        content["runs"] = [r for r in content["runs"] if r not in alike] + [merged]
+        number += 1
+        _switch_version(spark, path, number + 1, content)
+        size_class += 1
+
+
+def read_current(spark: SparkSession, path: str, where: Column | None = None, within: DataFrame | None = None) -> DataFrame:
+    """The latest row of each key.
+
+    ``where`` (a condition on key columns) and ``within`` (a table of some of the key
+    columns) narrow the rows before they are merged.
+    """
+    _, content = _latest_version(spark, path)
+    if content is None:
+        raise FileNotFoundError(path)
+    rows = _read_runs(spark, path, content, content["runs"])
+    if where is not None:
+        rows = rows.filter(where)
+    if within is not None:
+        other = within.distinct().toDF(*[f"_{c}" for c in within.columns])
+        rows = rows.join(other, reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in within.columns)), "left_semi")
+    return (rows if len(content["runs"]) == 1 else _latest_rows(rows, content["keys"])).drop(_VERSION)
 
 
 def append_new(batch: DataFrame, path: str, key: str, partition_col: str, lookback: Column | None = None) -> None:

@@ -10,7 +10,7 @@ from codshield.functions.columns import pct_change_half_up
 from codshield.operators import telemetry
 from codshield.plans import refresh
 from codshield.sources.schemas import TABLE_SCHEMAS
-from codshield.streaming.upsert import upsert
+from codshield.streaming.upsert import read_current, upsert
 
 
 def test_rate_change_rounds_half_away_from_zero(spark):
@@ -25,8 +25,9 @@ def test_upsert_replaces_a_row_whose_day_moved(spark, scratch):
     moved = [("ORD3", dt.date(2024, 2, 1), 2), ("ORD4", dt.date(2024, 1, 1), 0)]
     for batch in (first, moved, moved):  # the last one again, as after a restart
         upsert(spark.createDataFrame(batch, schema), f"{scratch}/orders", ["order_id"], "ingested_at")
-    found = {r.order_id: r.order_day for r in spark.read.parquet(f"{scratch}/orders").collect()}
-    assert spark.read.parquet(f"{scratch}/orders").count() == 50
+    rows = read_current(spark, f"{scratch}/orders").collect()
+    found = {r.order_id: r.order_day for r in rows}
+    assert len(rows) == 50
     assert found == {i: day for i, day, _ in first} | {"ORD3": dt.date(2024, 2, 1)}
 
 

@@ -103,11 +103,43 @@ def test_outcome_join_equals_batch_join(spark, sf001, scratch):
 def test_guardrail_monitor_equals_batch(spark, sf01, scratch):
     src, add = _stage(spark, sf01, "checkout_events", "received_at", scratch)
     paths = sj.StreamPaths(f"{scratch}/g_ckpt", f"{scratch}/g_sessions")
-    summary = f"{scratch}/g_summary"
-    _two_rounds(lambda: sj.guardrail_monitor(spark, src, paths, summary, max_files=1), add)
+    _two_rounds(lambda: sj.guardrail_monitor(spark, src, paths, max_files=1), add)
     cols = ["day", "experiment_variant", "ended_sessions", "abandoned_sessions", "abandonment_rate_pct",
             "emergency_flag"]
-    got = spark.read.parquet(summary).select(*cols)
+    got = sj.read_guardrail_days(spark, paths)
     want = sj.batch_daily_abandonment(spark.read.parquet(f"{sf01}/checkout_events.parquet"))
     assert want.count() > 0
     _same(got, want, cols)
+    newest = got.agg(F.max("day")).first()[0]
+    is_open = {r.day: not r.is_final for r in got.collect()}
+    assert is_open == {day: (newest - day).days < 5 for day in is_open}
+    sj.guardrail_monitor(spark, src, paths, ended=True)
+    assert sj.read_guardrail_days(spark, paths).filter("NOT is_final").isEmpty()
+
+
+def _order(spark, base, **values):
+    """A clean order of the given table with some values replaced."""
+    one = cleaning.clean_orders(spark.read.parquet(f"{base}/shop_orders.parquet")).select("order_id").first()[0]
+    rows = spark.read.parquet(f"{base}/shop_orders.parquet").filter(F.col("order_id") == one).limit(1)
+    return rows.withColumns({c: F.lit(v).cast(rows.schema[c].dataType) for c, v in values.items()})
+
+
+def test_outcome_pair_is_withdrawn_when_its_order_moves(spark, sf001, scratch):
+    outcome = spark.read.parquet(f"{sf001}/checkout_events.parquet").filter("event_type = 'order_delivery_outcome'").limit(1)
+    outcome = outcome.withColumn("event_time", F.lit("2024-01-15").cast("timestamp_ntz")) \
+        .withColumn("props", F.col("props").withField("order_id", F.lit("ORD1")))
+    outcome.write.parquet(f"{scratch}/events")
+    deliver = lambda n, date, arrived: _order(spark, sf001, order_id="ORD1", order_date=date, ingested_at=arrived).write.parquet(f"{scratch}/orders/n={n}")
+    paths = sj.StreamPaths(f"{scratch}/ckpt", f"{scratch}/table")
+
+    def pairs():
+        sj.outcome_join(spark, f"{scratch}/orders/n=*", f"{scratch}/events", paths)
+        return [(str(r.order_date)[:10], r.days_to_outcome) for r in sj.read_outcome_join(spark, paths).collect()]
+
+    deliver(1, "2024-01-10", "2024-01-11")
+    assert pairs() == [("2024-01-10", 5)]
+    deliver(2, "2024-03-01", "2024-03-02")  # a correction: the outcome came before the order
+    assert pairs() == []
+    assert pairs() == []
+    deliver(3, "2024-01-12", "2024-03-03")
+    assert pairs() == [("2024-01-12", 3)]
