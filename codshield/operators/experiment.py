@@ -14,10 +14,12 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codshield.functions.columns import ratio
+from codshield.functions.economics import Action, best_candidate, candidate_array
+from codshield.operators.profiles import normalize_home_tier
 from codshield.operators.telemetry import realized_value
 
 ARMS = ("Control", "Variant")
@@ -331,3 +333,52 @@ def segment_effects(sessions: DataFrame, orders: DataFrame, shoppers: DataFrame)
     long = staged.select(F.inline(cuts), "arm", "user_hash", "y").filter(
         (F.col("cut") != "risk_band") | F.col("cut_value").isin("High", "Very High"))
     return clustered_effect(long, ["cut", "cut_value"]).select("cut", "cut_value", *READOUT_COLUMNS)
+
+
+def effects_by_action(sessions: DataFrame, orders: DataFrame, actions: list[Action], is_high_ltv: Column, supported_versions: Sequence[str]) -> DataFrame:
+    """What each checkout action adds to the experiment's effect (exploratory, full window).
+
+    A Variant session has the action that it was given; a completed Control session
+    the one that the policy would have chosen with what checkout knew.  Each action is
+    read out over all sessions, with no profit for those of other actions, so the
+    effects add up to the whole one.  ``sessions`` has app_version; ``is_high_ltv``
+    is a condition on the columns of ``orders``.
+    """
+    exp = with_session_profit(experiment_sessions(sessions)).join(orders.select("order_id", is_high_ltv.alias("_high")), "order_id", "left")
+    offered = candidate_array(actions, "order_value_inr", F.col("risk_score") / 100, "_high", exclude=("COD_Restriction",))
+    chosen = F.when(F.col("app_version").isin(*supported_versions), best_candidate(offered)["action"])
+    given = F.when(F.col("intervention_type").isin(*[a.name for a in actions]), F.col("intervention_type"))
+    done = F.col("status") == "completed"
+    action = F.coalesce(F.when(F.col("arm") == "Variant", given).when(done, chosen), F.lit("No_Friction"))
+    staged = exp.select("arm", "user_hash", "y", action.alias("_own"), done.alias("_done")).withColumn("action", F.explode(F.array(*[F.lit(a.name) for a in actions])))
+    own = F.col("_own") == F.col("action")
+    count = lambda arm: F.count(F.when(own & F.col("_done") & (F.col("arm") == arm), 1))
+    counts = staged.groupBy("action").agg(count("Control").alias("control_orders"), count("Variant").alias("variant_orders"))
+    effects = clustered_effect(staged.withColumn("y", F.when(own, F.col("y")).otherwise(0.0)), ["action"])
+    every = sessions.sparkSession.createDataFrame([(a.name,) for a in actions], "action string")
+    return every.join(counts.join(effects, "action"), "action", "left").fillna(0, ["control_orders", "variant_orders"]) \
+        .select("action", "control_orders", "variant_orders", *READOUT_COLUMNS[4:])
+
+
+def tier_at(sessions: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Adds ``city_tier``: the home tier of the profile version valid at the session's start, else of the earliest one."""
+    versions = normalize_home_tier(shoppers).groupBy("user_hash", "updated_at").agg(F.max(F.struct("user_id", "home_city_tier")).alias("_p"))
+    order = Window.partitionBy("user_hash").orderBy("updated_at")  # a shopper has few versions
+    valid = versions.select("user_hash", F.col("_p.home_city_tier").alias("city_tier"), F.lead("updated_at").over(order).alias("_to"),
+                            F.when(F.row_number().over(order) > 1, F.col("updated_at")).alias("_from"))
+    s, v = sessions.alias("s"), valid.alias("v")
+    during = (F.col("v._from").isNull() | (F.col("v._from") <= F.col("s.started_at"))) & (F.col("v._to").isNull() | (F.col("s.started_at") < F.col("v._to")))
+    return s.join(v, (F.col("s.user_hash") == F.col("v.user_hash")) & during, "left").select("s.*", "v.city_tier")
+
+
+def effects_by_city_tier(sessions: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Effect on profit beside conversion and return rate of each arm, by the shopper's home tier (exploratory, full window)."""
+    exp = tier_at(experiment_sessions(sessions), shoppers).checkpoint()
+    done, known = F.col("status") == "completed", F.col("outcome").isNotNull()
+    rate = lambda name, num, den: [_arm_rate(arm, num, den).alias(f"{arm.lower()}_{name}") for arm in ARMS]
+    rates = exp.groupBy("city_tier").agg(*rate("conversion", done, F.col("status").isin("completed", "abandoned")),
+                                         *rate("rto_rate", F.col("outcome") == "RTO", done & known)).withColumnRenamed("city_tier", "_tier")
+    effects = clustered_effect(with_session_profit(exp), ["city_tier"])
+    counts = READOUT_COLUMNS[:4]
+    return rates.join(effects, F.col("_tier").eqNullSafe(F.col("city_tier")), "left").fillna(0, counts).select(
+        F.col("_tier").alias("city_tier"), *READOUT_COLUMNS, *[f"{arm.lower()}_{name}" for name in ("conversion", "rto_rate") for arm in ARMS])

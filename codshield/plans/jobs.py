@@ -20,9 +20,9 @@ from codshield.operators import (
 from codshield.plans import refresh, training
 from codshield.session import work_dir
 from codshield.streaming import jobs as sj
-from codshield.streaming import shoppers
+from codshield.streaming import cohorts, shoppers
 from codshield.streaming.upsert import table_exists
-from codshield.sources.sinks import publish
+from codshield.sources.sinks import export_csv, publish
 from codshield.sources.tables import read_table, stream_source, table_path
 
 
@@ -50,6 +50,13 @@ def ingest_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return published(spark, base_dir, "clean_orders", cleaning.clean_orders(raw_orders(spark, base_dir), per_column=False))
 
 
+def export_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean orders as CSV files in time order, read back with their line."""
+    orders = clean(spark, base_dir).select(*[c for c in cleaning.CLEAN_ORDER_COLUMNS
+                                             if c not in ("order_session_id", "ingested_at", "order_hour", "order_dow")])
+    return export_csv(orders, f"{work_dir(spark)}/exports/{_folder_key(base_dir)}/orders", ["order_date", "order_id"])
+
+
 def order_contract_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.order_contract_violations(raw_orders(spark, base_dir))
 
@@ -389,6 +396,17 @@ def segment_effects(spark: SparkSession, base_dir: str) -> DataFrame:
                                       read_table(spark, base_dir, "shoppers"))
 
 
+def effects_by_action(spark: SparkSession, base_dir: str) -> DataFrame:
+    orders = scored(spark, base_dir).select("order_id", "customer_lifetime_value", "rto_prob").checkpoint()
+    with_version = telemetry.checkout_sessions(events(spark, base_dir), extra=["app_version"]).checkpoint()
+    return experiment.effects_by_action(with_version, orders, catalogue(spark, base_dir), policy.high_ltv(policy.thresholds_of(orders)),
+                                        policy.supported_app_versions(read_table(spark, base_dir, "app_releases")))
+
+
+def effects_by_city_tier(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiment.effects_by_city_tier(experiment_input(spark, base_dir), read_table(spark, base_dir, "shoppers"))
+
+
 def arm_consistency_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return experiment.arm_consistency_audit(sessions(spark, base_dir))
 
@@ -558,18 +576,15 @@ def stream_outcome_join(spark: SparkSession, base_dir: str) -> DataFrame:
                     stream_source(spark, base_dir, "checkout_events"), paths)
     schema = ("order_id string, event_id bigint, order_date timestamp_ntz, event_time timestamp_ntz, "
               "payment_method string, outcome string, rto_reason_code string, days_to_outcome int")
-    return _read_or_empty(spark, paths.table, schema, lambda: sj.read_outcome_join(spark, paths))
+    return _read_or_empty(spark, f"{paths.table}/pairs", schema, lambda: sj.read_outcome_join(spark, paths))
 
 
 def stream_guardrail_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     paths = stream_paths(spark, "guardrail_monitor", base_dir)
-    summary = paths.table.rsplit("/", 1)[0] + "/summary"
-    sj.guardrail_monitor(spark, stream_source(spark, base_dir, "checkout_events"), paths, summary)
+    sj.guardrail_monitor(spark, stream_source(spark, base_dir, "checkout_events"), paths, ended=True)
     schema = ("day date, experiment_variant string, ended_sessions bigint, abandoned_sessions bigint, "
               "abandonment_rate_pct double, emergency_flag boolean")
-    return _read_or_empty(spark, summary, schema, lambda: spark.read.parquet(summary).select(
-        "day", "experiment_variant", "ended_sessions", "abandoned_sessions", "abandonment_rate_pct",
-        "emergency_flag"))
+    return _read_or_empty(spark, f"{paths.table}/days", schema, lambda: sj.read_guardrail_days(spark, paths).drop("is_final"))
 
 
 def stream_shopper_risk_profile(spark: SparkSession, base_dir: str, review_refusals: int = 3) -> DataFrame:
@@ -581,6 +596,14 @@ def stream_shopper_risk_profile(spark: SparkSession, base_dir: str, review_refus
     return _read_or_empty(spark, f"{paths.table}/shoppers", schema, lambda: shoppers.read_shopper_profiles(spark, paths))
 
 
+def refresh_cohort_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    paths = stream_paths(spark, "cohort_totals", base_dir)
+    cohorts.keep_cohort_totals(spark, stream_source(spark, base_dir, "shop_orders"), paths)
+    schema = ("order_day date, payment_method string, city_tier string, item_category string, time_of_day string, orders long, rtos long, "
+              "unresolved_orders long, order_value_inr long")
+    return _read_or_empty(spark, f"{paths.table}/totals", schema, lambda: cohorts.read_cohort_totals(spark, paths))
+
+
 # ---- approximate aggregates and the scheduled refresh --------------------------------------
 
 def daily_active_buyers_approx(spark: SparkSession, base_dir: str) -> DataFrame:
