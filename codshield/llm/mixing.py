@@ -1,10 +1,9 @@
 """Mix the sources of a corpus to target weights, in DataFrame functions only.
 
-The words of each source are packed into blocks of fixed length.  The slots of the
-output are dealt to the sources at random, which gives each output shard
-multinomial source counts, and every source exactly its share over all shards.  A
-source's slots go through a pseudorandom permutation of its block numbers, and the
-blocks are joined by number.
+The words of each source are packed into blocks of fixed length.  Every output shard
+draws multinomial source counts; the few draws that a source has beyond its share of
+the whole mix go to sources below theirs.  A source's slots go through a pseudorandom
+permutation of its block numbers, and the blocks are joined by number.
 """
 
 from __future__ import annotations
@@ -20,6 +19,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 _ORDER_BUCKETS = 4096
 _SPREAD = 10_000
 _ROUNDS = 24
+#: Ranges are joined by steps of this length, so few lie in one step.
+_RANGE_STEP = 64
 
 
 def count_words(text: Column) -> Column:
@@ -66,6 +67,58 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, most:
         .select("source", "source_size", F.coalesce(F.least("room", F.col("level") * F.col("weight")), F.col("room")).alias("target"))
 
 
+def _in_ranges(rows: DataFrame, value: str, ranges: DataFrame, start: str, length: str) -> DataFrame:
+    """Join each row to the one range that holds ``value``; ranges do not overlap and empty ones hold nothing."""
+    first, last = F.floor(F.col(start) / _RANGE_STEP), F.floor((F.col(start) + F.col(length) - 1) / _RANGE_STEP)
+    steps = ranges.filter(F.col(length) > 0).withColumn("_step", F.explode(F.sequence(first, last)))
+    return rows.withColumn("_step", F.floor(F.col(value) / _RANGE_STEP)).join(steps, "_step") \
+        .filter((F.col(value) >= F.col(start)) & (F.col(value) < F.col(start) + F.col(length))).drop("_step")
+
+
+def draw_slots(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
+    """Rows ``shard, slot, source, block`` of the mixed corpus.
+
+    ``sources`` has a row for each source with ``taken_blocks``, its slots in the whole
+    mix, ``blocks``, and the running sum ``first_slot`` and total ``slots`` of the former.
+    Every slot draws its source by these weights, so a shard's source counts are
+    multinomial.  A shard's counts then give its slots their places in their sources.
+    What a source has drawn beyond its slots in the whole mix, a few of each shard, goes
+    to the sources that have drawn too little.
+    """
+    # Slots start as ranges, which are dealt out before they unfold, so that a large source fills many tasks.
+    ranges = sources.select("first_slot", "taken_blocks", "slots", F.explode(
+        F.sequence(F.lit(0).cast("long"), F.col("taken_blocks") - 1, F.lit(_SPREAD).cast("long"))).alias("start"))
+    each = ranges.repartition("first_slot", "start").select("slots", F.explode(F.sequence(
+        F.col("first_slot") + F.col("start"), F.col("first_slot") + F.least(F.col("start") + _SPREAD, F.col("taken_blocks")) - 1)).alias("slot"))
+    numbers = sources.select("first_slot", "taken_blocks")
+    drawn = _in_ranges(each.select("slot", F.pmod(F.xxhash64(F.lit(seed), F.lit("source"), "slot"), "slots").alias("draw")), "draw", numbers, "first_slot", "taken_blocks") \
+        .select(F.floor(F.col("slot") / shard_slots).alias("shard"), "slot", F.col("first_slot").alias("key")).checkpoint()
+
+    counts = drawn.groupBy("shard", "key").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("key").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("shard", "key", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    within = Window.partitionBy("shard", "key").orderBy("slot")
+    placed = drawn.withColumn("nth", F.row_number().over(within)).join(offsets, ["shard", "key"]) \
+        .select("shard", "slot", "key", (F.col("offset") + F.col("nth") - 1).alias("place"))
+
+    # Per source, what it has drawn too much and too little, each as ranges of one common numbering.
+    totals = sources.join(counts.groupBy(F.col("key").alias("first_slot")).agg(F.sum("n").alias("total")), "first_slot", "left") \
+        .withColumn("total", F.coalesce("total", F.lit(0))) \
+        .withColumn("above", F.greatest(F.col("total") - F.col("taken_blocks"), F.lit(0))).withColumn("below", F.greatest(F.col("taken_blocks") - F.col("total"), F.lit(0)))
+    running = lambda c: F.sum(c).over(Window.orderBy("first_slot")) - F.col(c)
+    totals = totals.withColumn("above_start", running("above")).withColumn("below_start", running("below")).checkpoint()
+    # A permutation spreads what is too much over all shards.
+    owned = placed.join(totals.select(F.col("first_slot").alias("key"), "taken_blocks", "above_start", "total"), "key") \
+        .withColumn("place", permuted(F.col("place"), F.col("total"), F.lit(seed), F.col("key")))
+    settled = owned.filter("place < taken_blocks").select("shard", "slot", "key", "place")
+    spare = owned.filter("place >= taken_blocks").select("shard", "slot", (F.col("above_start") + F.col("place") - F.col("taken_blocks")).alias("number"))
+    moved = _in_ranges(spare, "number", totals.select("first_slot", "total", "below", "below_start"), "below_start", "below") \
+        .select("shard", "slot", F.col("first_slot").alias("key"), (F.col("total") + F.col("number") - F.col("below_start")).alias("place"))
+    number = permuted(F.col("place") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.coalesce("source", F.lit("")))
+    return settled.union(moved).join(sources.select(F.col("first_slot").alias("key"), "source", "blocks"), "key") \
+        .select("shard", "slot", "source", number.alias("block"))
+
+
 def plan_mix(df: DataFrame, weights: Sequence[int], share: float, most: float = 2.0, block_words: int = 1024,
              shard_slots: int = 4096, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
              source_col: str = "source") -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -108,15 +161,7 @@ def plan_mix(df: DataFrame, weights: Sequence[int], share: float, most: float =
     documents = placed.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))) \
         .select("doc_id", "text_hash", "size", "d.source", "source_size", "target", "first_word", "block_size").checkpoint()
 
-    # Slots start as ranges, which are dealt out before they unfold, so that a large source fills many tasks.
-    ranges = sources.filter("taken_blocks > 0").select("*", F.explode(
-        F.sequence(F.lit(0).cast("long"), F.col("taken_blocks") - 1, F.lit(_SPREAD).cast("long"))).alias("start"))
-    each = ranges.repartition("source", "start").select("*", F.explode(
-        F.sequence("start", F.least(F.col("start") + _SPREAD, F.col("taken_blocks")) - 1)).alias("turn"))
-    slot = permuted(F.col("first_slot") + F.col("turn"), F.col("slots"), F.lit(seed))
-    number = permuted(F.col("turn") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.coalesce("source", F.lit("")))
-    slots = each.select(slot.alias("slot"), "source", number.alias("block")) \
-        .select(F.floor(F.col("slot") / shard_slots).alias("shard"), "slot", "source", "block")
+    slots = draw_slots(sources.filter("taken_blocks > 0"), shard_slots, seed)
 
     first, last = F.col("first_word"), F.col("first_word") + F.col("size")
     piece = documents.filter("size > 0").select("*", F.explode(

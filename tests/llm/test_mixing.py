@@ -44,12 +44,45 @@ def test_word_counts(spark):
     assert all(r.n == len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in rows)
 
 
+def test_shards_draw_multinomial_counts_and_sources_keep_their_totals(spark):
+    taken, blocks = [6000, 3000, 900, 100, 1], [4000, 3000, 450, 100, 7]
+    starts = [sum(taken[:i]) for i in range(len(taken))]
+    sources = spark.createDataFrame([("abcde"[i], taken[i], blocks[i], starts[i], sum(taken)) for i in range(5)],
+                                    "source string, taken_blocks long, blocks long, first_slot long, slots long")
+    rows = mixing.draw_slots(sources, 100, seed=3).collect()
+    assert sorted(r.slot for r in rows) == list(range(sum(taken))) and all(r.shard == r.slot // 100 for r in rows)
+    for source, n, size in zip("abcde", taken, blocks, strict=True):
+        times = [0] * size
+        for r in rows:
+            if r.source == source:
+                times[r.block] += 1
+        assert sum(times) == n and max(times) - min(times) <= 1  # every block before any is taken again
+    per_shard = [sum(r.source == "a" for r in rows if r.shard == shard) for shard in range(100)]
+    spread = sum((n - 60) ** 2 for n in per_shard) / 100
+    assert 14 < spread < 38  # 24 for independent draws
+    assert mixing.draw_slots(sources, 100, seed=3).exceptAll(spark.createDataFrame(rows)).isEmpty()
+
+
+def taken_by_hand(slots, pieces):
+    """Words taken from each row, by walking through the slots of the mix one after the other."""
+    held = {}
+    for p in pieces:
+        held.setdefault((p.source, p.block), []).append(p)
+    taken = {}
+    for slot in slots:
+        for p in held[slot.source, slot.block]:
+            taken[p.source, p.first_word] = taken.get((p.source, p.first_word), 0) + p.words
+    return taken
+
+
 def test_blocks_and_texts(spark):
     texts = [prose(i, 10 + i * 37 % 400) for i in range(60)] + [*ODD_TEXTS, prose(3, 121), prose(3, 121)]
     ids = [*range(len(texts) - 2), 3, 3]
     docs = documents(spark, texts, doc_id=ids, source=[[None, "a", "b"][i % 3] for i in range(len(texts))]).withColumnRenamed("lang", "bucket")
     documents_, slots, pieces = mixing.plan_mix(docs, (3, 1, 2), 1.5, block_words=20, shard_slots=32)
     amounts = mixing.mixed_amounts(documents_, slots, pieces).collect()
+    by_hand = taken_by_hand(slots.collect(), pieces.collect())
+    assert all(r.taken == (by_hand.get((r.source, r.first_word), 0) if r["size"] else 0) for r in amounts)
     assert len(amounts) == len(texts) and all(0 <= r.taken <= 2 * r["size"] for r in amounts)
     assert sorted(str(r.doc_id) for r in amounts) == sorted(map(str, ids))
     for source in (None, "a", "b"):
