@@ -27,6 +27,8 @@ KINDS = ("assign", "access", "hex", "key", "endpoint")
 COMPLEMENTS = {"key": ("access",), "endpoint": ("assign", "access")}
 DEFAULT_REACH = 300
 MARK = "[SECRET]"
+#: Code points that redaction handles together.
+_PART = 4096
 
 
 def _running(values: Column, step: int = 256) -> Column:
@@ -135,14 +137,21 @@ def describe_spans(spans: Column) -> Column:
 def redact(text: Column, spans: Column, mark: str = MARK) -> Column:
     """The text with each stretch covered by ``spans`` (in text order) replaced by one mark; null stays null.
 
-    Each stretch costs one pass over the text.
+    The text is cut into parts of fixed length first, so the time does not grow with
+    the number of spans times the length of the text.
     """
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
+    def clean(part: Column, number: Column) -> Column:
+        opens = number.cast("long") * _PART
+        start = F.struct(F.lit("").alias("done"), opens.alias("at"))
+        cut = lambda s, *length: F.substring(part, (s["at"] - opens + 1).cast("int"), *(length or [F.lit(_PART)]))
 
-    def add(s: Column, x: Column) -> Column:
-        gap = F.substring(text, (s["at"] + 1).cast("int"), F.greatest(x["start"] - s["at"], F.lit(0)).cast("int"))
-        return F.struct(F.concat(s["done"], gap, F.when(x["start"] >= s["at"], F.lit(mark)).otherwise(F.lit(""))).alias("done"),
-                        F.greatest(s["at"], x["end"]).alias("at"))
+        def add(s: Column, x: Column) -> Column:
+            gap = cut(s, F.greatest(x["start"] - s["at"], F.lit(0)).cast("int"))
+            return F.struct(F.concat(s["done"], gap, F.when(x["start"] >= s["at"], F.lit(mark)).otherwise(F.lit(""))).alias("done"),
+                            F.greatest(s["at"], x["end"]).alias("at"))
 
-    rest = lambda s: F.concat(s["done"], F.substring(text, (s["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, add, rest)).otherwise(text)
+        touching = F.filter(spans, lambda x: (x["start"] < opens + _PART) & (x["end"] > opens))
+        return F.aggregate(touching, start, add, lambda s: F.concat(s["done"], cut(s)))
+
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PART}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, F.array_join(F.transform(parts, clean), "")).otherwise(text)

@@ -2,6 +2,7 @@ import base64
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from codshield.llm import bpe, queries
@@ -44,6 +45,15 @@ def test_secrets_go_and_documents_stay(spark):
     assert [(r.text, r.n_chars) for r in rows] == [("x [SECRET].", 11), ("clean", 5), (None, None), ("", 0)]
 
 
+def test_columns_named_like_results_stay(spark):
+    names = ["score", "lang_pred", "secret_spans", "strong_spans"]
+    docs = documents(spark, [prose(1, 60), prose(2, 60) + f" {ACCESS}."], lang=["en", "xx"]).select("*", *[F.lit(7.5).alias(n) for n in names])
+    for name in ("language identification", "secrets"):
+        rows = stage(name)(spark, docs, "")
+        assert rows.columns == docs.columns
+        assert {(r.lang, *[r[n] for n in names]) for r in rows.collect()} == {("en", 7.5, 7.5, 7.5, 7.5), ("xx", 7.5, 7.5, 7.5, 7.5)}
+
+
 def test_every_stage_takes_an_empty_table(spark):
     for _, function in corpus_pipeline.STAGES:
         assert function(spark, documents(spark, []), "").count() == 0

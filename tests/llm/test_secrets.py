@@ -92,3 +92,19 @@ def test_job(spark, odd):
         assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(k == kind for k, _, _ in spans) for kind in BASE)
         joined = ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
         assert r.base_sha256 == hashlib.sha256(joined.encode()).hexdigest() and set(joined.split(",")) - {""} <= set(r.spans.split(","))
+
+
+def test_redaction_across_parts(spark):
+    text = "".join(f"é{n} 🙂 " for n in range(3000))
+    spans = [(0, 3), (5, 9), (9, 12), (10, 5000), (8190, 8192), (8192, 8200), (12_288, 12_290), (len(text) - 2, len(text))]
+    want, at = "", 0
+    for start, end in spans:
+        want, at = want + text[at:start] + ("[SECRET]" if start >= at else ""), max(at, end)
+    table = spark.createDataFrame([(text, [(s, 0, e) for s, e in spans])], "text string, spans array<struct<start: long, place: int, end: long>>")
+    assert table.select(secrets.redact(F.col("text"), F.col("spans"))).first()[0] == want + text[at:]
+
+
+def test_many_secrets_in_a_long_text(spark):
+    text = "\n".join(f"{n:032x}" for n in range(90_000))  # 3 MB of made-up hashes
+    out = secrets.scan_secrets(documents(spark, [text])).select(secrets.redact(F.col("text"), F.col("secret_spans"))).first()[0]
+    assert out == "\n".join(["[SECRET]"] * 90_000)
