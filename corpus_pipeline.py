@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codshield.llm import bpe, language, mixing, queries, secrets, simhash
@@ -17,17 +17,26 @@ from codshield.llm.frames import read_corpus_table
 from codshield.session import work_dir
 
 
+def _as_rows(docs: DataFrame) -> DataFrame:
+    """Documents in one column ``row``, so that no column of theirs meets an operator's result of the same name."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
+def _with(rows: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The documents of ``_as_rows`` again, with some columns changed."""
+    return rows.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Label each document with its language, learned from the labelled ones; documents in none go (null or no letters).
+    """Label documents without a language, as learned from the labelled ones; those in none go (null or no letters).
 
     If no document is labelled, those with letters stay as they are.
     """
     profiles = language.fit_profiles(docs)
     if not profiles.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, profiles)
-    known = found.filter(F.col("lang_pred") != language.UNDETERMINED).withColumn("lang", F.col("lang_pred"))
-    return known.select(docs.columns)
+    found = language.identify(_as_rows(docs), profiles, "row.text").filter(F.col("lang_pred") != language.UNDETERMINED)
+    return _with(found, docs.columns, lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -45,8 +54,9 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace every secret by a mark; all documents stay."""
-    clean = secrets.scan_secrets(docs).withColumn("text", secrets.redact(F.col("text"), F.col("secret_spans")))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = secrets.scan_secrets(_as_rows(docs), "row.text")
+    clean = found.withColumn("clean", secrets.redact(F.col("row.text"), F.col("secret_spans")))
+    return _with(clean, docs.columns, text=F.col("clean"), n_chars=F.length("clean").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
