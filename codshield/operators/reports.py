@@ -1,8 +1,9 @@
 """Descriptive reports over clean orders: where returns concentrate and how they trend.
 
-All reports aggregate before they window: a daily (tier, day) table is tiny next
-to the orders, so the rolling windows run on a bounded table.  Rates are exact
-integer ratios rounded half away from zero.
+The reports add up daily totals per cohort (:func:`cohort_totals`), a table that is
+tiny next to the orders and that can be kept current as orders arrive; only
+:func:`cohort_slice` reads orders.  Rates are exact integer ratios rounded half away
+from zero.
 """
 
 from __future__ import annotations
@@ -27,11 +28,18 @@ RISKY_COHORT = {
 }
 
 
-def cohort_rto_stats(orders: DataFrame, keys: Sequence[str] = COHORT_KEYS) -> DataFrame:
+def cohort_totals(orders: DataFrame) -> DataFrame:
+    """Orders, RTOs, orders without an outcome and order value per day and cohort."""
+    return orders.groupBy(F.to_date("order_date").alias("order_day"), *COHORT_KEYS).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(is_rto()).cast("long").alias("rtos"),
+        F.count(F.when(F.col("rto_status").isNull(), 1)).alias("unresolved_orders"), F.sum("order_value_inr").alias("order_value_inr"))
+
+
+def cohort_rto_stats(totals: DataFrame, keys: Sequence[str] = COHORT_KEYS) -> DataFrame:
     """Orders, RTOs, rate, mean value and loss for every cohort with an order."""
-    agg = orders.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum(is_rto()).cast("long").alias("rto_count"),
+    agg = totals.groupBy(*keys).agg(
+        F.sum("orders").alias("order_count"),
+        F.sum("rtos").alias("rto_count"),
         F.sum("order_value_inr").alias("_value_sum"),
     )
     return agg.select(
@@ -48,9 +56,9 @@ def wald_lower_bound_pct(k: str, n: str) -> F.Column:
     return F.round(F.lit(100.0) * (r - F.lit(WALD_Z) * F.sqrt(r * (F.lit(1.0) - r) / F.col(n))), 2)
 
 
-def significant_cohorts(orders: DataFrame, min_orders: int = 1000) -> DataFrame:
+def significant_cohorts(totals: DataFrame, min_orders: int = 1000) -> DataFrame:
     """Cohorts with at least ``min_orders`` orders, with the 95% Wald lower bound."""
-    stats = cohort_rto_stats(orders).filter(F.col("order_count") >= min_orders)
+    stats = cohort_rto_stats(totals).filter(F.col("order_count") >= min_orders)
     return stats.select(
         *COHORT_KEYS, "order_count", "rto_count", "rto_rate_pct",
         wald_lower_bound_pct("rto_count", "order_count").alias("rto_rate_lower_bound_95ci_pct"),
@@ -58,20 +66,19 @@ def significant_cohorts(orders: DataFrame, min_orders: int = 1000) -> DataFrame:
     )
 
 
-def top_risk_cohorts(orders: DataFrame, min_orders: int = 1000, top_n: int = 5) -> DataFrame:
+def top_risk_cohorts(totals: DataFrame, min_orders: int = 1000, top_n: int = 5) -> DataFrame:
     """The ``top_n`` significant cohorts with the highest rounded rate, ties by key."""
-    ranked = significant_cohorts(orders, min_orders).orderBy(F.desc("rto_rate_pct"), *COHORT_KEYS)
+    ranked = significant_cohorts(totals, min_orders).orderBy(F.desc("rto_rate_pct"), *COHORT_KEYS)
     return ranked.limit(top_n)
 
 
-def daily_tier_stats(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("city_tier", F.to_date("order_date").alias("order_day")).agg(
-        F.count(F.lit(1)).alias("daily_orders"), F.sum(is_rto()).cast("long").alias("daily_rtos"))
+def daily_tier_stats(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("city_tier", "order_day").agg(F.sum("orders").alias("daily_orders"), F.sum("rtos").alias("daily_rtos"))
 
 
-def rolling_rto_trend(orders: DataFrame, rows: int = 7) -> DataFrame:
+def rolling_rto_trend(totals: DataFrame, rows: int = 7) -> DataFrame:
     """Daily rate per tier with a rolling rate over the row and up to ``rows - 1`` before it."""
-    daily = daily_tier_stats(orders)
+    daily = daily_tier_stats(totals)
     w = Window.partitionBy("city_tier").orderBy("order_day")
     frame = w.rowsBetween(-(rows - 1), 0)
     out = (
@@ -88,13 +95,13 @@ def rolling_rto_trend(orders: DataFrame, rows: int = 7) -> DataFrame:
     )
 
 
-def rolling_calendar_rate(orders: DataFrame, days: int = 7, rise_pp: float = 3.0) -> DataFrame:
+def rolling_calendar_rate(totals: DataFrame, days: int = 7, rise_pp: float = 3.0) -> DataFrame:
     """Rolling rate over calendar days, empty days filled with 0, and a rise flag.
 
     A per-tier day spine from the first to the last order day is exploded from
     the daily table (bounded by the calendar), so the row frame spans days.
     """
-    daily = daily_tier_stats(orders)
+    daily = daily_tier_stats(totals)
     spine = daily.groupBy("city_tier").agg(F.min("order_day").alias("_lo"), F.max("order_day").alias("_hi")).select(
         "city_tier", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("order_day"))
     filled = spine.join(daily, ["city_tier", "order_day"], "left").select(
@@ -116,18 +123,17 @@ def rolling_calendar_rate(orders: DataFrame, days: int = 7, rise_pp: float = 3.0
     )
 
 
-def loss_by_grain(orders: DataFrame) -> DataFrame:
+def loss_by_grain(totals: DataFrame) -> DataFrame:
     """Orders, RTOs, rate and loss overall, by payment method and by tier, in one scan.
 
     Grouping sets expand each row once per grain.  The Overall row is re-derived
     with a global aggregate over the (tiny) grouped result, so it exists even
     when there are no orders.
     """
-    base = orders.select("payment_method", "city_tier", is_rto().alias("_rto"))
-    gs = base.groupingSets(
+    gs = totals.select("payment_method", "city_tier", "orders", "rtos").groupingSets(
         [[], ["payment_method"], ["city_tier"]], "payment_method", "city_tier"
     ).agg(
-        F.count(F.lit(1)).alias("total_orders"), F.sum("_rto").cast("long").alias("total_rtos"),
+        F.sum("orders").alias("total_orders"), F.sum("rtos").alias("total_rtos"),
         F.grouping_id().alias("_gid"),
     )
     per_grain = gs.filter(F.col("_gid") != 3).select(
@@ -162,17 +168,23 @@ def cohort_slice(orders: DataFrame, predicate: Mapping[str, Sequence[str]] | Non
         "order_id", *COHORT_KEYS, "order_value_inr", "rto_status")
 
 
-def rto_rate_profile(orders: DataFrame, cohort: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+def rto_rate_profile(totals: DataFrame, cohort: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Overall, CoD, prepaid and one-cohort rates in one row (one scan, one global aggregate)."""
     in_cohort = slice_predicate(RISKY_COHORT if cohort is None else cohort)
-    rto = is_rto().cast("double")
-    return orders.agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.avg(rto).alias("overall_rto_rate"),
-        F.avg(F.when(F.col("payment_method") == "CoD", rto)).alias("cod_rto_rate"),
-        F.avg(F.when(F.col("payment_method") == "Prepaid", rto)).alias("prepaid_rto_rate"),
-        F.count(F.when(in_cohort, F.lit(1))).alias("cohort_orders"),
-        F.avg(F.when(in_cohort, rto)).alias("cohort_rto_rate"),
+
+    def count(where: F.Column = F.lit(True)) -> F.Column:
+        return F.coalesce(F.sum(F.when(where, F.col("orders"))), F.lit(0))
+
+    def rate(where: F.Column = F.lit(True)) -> F.Column:
+        return F.try_divide(F.sum(F.when(where, F.col("rtos"))).cast("double"), count(where))
+
+    return totals.agg(
+        count().alias("total_orders"),
+        rate().alias("overall_rto_rate"),
+        rate(F.col("payment_method") == "CoD").alias("cod_rto_rate"),
+        rate(F.col("payment_method") == "Prepaid").alias("prepaid_rto_rate"),
+        count(in_cohort).alias("cohort_orders"),
+        rate(in_cohort).alias("cohort_rto_rate"),
     )
 
 

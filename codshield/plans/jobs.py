@@ -23,7 +23,7 @@ from codshield.streaming import jobs as sj
 from codshield.streaming import cohorts, shoppers
 from codshield.streaming.upsert import table_exists
 from codshield.sources.sinks import export_csv, publish
-from codshield.sources.tables import read_table, stream_source, table_path
+from codshield.sources.tables import read_table, source_version, stream_source, table_path
 
 
 def raw_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,7 +31,26 @@ def raw_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.clean_orders(raw_orders(spark, base_dir))
+    """Clean orders as stored, once the files that have come since the last job are merged in."""
+    paths = feed_paths(spark, "orders", base_dir)
+    sj.upsert_orders(spark, stream_source(spark, base_dir, "shop_orders"), paths)
+    if not table_exists(spark, paths.table):  # no file has come yet
+        return cleaning.clean_orders(raw_orders(spark, base_dir))
+    return sj.read_clean_orders(spark, paths).select(*cleaning.CLEAN_ORDER_COLUMNS)
+
+
+def cohort_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily totals per cohort as stored, once the files that have come since the last job are added."""
+    paths = feed_paths(spark, "cohort_totals", base_dir)
+    cohorts.keep_cohort_totals(spark, stream_source(spark, base_dir, "shop_orders"), paths)
+    if not table_exists(spark, f"{paths.table}/totals"):
+        return reports.cohort_totals(cleaning.clean_orders(raw_orders(spark, base_dir)))
+    return cohorts.read_cohort_totals(spark, paths)
+
+
+def feed_paths(spark: SparkSession, name: str, base_dir: str) -> sj.StreamPaths:
+    """Folders of a table that follows the order feed; a feed of one file that is replaced starts a new table."""
+    return stream_paths(spark, name, f"{base_dir.rstrip('/')}{source_version(spark, base_dir, 'shop_orders')}")
 
 
 def published(spark: SparkSession, base_dir: str, name: str, table: DataFrame) -> DataFrame:
@@ -46,8 +65,11 @@ def _folder_key(base_dir: str) -> str:
 # ---- ingest and contract -------------------------------------------------------------------
 
 def ingest_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean order table: latest version per order, canonical texts, calendar columns."""
-    return published(spark, base_dir, "clean_orders", cleaning.clean_orders(raw_orders(spark, base_dir), per_column=False))
+    """Clean order table: latest version per order, canonical texts, calendar columns.
+
+    Stored in folders by order day, with the quarantined orders and their reason beside the clean ones.
+    """
+    return clean(spark, base_dir)
 
 
 def export_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,31 +94,31 @@ def time_of_day_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- descriptive reports -------------------------------------------------------------------
 
 def report_top_risk_cohorts(spark: SparkSession, base_dir: str, min_orders: int = 1000) -> DataFrame:
-    return reports.top_risk_cohorts(clean(spark, base_dir), min_orders=min_orders)
+    return reports.top_risk_cohorts(cohort_totals(spark, base_dir), min_orders=min_orders)
 
 
 def report_rolling_rto_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.rolling_rto_trend(clean(spark, base_dir))
+    return reports.rolling_rto_trend(cohort_totals(spark, base_dir))
 
 
 def report_loss_by_grain(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.loss_by_grain(clean(spark, base_dir))
+    return reports.loss_by_grain(cohort_totals(spark, base_dir))
 
 
 def rolling_calendar_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.rolling_calendar_rate(clean(spark, base_dir))
+    return reports.rolling_calendar_rate(cohort_totals(spark, base_dir))
 
 
 def cohort_rto_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.cohort_rto_stats(clean(spark, base_dir))
+    return reports.cohort_rto_stats(cohort_totals(spark, base_dir))
 
 
 def significant_cohorts(spark: SparkSession, base_dir: str, min_orders: int = 1000) -> DataFrame:
-    return reports.significant_cohorts(clean(spark, base_dir), min_orders=min_orders)
+    return reports.significant_cohorts(cohort_totals(spark, base_dir), min_orders=min_orders)
 
 
 def rto_rate_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.rto_rate_profile(clean(spark, base_dir))
+    return reports.rto_rate_profile(cohort_totals(spark, base_dir))
 
 
 def cohort_slice(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -551,12 +573,7 @@ def stream_ingest_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_upsert_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    paths = stream_paths(spark, "upsert_orders", base_dir)
-    sj.upsert_orders(spark, stream_source(spark, base_dir, "shop_orders"), paths)
-    schema = ("order_id string, user_id string, order_date timestamp_ntz, city_tier string, item_category string, "
-              "payment_method string, order_value_inr bigint, rto_status boolean, ingested_at timestamp_ntz")
-    return _read_or_empty(spark, paths.table, schema,
-                          lambda: sj.read_clean_orders(spark, paths).select(*sj.ORDER_TABLE_COLUMNS))
+    return clean(spark, base_dir).select(*sj.ORDER_TABLE_COLUMNS)
 
 
 def stream_checkout_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -597,11 +614,7 @@ def stream_shopper_risk_profile(spark: SparkSession, base_dir: str, review_refus
 
 
 def refresh_cohort_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    paths = stream_paths(spark, "cohort_totals", base_dir)
-    cohorts.keep_cohort_totals(spark, stream_source(spark, base_dir, "shop_orders"), paths)
-    schema = ("order_day date, payment_method string, city_tier string, item_category string, time_of_day string, orders long, rtos long, "
-              "unresolved_orders long, order_value_inr long")
-    return _read_or_empty(spark, f"{paths.table}/totals", schema, lambda: cohorts.read_cohort_totals(spark, paths))
+    return cohort_totals(spark, base_dir)
 
 
 # ---- approximate aggregates and the scheduled refresh --------------------------------------

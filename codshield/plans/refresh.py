@@ -91,7 +91,7 @@ def end_to_end_refresh(spark: SparkSession, base_dir: str, run_dir: str,
         write_table(policy.guardrail_audit(frame, actions), f"{out}/reports/guardrail_audit")
 
     def report():
-        c = clean()
+        c = reports.cohort_totals(clean()).checkpoint()
         write_table(reports.top_risk_cohorts(c), f"{out}/reports/top_risk_cohorts")
         write_table(reports.rolling_rto_trend(c), f"{out}/reports/rolling_rto_trend")
         write_table(reports.loss_by_grain(c), f"{out}/reports/loss_by_grain")

@@ -47,12 +47,24 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder, or None if nothing is there."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p) if fs.exists(p) else None
+
+
 def stream_source(spark: SparkSession, base_dir: str, name: str) -> str:
     """Path a file stream can watch for a table: its directory, or a glob for a one-file table."""
     path = table_path(base_dir, name)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
-        return path
-    return path + "*"
+    status = _status(spark, path)
+    return path if status is not None and status.isDirectory() else path + "*"
+
+
+def source_version(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Differs when a one-file table has been replaced.
+
+    A directory only gains files, which a stream over it finds by itself, so it keeps one version.
+    """
+    status = _status(spark, table_path(base_dir, name))
+    return "" if status is None or status.isDirectory() else f"{status.getModificationTime()}-{status.getLen()}"

@@ -73,25 +73,30 @@ def _checked_orders(batch: DataFrame) -> DataFrame:
 def upsert_orders(spark: SparkSession, source: str, paths: StreamPaths, max_files: int | None = None):
     """Keep the clean order table current; an order whose latest version is invalid is quarantined.
 
-    The table keeps each order's latest version with ``is_valid`` and
-    ``reason``: the clean orders are its valid rows, the quarantine its invalid ones.
+    The table keeps each order's latest version with ``is_valid`` and ``reason``: the
+    clean orders are its valid rows, the quarantine its invalid ones, with the texts that
+    no canonical value stands for.  Its files lie in folders by order day.
+    The stream's checkpoint lists the files of the feed that are merged in, so each is
+    cleaned once.
     """
     stream = read_stream(spark, source, "shop_orders", max_files)
+    texts = ["city_tier", "item_category", "payment_method"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = _checked_orders(batch).select(*cleaning.CLEAN_ORDER_COLUMNS, "is_valid", "reason") \
-            .withColumn("order_day", F.to_date("order_date"))
-        upsert(rows, paths.table, ["order_id"], "ingested_at")
+        checked = _checked_orders(batch.withColumns({f"_{c}": F.col(c) for c in texts}))
+        rows = checked.withColumns({c: F.coalesce(c, f"_{c}") for c in texts}) \
+            .select(*cleaning.CLEAN_ORDER_COLUMNS, "is_valid", "reason", F.to_date("order_date").alias("order_day"))
+        upsert(rows, paths.table, ["order_id"], "ingested_at", ["order_day"])
 
     return run_available(stream.writeStream.foreachBatch(write), paths.checkpoint)
 
 
 def read_clean_orders(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_current(spark, paths.table).filter(F.col("is_valid"))
+    return read_current(spark, paths.table, per_column=True).filter(F.col("is_valid"))
 
 
 def read_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_current(spark, paths.table).filter(~F.col("is_valid"))
+    return read_current(spark, paths.table, per_column=True).filter(~F.col("is_valid"))
 
 
 def checkout_decisions(spark: SparkSession, source: str, paths: StreamPaths, actions: list[Action],

@@ -71,28 +71,39 @@ def _switch_version(spark: SparkSession, path: str, number: int, content: dict)
         raise RuntimeError(f"version {number} of {path} was published by another writer")
 
 
-def _latest_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _latest_rows(df: DataFrame, keys: Sequence[str], per_column: bool = False) -> DataFrame:
     """Per key the row with the largest version."""
+    if per_column:
+        return df.groupBy(*keys).agg(*[F.max_by(c, _VERSION).alias(c) for c in df.columns if c not in keys]).select(*df.columns)
     return df.groupBy(*keys).agg(F.max_by(F.struct(*df.columns), F.col(_VERSION)).alias("_r")).select("_r.*")
 
 
 def _read_runs(spark: SparkSession, path: str, content: dict, runs: Sequence[dict]) -> DataFrame:
     schema = StructType.fromJson(content["schema"])
-    return spark.read.schema(schema).parquet(*[f"{path}/{r['name']}" for r in runs])
+    read = lambda *paths: spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    paths = [f"{path}/{r['name']}" for r in runs]
+    # Spark finds partition folders below one root only.
+    return reduce(DataFrame.union, map(read, paths)) if content.get("partition_by") else read(*paths)
 
 
-def upsert(batch: DataFrame, path: str, keys: Sequence[str], version: Column | str) -> None:
-    """Merge ``batch`` into the table at ``path``: per key the row with the largest version counts."""
+def upsert(batch: DataFrame, path: str, keys: Sequence[str], version: Column | str, partition_by: Sequence[str] = ()) -> None:
+    """Merge ``batch`` into the table at ``path``: per key the row with the largest version counts.
+
+    With ``partition_by`` the files of each run lie in folders by these columns.
+    """
     spark = batch.sparkSession
 
     def write(rows: DataFrame, size_class: int) -> dict:
         name = f"run-{uuid4().hex}"
-        _latest_rows(rows, keys).write.parquet(f"{path}/{name}")
+        latest = _latest_rows(rows, keys)
+        if partition_by:  # few files in each folder, and a large folder is still written by several tasks
+            latest = latest.hint("rebalance", *[F.col(c) for c in partition_by])
+        latest.write.partitionBy(*partition_by).parquet(f"{path}/{name}")
         return {"name": name, "size_class": size_class}
 
     rows = batch.withColumn(_VERSION, F.col(version) if isinstance(version, str) else version)
     number, content = _latest_version(spark, path)
-    content = content or {"keys": list(keys), "schema": json.loads(rows.schema.json()), "runs": []}
+    content = content or {"keys": list(keys), "schema": json.loads(rows.schema.json()), "partition_by": list(partition_by), "runs": []}
     content["runs"].append(write(rows, 0))
     _switch_version(spark, path, number + 1, content)
     size_class = 0
@@ -104,11 +115,14 @@ def upsert(batch: DataFrame, path: str, keys: Sequence[str], version: Column | s
         size_class += 1
 
 
-def read_current(spark: SparkSession, path: str, where: Column | None = None, within: DataFrame | None = None) -> DataFrame:
+def read_current(spark: SparkSession, path: str, where: Column | None = None, within: DataFrame | None = None,
+                 per_column: bool = False) -> DataFrame:
     """The latest row of each key.
 
     ``where`` (a condition on key columns) and ``within`` (a table of some of the key
-    columns) narrow the rows before they are merged.
+    columns) narrow the rows before they are merged.  ``per_column`` merges each column
+    by itself, so only those that a query uses are read; it is for tables in which rows
+    equal in key and version are copies.
     """
     _, content = _latest_version(spark, path)
     if content is None:
@@ -119,7 +133,7 @@ def read_current(spark: SparkSession, path: str, where: Column | None = None, wi
     if within is not None:
         other = within.distinct().toDF(*[f"_{c}" for c in within.columns])
         rows = rows.join(other, reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in within.columns)), "left_semi")
-    return (rows if len(content["runs"]) == 1 else _latest_rows(rows, content["keys"])).drop(_VERSION)
+    return (rows if len(content["runs"]) == 1 else _latest_rows(rows, content["keys"], per_column)).drop(_VERSION)
 
 
 def append_new(batch: DataFrame, path: str, key: str, partition_col: str, lookback: Column | None = None) -> None:

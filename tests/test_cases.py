@@ -50,7 +50,7 @@ def test_significant_cohort_floor_and_bound(spark):
     day = dt.datetime(2024, 3, 1, 10)
     rows = [(f"A{i}", "CoD", "Tier 3", "Toys", "Morning", 500, i < 150, day) for i in range(1000)]
     rows += [(f"B{i}", "CoD", "Tier 1", "Toys", "Morning", 500, True, day) for i in range(999)]
-    got = reports.significant_cohorts(_orders(spark, rows)).collect()
+    got = reports.significant_cohorts(reports.cohort_totals(_orders(spark, rows))).collect()
     assert len(got) == 1
     assert (got[0].rto_rate_pct, got[0].rto_rate_lower_bound_95ci_pct) == (15.0, 12.79)
 
@@ -58,14 +58,14 @@ def test_significant_cohort_floor_and_bound(spark):
 def test_rolling_trend_change_uses_previous_rounded_rate(spark):
     rows = [(f"a{i}", "CoD", "Tier 1", "Toys", "Morning", 500, i < 1, dt.datetime(2024, 1, 1, 9)) for i in range(3)]
     rows += [(f"b{i}", "CoD", "Tier 1", "Toys", "Morning", 500, i < 2, dt.datetime(2024, 1, 2, 9)) for i in range(3)]
-    got = reports.rolling_rto_trend(_orders(spark, rows)).orderBy("order_day").collect()
+    got = reports.rolling_rto_trend(reports.cohort_totals(_orders(spark, rows))).orderBy("order_day").collect()
     assert [r.daily_rto_rate_pct for r in got] == [33.33, 66.67]
     assert [r.rolling_7d_rto_rate_pct for r in got] == [33.33, 50.0]
     assert [r.rolling_rate_change_vs_prior_day_pp for r in got] == [None, 16.67]
 
 
 def test_loss_by_grain_keeps_overall_row_on_empty_input(spark):
-    got = reports.loss_by_grain(_orders(spark, [])).collect()
+    got = reports.loss_by_grain(reports.cohort_totals(_orders(spark, []))).collect()
     assert len(got) == 1 and got[0].grain == "Overall" and got[0].total_orders == 0 and got[0].rto_rate_pct is None
 
 

@@ -84,11 +84,11 @@ def test_calendar_rate_equals_row_rate_without_gaps(spark):
                          dt.datetime(2024, 2, 1, 10) + dt.timedelta(days=d)))
     schema = ("order_id string, payment_method string, city_tier string, item_category string, time_of_day string, "
               "order_value_inr long, rto_status boolean, order_date timestamp_ntz")
-    orders = spark.createDataFrame(rows, schema)
+    totals = reports.cohort_totals(spark.createDataFrame(rows, schema))
     a = {r.order_day: (r.rolling_7d_orders, r.rolling_7d_rto_rate_pct, r.rolling_rate_change_vs_prior_day_pp)
-         for r in reports.rolling_rto_trend(orders).collect()}
+         for r in reports.rolling_rto_trend(totals).collect()}
     b = {r.order_day: (r.rolling_7d_orders, r.rolling_7d_rto_rate_pct, r.change_pp)
-         for r in reports.rolling_calendar_rate(orders).collect()}
+         for r in reports.rolling_calendar_rate(totals).collect()}
     assert a == b
 
 

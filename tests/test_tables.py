@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from codshield.functions.columns import canonical_tier
 from codshield.operators import cleaning, reports
+from codshield.plans import jobs
 from codshield.sources.sinks import export_csv
 from codshield.streaming import cohorts
-from codshield.streaming.jobs import StreamPaths
+from codshield.streaming.jobs import StreamPaths, read_quarantine
 
 
 def _totals_at_once(orders):
@@ -38,9 +41,41 @@ def test_cohort_totals_follow_any_order_of_deliveries(spark, sf001, scratch):
         cohorts.keep_cohort_totals(spark, f"{scratch}/feed", paths, max_files=1)
         so_far = spark.read.parquet(f"{scratch}/feed")
         assert _rows(cohorts.read_cohort_totals(spark, paths)) == _rows(_totals_at_once(so_far))
-    totals = cohorts.read_cohort_totals(spark, paths).groupBy(*reports.COHORT_KEYS).agg(F.sum("orders"), F.sum("rtos"))
-    stats = reports.cohort_rto_stats(cleaning.clean_orders(so_far)).select(*reports.COHORT_KEYS, "order_count", "rto_count")
-    assert _rows(totals) == _rows(stats)
+    stats = reports.cohort_rto_stats(cohorts.read_cohort_totals(spark, paths))
+    assert _rows(stats) == _rows(reports.cohort_rto_stats(reports.cohort_totals(cleaning.clean_orders(so_far))))
+
+
+def test_jobs_read_stored_orders_and_merge_new_files(spark, sf001, scratch):
+    feed = f"{scratch}/shop_orders.parquet"
+    orders = spark.read.parquet(f"{sf001}/shop_orders.parquet")
+    orders.filter("ingested_at < '2024-07-01'").coalesce(1).write.parquet(feed)
+    first = jobs.ingest_orders(spark, scratch)
+    stored = set(first.inputFiles())
+    assert _rows(first) == _rows(cleaning.clean_orders(spark.read.parquet(feed)))
+    assert all("/order_day=2024-" in f for f in stored)
+    # A later job reads what is stored and cleans nothing again.
+    for job in (jobs.ingest_orders, jobs.scorecard_risk, jobs.cohort_slice):
+        assert set(job(spark, scratch).inputFiles()) <= stored
+    assert not any("shop_orders" in f for f in jobs.report_loss_by_grain(spark, scratch).inputFiles())
+
+    late = orders.filter("ingested_at < '2024-07-01'").limit(40).withColumns({
+        "ingested_at": F.lit("2025-01-01").cast("timestamp_ntz"), "city_tier": F.lit(" Tier 9"), "order_date": F.lit("2024-12-30").cast("timestamp_ntz")})
+    orders.filter("ingested_at >= '2024-07-01'").union(late).coalesce(1).write.mode("append").parquet(feed)
+    second = jobs.ingest_orders(spark, scratch)
+    assert stored < set(second.inputFiles())
+    whole = spark.read.parquet(feed)
+    assert _rows(second) == _rows(cleaning.clean_orders(whole))
+    held = read_quarantine(spark, jobs.feed_paths(spark, "orders", scratch)).select("order_id", "reason", "city_tier", "order_date")
+    assert _rows(held) == _rows(cleaning.quarantined_orders(whole).select("order_id", "reason", *[
+        F.when(F.col("reason") == "unknown_city_tier", F.col("city_tier")).otherwise(canonical_tier("city_tier"))], "order_date"))
+    assert held.filter("city_tier = ' Tier 9'").count() == late.select("order_id").distinct().count()
+
+
+def test_a_replaced_feed_file_starts_anew(spark, sf001, scratch):
+    orders = pq.read_table(f"{sf001}/shop_orders.parquet")
+    for size in (50, 20):
+        pq.write_table(orders.slice(0, size), f"{scratch}/shop_orders.parquet")
+        assert jobs.ingest_orders(spark, scratch).count() == cleaning.clean_orders(spark.read.parquet(f"{scratch}/shop_orders.parquet")).count()
 
 
 def test_export_keeps_every_value_and_the_order(spark, scratch):

@@ -114,7 +114,7 @@ def test_policies_fall_back_to_the_heuristic_without_scores(spark, sf001, monkey
 
 
 def test_published_tables_are_the_same_after_a_second_run(spark, sf001):
-    for job in (jobs.ingest_orders, jobs.upsert_order_outcomes, jobs.build_checkout_sessions, jobs.current_shopper_profiles, jobs.compare_intervention_policies):
+    for job in (jobs.upsert_order_outcomes, jobs.build_checkout_sessions, jobs.current_shopper_profiles, jobs.compare_intervention_policies):
         first, second = job(spark, sf001), job(spark, sf001)
         assert first.inputFiles() != second.inputFiles() and first.schema == second.schema
         assert first.exceptAll(second).isEmpty() and first.count() == second.count()
