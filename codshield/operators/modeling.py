@@ -11,10 +11,13 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -155,24 +158,38 @@ def complete_rows(frame: DataFrame) -> DataFrame:
 
 @dataclass
 class LogisticFit:
+    """Weights of the encoded features, in the order of ``FEATURE_NAMES``, and the intercept."""
+
     standardizer: Standardizer
-    model: object
+    weights: list[float]
+    intercept: float
 
     def coefficients(self) -> list[tuple[str, float]]:
-        coefs = [float(v) for v in self.model.coefficients.toArray()]
-        return list(zip(DISPLAY_NAMES, coefs)) + [("intercept", float(self.model.intercept))]
+        return list(zip(DISPLAY_NAMES, self.weights)) + [("intercept", self.intercept)]
+
+    def log_odds(self) -> Column:
+        """Over the columns that :func:`encode` adds."""
+        return reduce(add, [F.lit(w) * F.col(f"`{name}`") for name, w in zip(FEATURE_NAMES, self.weights)], F.lit(self.intercept))
 
     def probability(self, frame: DataFrame) -> DataFrame:
-        scored = self.model.transform(encode(frame, self.standardizer, impute=True))
-        return scored.withColumn("prob", vector_to_array("probability")[1])
+        return encode(frame, self.standardizer, impute=True).withColumn("prob", _logistic(self.log_odds()))
+
+    def towards(self, weights: Sequence[float], intercept: float, share: float) -> LogisticFit:
+        mix = lambda old, new: old + share * (float(new) - old)
+        return LogisticFit(self.standardizer, [mix(*pair) for pair in zip(self.weights, weights)], mix(self.intercept, intercept))
+
+
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
 
-def fit_logreg(frame: DataFrame, c: float = 0.5, max_iter: int = 1000, tol: float = 1e-8) -> LogisticFit:
+def fit_logreg(frame: DataFrame, c: float = 0.5, max_steps: int = 50, tol: float = 1e-13) -> LogisticFit:
     """L2 logistic regression minimising C sum w logloss + 0.5 ||b||^2, balanced class weights.
 
-    MLlib minimises (1/sum w) sum w logloss + regParam/2 ||b||^2, so
-    regParam = 1 / (C sum w); the features are pre-standardised and MLlib's
-    own standardisation is off, and the intercept is not penalised.
+    Newton's method: each step is a weighted ridge regression, which MLlib solves from one
+    pass over the rows, and a second pass takes the loss; a step that would raise it is
+    halved.  About eight steps do, where a first-order solver needs over a hundred passes.
+    It ends when a step lowers the loss by a share of no more than ``tol``.
     """
     rows = complete_rows(frame)
     std = Standardizer.fit(rows)
@@ -181,11 +198,46 @@ def fit_logreg(frame: DataFrame, c: float = 0.5, max_iter: int = 1000, tol: floa
     weight = F.lit(0.0)
     for label, m in counts.items():
         weight = F.when(F.col("label") == label, F.lit(n / (2.0 * m))).otherwise(weight)
-    data = encode(rows, std).select("features", "label", weight.alias("w")).checkpoint()  # the solver reads it once per pass
-    total_w = float(n)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w", regParam=1.0 / (c * total_w),
-                            elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
-    return LogisticFit(std, lr.fit(data))
+    data = encode(rows, std).select("features", *[f"`{name}`" for name in FEATURE_NAMES], "label", weight.alias("w")).checkpoint()
+
+    def step_rows(fit: LogisticFit) -> tuple[Column, Column]:
+        """Weight and target of each row in the regression of the next step."""
+        z = fit.log_odds()
+        p = _logistic(z)
+        curvature = F.greatest(F.col("w") * p * (1 - p), F.lit(1e-12))
+        return curvature, z + F.col("w") * (F.col("label") - p) / curvature
+
+    def judge(fit: LogisticFit) -> tuple[float, float]:
+        """The penalised loss, and MLlib's ``regParam`` for the next step.
+
+        MLlib divides the squared errors by the sum of their weights, and the penalty by
+        the standard deviation of the target.
+        """
+        z, (h, target) = fit.log_odds(), step_rows(fit)
+        loss = F.greatest(z, F.lit(0.0)) - F.col("label") * z + F.log1p(F.exp(-F.abs(z)))
+        t = data.agg(F.sum(F.col("w") * loss).alias("loss"), F.sum(h).alias("h"), F.sum(h * target).alias("ht"), F.sum(h * target * target).alias("htt")).first()
+        deviation = max(t.htt / t.h - (t.ht / t.h) ** 2, 0.0) ** 0.5
+        return t.loss + sum(v * v for v in fit.weights) / (2 * c), deviation / (c * t.h)
+
+    fit = LogisticFit(std, [0.0] * len(FEATURE_NAMES), 0.0)
+    loss, penalty = judge(fit)
+    for _ in range(max_steps):
+        h, target = step_rows(fit)
+        ridge = LinearRegression(labelCol="target", weightCol="h", regParam=penalty, standardization=False, solver="normal")
+        best = ridge.fit(data.select("features", target.alias("target"), h.alias("h")))
+        share, before = 1.0, loss
+        while True:
+            moved = fit.towards(best.coefficients.toArray(), best.intercept, share)
+            loss, penalty = judge(moved)
+            if loss <= before:
+                fit = moved
+                break
+            if share < 1e-3:  # no better point this way: only rounding is left
+                return fit
+            share /= 2
+        if before - loss <= tol * before:
+            break
+    return fit
 
 
 def coefficient_table(spark, fit: LogisticFit) -> DataFrame:

@@ -14,7 +14,7 @@ import hashlib
 import json
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,11 +84,11 @@ def scored_output(scored: DataFrame) -> DataFrame:
 
 def save(spark: SparkSession, models: TrainedModels, quality: DataFrame, scored_test: DataFrame,
          folder: str) -> None:
-    models.logistic.model.write().overwrite().save(f"{folder}/logistic")
     models.trees.model.write().overwrite().save(f"{folder}/trees")
     models.calibrator.write().overwrite().save(f"{folder}/calibrator")
     std = {"logistic": [models.logistic.standardizer.means, models.logistic.standardizer.scales],
-           "trees": [models.trees.standardizer.means, models.trees.standardizer.scales]}
+           "trees": [models.trees.standardizer.means, models.trees.standardizer.scales],
+           "logistic_weights": [models.logistic.weights, models.logistic.intercept]}
     spark.createDataFrame([(json.dumps(std),)], "standardizers string").write.mode("overwrite").json(
         f"{folder}/standardizers")
     quality = quality.checkpoint()
@@ -103,7 +103,7 @@ def save(spark: SparkSession, models: TrainedModels, quality: DataFrame, scored_
 
 def load(spark: SparkSession, folder: str) -> TrainedModels:
     std = json.loads(spark.read.json(f"{folder}/standardizers").first().standardizers)
-    logistic = ML.LogisticFit(ML.Standardizer(*std["logistic"]), LogisticRegressionModel.load(f"{folder}/logistic"))
+    logistic = ML.LogisticFit(ML.Standardizer(*std["logistic"]), *std["logistic_weights"])
     trees = ML.TreeFit(ML.Standardizer(*std["trees"]), GBTClassificationModel.load(f"{folder}/trees"))
     return TrainedModels(logistic, trees, IsotonicRegressionModel.load(f"{folder}/calibrator"))
 

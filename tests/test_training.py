@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,20 @@ def test_training_keeps_scores_metrics_and_thresholds(spark, sf001, monkeypatch)
     assert [r.importance for r in top] == sorted(importances.values(), reverse=True)[:4]
 
 
+def test_logistic_regression_equals_a_dense_solution(spark, sf001):
+    frame = jobs.model_feature_frame(spark, sf001).checkpoint()
+    fit = modeling.fit_logreg(frame)
+    data = modeling.encode(modeling.complete_rows(frame), fit.standardizer).select(*[f"`{n}`" for n in modeling.FEATURE_NAMES], "label").toPandas()
+    x, y = np.c_[data[modeling.FEATURE_NAMES].to_numpy(float), np.ones(len(data))], data.label.to_numpy(float)
+    w = len(y) / (2 * np.where(y == 1, y.sum(), (1 - y).sum()))
+    penalty, b = np.diag([2.0] * 38 + [0.0]), np.zeros(39)
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-x @ b))
+        b += np.linalg.solve(x.T @ (x * (w * p * (1 - p))[:, None]) + penalty, x.T @ (w * (y - p)) - penalty @ b)
+    assert [v for _, v in fit.coefficients()] == pytest.approx(list(b), abs=1e-6)
+    assert [name for name, _ in fit.coefficients()][-1] == "intercept"
+
+
 def test_backtest_scores_each_month_with_earlier_ones(spark, sf001):
     frame = modeling.model_feature_frame(jobs.clean(spark, sf001), keep=("order_date",)).filter("order_date < '2024-06-01'").checkpoint()
     found = {r.month: r for r in training.rolling_backtest_auc(frame).collect()}
