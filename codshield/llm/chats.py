@@ -8,6 +8,7 @@ conversation is then rendered with role markers.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -22,6 +23,7 @@ FOLLOWERS = {"start": ("system", "user"), "system": ("user",), "user": ("assista
 ENDINGS = {"start": ("user", "assistant"), "system": ("user", "assistant"), "user": ("assistant",), "assistant": ()}
 MERGE, INSERT, RELABEL = 2, 3, 4
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
+_MARKER = re.compile(r"<(\\*)\|im_")
 BLOCK_TURNS = 512
 _NEVER = 10**15
 
@@ -82,6 +84,14 @@ def choose_states(blocks: list[list[int]]) -> list[tuple[str, str]]:
     return path[::-1]
 
 
+def escape(text: str) -> str:
+    """The text with a backslash in every role marker, so that no turn can pass for another one.
+
+    Marks with backslashes get one more, so the text can be recovered.
+    """
+    return _MARKER.sub(r"<\\\1|im_", text)
+
+
 def render(texts: list[str | None], steps: tuple[Step, ...], entry: str, ending: tuple[str, ...] | None) -> str:
     """Turns with role markers; the last turn stays open unless ``ending`` says that the conversation ends here."""
     out, is_open = [], entry != "start"
@@ -97,7 +107,7 @@ def render(texts: list[str | None], steps: tuple[Step, ...], entry: str, ending:
         else:
             for role in filter(None, (step.insert, step.role)):
                 begin(role)
-        out.append(text or "")
+        out.append(escape(text or ""))
     for role in ending or ():
         begin(role)
     return "".join(out) + (CLOSE if ending is not None else "")
@@ -114,7 +124,7 @@ def format_chats(df: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn
     while no task holds more than a block.
 
     Turns go by number (null last), ties by role and text; repeated rows are
-    repeated turns.  A null or unknown role must be relabelled, a null text is
+    repeated turns.  Role markers inside a text are escaped.  A null or unknown role must be relabelled, a null text is
     empty, and turns without a conversation id form one conversation.  Other columns
     are not read.
     """

@@ -44,11 +44,24 @@ def ngram_codes(text: str) -> np.ndarray:
     return np.concatenate([c[solid], pairs[solid[:-1] | solid[1:]], triples[solid[1:-1]]])
 
 
+def slices(text: str) -> Iterator[str]:
+    """The text in parts of about ``_SLICE`` characters, cut behind what is no letter, so that every word stays whole."""
+    start = 0
+    while start < len(text):
+        gap = _NOT_LETTERS.search(text, start + _SLICE)
+        end = gap.end() if gap else len(text)
+        yield text[start:end]
+        start = end
+
+
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-gram codes of a text and their counts, a slice at a time so that memory stays bounded."""
-    codes, counts = np.unique(ngram_codes(text[:_SLICE]), return_counts=True)
-    for start in range(_SLICE, len(text), _SLICE):
-        more, times = np.unique(ngram_codes(text[start:start + _SLICE]), return_counts=True)
+    codes, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    for part in slices(text):
+        more, times = np.unique(ngram_codes(part), return_counts=True)
+        if not len(codes):
+            codes, counts = more, times
+            continue
         both, where = np.unique(np.concatenate([codes, more]), return_inverse=True)
         codes, counts = both, np.bincount(where, np.concatenate([counts, times])).astype(np.int64)
     return codes, counts
@@ -71,10 +84,9 @@ def fit_profiles(df: DataFrame, text_col: str = "text", lang_col: str = "lang",
                 return pa.RecordBatch.from_pydict({"lang": [lang] * len(codes), "gram": codes, "n": counts})
 
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                whole = text.as_py()
-                for start in range(0, len(whole), _SLICE):
-                    texts.setdefault(lang, []).append(whole[start:start + _SLICE])
-                    held[lang] = held.get(lang, 0) + min(_SLICE, len(whole) - start)
+                for part in slices(text.as_py()):
+                    texts.setdefault(lang, []).append(part)
+                    held[lang] = held.get(lang, 0) + len(part)
                     if held[lang] >= _SLICE:
                         yield flush(lang)
             yield from (flush(lang) for lang in list(texts) if texts[lang])

@@ -35,6 +35,9 @@ def test_ngram_counts_equal_plain_counts(monkeypatch):
     text = "It's the fox, the Fox! 42 über-fox x"
     expected = {code(g): n for g, n in slow_counts(text).items()}
     assert dict(zip(*map(np.ndarray.tolist, language.ngram_counts(text)), strict=True)) == expected
+    for size in range(1, 12):  # long texts are cut between words, so no n-gram is lost or made up
+        monkeypatch.setattr(language, "_SLICE", size)
+        assert dict(zip(*map(np.ndarray.tolist, language.ngram_counts(text)), strict=True)) == expected
     monkeypatch.setattr(language, "_SLICE", 7)
     codes, counts = language.ngram_counts("abcdefg" * 3)
     assert sorted(codes) == codes.tolist() and counts[codes == code("abc")] == 3
