@@ -26,6 +26,8 @@ from codshield.session import work_dir
 from codshield.streaming.upsert import table_exists
 
 GBT_TREES = 250
+#: Form in which models are saved; models saved in another one are trained anew.
+SAVED_FORM = 2
 
 
 @dataclass
@@ -48,7 +50,7 @@ def model_key(spark: SparkSession, orders_path: str, trees: int) -> str:
     about = spark.read.parquet(orders_path).select("_metadata.file_path", "_metadata.file_size",
                                                    F.col("_metadata.file_modification_time").cast("string")).distinct()
     files = sorted(map(list, about.collect()))
-    return hashlib.sha1(json.dumps([orders_path, files, trees]).encode()).hexdigest()[:16]
+    return hashlib.sha1(json.dumps([orders_path, files, trees, SAVED_FORM]).encode()).hexdigest()[:16]
 
 
 METRICS = ["roc_auc", "pr_auc", "precision", "recall", "f1", "brier"]
