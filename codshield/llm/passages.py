@@ -209,16 +209,14 @@ def find_repeats(df: DataFrame, text_col: str = "text") -> DataFrame:
             for key, data in zip(batch["text_key"], batch["data"], strict=True):
                 at, grams = find_anchors(data.as_py())
                 if len(at):
-                    first = np.zeros(len(at), np.int8)
-                    first[np.unique(grams, return_index=True)[1]] = 1
                     yield pa.RecordBatch.from_pydict({"text_key": pa.array([key.as_py()] * len(at), pa.binary()), "at": at,
-                                                      "gram": grams.view(np.int64), "first": first})
+                                                      "gram": grams.view(np.int64)})
 
     # Every branch below reads the same columns of this table, so that its one shuffle serves them all.
     texts = docs.groupBy("text_key").agg(F.first("data").alias("data"), F.count("*").alias("copies"))
-    anchors = texts.mapInArrow(anchors_of, "text_key binary, at long, gram long, first byte")
-    grams = anchors.groupBy("gram").agg(F.count("*").alias("n"), F.sum("first").alias("texts")).filter("n > 1")
-    shared = anchors.join(grams, "gram").select("text_key", "at", (F.col("texts") > CROWDED).alias("crowded"))
+    anchors = texts.mapInArrow(anchors_of, "text_key binary, at long, gram long")
+    grams = anchors.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = anchors.join(grams, "gram").select("text_key", "at", (F.col("n") > CROWDED).alias("crowded"))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -280,8 +278,9 @@ def find_repeats(df: DataFrame, text_col: str = "text") -> DataFrame:
                     "text_key": pa.array([key] * len(starts), pa.binary()), "at": [first + i for i in starts], "end": [first + i + PASSAGE for i in starts],
                     "digest": pa.array([blake2b(text[i:i + PASSAGE], digest_size=16).digest() for i in starts], pa.binary())})
 
-    # A gram that very many texts share, such as a licence line, would be too much for one task: its passages are spread by digest.
-    passages = around(crowded=True).mapInArrow(digests, "text_key binary, at long, end long, digest binary")
+    # A gram at very many anchors, such as a licence line or the frame of table rows, would be too much for one task: its
+    # anchors are dealt out one by one, since a single text can hold them all, and its passages by digest.
+    passages = around(crowded=True).repartition("text_key", "at").mapInArrow(digests, "text_key binary, at long, end long, digest binary")
     place = F.xxhash64("text_key", "at")  # neighbouring anchors name the same passage
     twice = passages.filter("digest is not null").groupBy("digest").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a <> b")
     often = passages.join(twice, "digest", "left_semi").select("text_key", "at", "end").union(passages.filter("digest is null").select("text_key", "at", "end"))

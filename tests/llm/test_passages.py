@@ -54,6 +54,15 @@ def test_equals_lookup_of_every_passage(spark, monkeypatch, sizes):
         assert bytes(rows[i].kept) == bytes(c for p, c in enumerate(data) if p not in gone)
 
 
+def test_one_text_with_a_gram_at_very_many_places(spark, monkeypatch):
+    monkeypatch.setattr(passages, "CROWDED", 100)
+    frame = "| a row of a long table with the same words in each line, as reports have them | "
+    rows = "".join(f"{frame}{i:06d}\n" for i in range(2000))
+    texts = [rows + prose(1, 60), "".join(f"{frame}{i:06d}\n" for i in range(1000, 1010)), prose(2, 60)]
+    found = {r.doc_id: [tuple(s) for s in r.removed] for r in passages.remove_repeats(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(3)] == slow_repeats(texts) and found[0] and found[1]
+
+
 def test_deep_shallow_order():
     r = random.Random(1)
     for letters, size in [(b"a", 40), (b"ab", 300), (b"abc", 30), (bytes(range(256)), 300)]:
