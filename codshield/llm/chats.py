@@ -13,7 +13,7 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: States are the role of the last turn; a conversation starts in the first.
@@ -37,17 +37,20 @@ class Step(NamedTuple):
     relabel: bool
 
 
-def _choices(state: str, role: str | None):
+@lru_cache(maxsize=1_000)
+def _choices(state: str, role: str | None) -> tuple[tuple[int, Step, str], ...]:
     """Legal steps for a turn after ``state``: cost, step and next state."""
+    found = []
     for new in FOLLOWERS[state]:
-        yield (RELABEL * (new != role), Step(None, new, False, new != role), new)
+        found.append((RELABEL * (new != role), Step(None, new, False, new != role), new))
         for later in FOLLOWERS[new]:
-            yield (INSERT + RELABEL * (later != role), Step(new, later, False, later != role), later)
+            found.append((INSERT + RELABEL * (later != role), Step(new, later, False, later != role), later))
     if state != "start":
-        yield (MERGE + RELABEL * (state != role), Step(None, state, True, state != role), state)
+        found.append((MERGE + RELABEL * (state != role), Step(None, state, True, state != role), state))
+    return tuple(found)
 
 
-@lru_cache(maxsize=100_000)
+@lru_cache(maxsize=5_000)
 def repair(roles: tuple[str | None, ...], entry: str) -> dict[str, tuple[int, tuple[Step, ...]]]:
     """Cheapest steps for a run of turns from state ``entry`` to each state it can end in; ties go to the first found."""
     reached: dict[str, tuple[int, tuple | None]] = {entry: (0, None)}
@@ -117,21 +120,20 @@ def format_chats(df: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn
                  text_col: str = "text") -> DataFrame:
     """Repair and render conversations given as one row per turn.
 
-    Returns ``conv_id, part, n_turns, n_merged, n_relabelled, n_inserted, cost,
-    rendered``: a row per conversation, or one per ``BLOCK_TURNS`` turn numbers of a
-    longer one, whose parts joined in order give its text.  Cost tables of the
-    blocks connect them, so the repair is the cheapest for the whole conversation
-    while no task holds more than a block.
+    Returns one row per conversation: ``conv_id, n_turns, n_merged, n_relabelled,
+    n_inserted, cost, rendered``.  Long conversations are repaired in blocks of
+    ``BLOCK_TURNS`` turns, whose cost tables connect them, so the repair is the
+    cheapest for the whole conversation.  The rendered text of one has to fit in a row.
 
     Turns go by number (null last), ties by role and text; repeated rows are
-    repeated turns.  Role markers inside a text are escaped.  A null or unknown role must be relabelled, a null text is
-    empty, and turns without a conversation id form one conversation.  Other columns
-    are not read.
+    repeated turns.  Role markers inside a text are escaped.  A null or unknown role
+    must be relabelled and a null text is empty.  Nothing connects turns without a
+    conversation id, so each of them is a conversation of its own.  Other columns are
+    not read.
     """
     turn = F.col(turn_col)
-    part = F.coalesce(F.floor(turn / BLOCK_TURNS), F.lit(2**62))
-    turns = df.select(F.struct(F.col(conv_col).alias("id")).alias("conv"), part.alias("part"), F.struct(
-        turn.isNull().alias("last"), turn.alias("turn"), F.col(role_col).alias("role"), F.col(text_col).alias("text")).alias("t"))
+    turns = df.select(F.col(conv_col).alias("conv_id"), F.struct(turn.isNull().alias("last"), turn.alias("turn"), F.col(role_col).alias("role"),
+                                                                F.xxhash64(F.col(text_col)).alias("hash")).alias("t"), F.col(text_col).alias("text"))
 
     @F.arrow_udf("array<long>")
     def cost_table(roles: pa.Array) -> pa.Array:
@@ -140,36 +142,38 @@ def format_chats(df: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn
             return [f[s][0] if s in f else _NEVER for f in found for s in STATES]
         return pa.array([table(r) for r in roles.to_pylist()], pa.list_(pa.int64()))
 
-    @F.arrow_udf("array<struct<part: long, entry: string, leaves: string, ends: boolean>>")
-    def route(blocks: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<entry: string, leaves: string, ends: boolean>>")
+    def route(tables: pa.Array) -> pa.Array:
         out = []
-        for blocks_ in blocks.to_pylist():
-            states = choose_states([b["costs"] for b in blocks_])
-            out.append([{"part": b["part"], "entry": a, "leaves": z, "ends": b is blocks_[-1]} for b, (a, z) in zip(blocks_, states, strict=True)])
-        return pa.array(out, pa.list_(pa.struct([("part", pa.int64()), ("entry", pa.string()), ("leaves", pa.string()), ("ends", pa.bool_())])))
+        for blocks in tables.to_pylist():
+            states = choose_states(blocks)
+            out.append([{"entry": a, "leaves": z, "ends": i == len(states)} for i, (a, z) in enumerate(states, 1)])
+        return pa.array(out, pa.list_(pa.struct([("entry", pa.string()), ("leaves", pa.string()), ("ends", pa.bool_())])))
 
-    # Roles alone decide the repair, so texts are shuffled once, for rendering.
-    in_order = F.array_sort(F.collect_list(F.struct("t.last", "t.turn", "t.role", F.xxhash64("t.text").alias("text"))))
-    tables = turns.groupBy("conv", "part").agg(in_order.alias("turns")).select("conv", "part", cost_table(F.col("turns.role")).alias("costs"))
-    routes = tables.groupBy("conv").agg(F.array_sort(F.collect_list(F.struct("part", "costs"))).alias("blocks")) \
-        .select("conv", F.explode(route("blocks")).alias("r")).select("conv", "r.*")
+    counts = ("n_turns", "n_merged", "n_relabelled", "n_inserted", "cost")
 
-    result = "struct<n_turns: long, n_merged: long, n_relabelled: long, n_inserted: long, cost: long, rendered: string>"
-
-    @F.arrow_udf(result)
-    def rendered(turns: pa.Array, entries: pa.Array, exits: pa.Array, ends: pa.Array) -> pa.Array:
+    @F.arrow_udf(f"struct<{', '.join(f'{c}: long' for c in counts)}, rendered: string>")
+    def rendered(turns: pa.Array, routes: pa.Array) -> pa.Array:
         rows = []
-        for block, entry, leaves, last in zip(*(x.to_pylist() for x in (turns, entries, exits, ends)), strict=True):
-            cost, steps = repair(tuple(t["role"] for t in block), entry)[leaves]
-            ending = ENDINGS[leaves] if last else None
+        for block, way in zip(turns.to_pylist(), routes.to_pylist(), strict=True):
+            cost, steps = repair(tuple(t["role"] for t in block), way["entry"])[way["leaves"]]
+            ending = ENDINGS[way["leaves"]] if way["ends"] else None
             inserted = sum(s.insert is not None for s in steps) + len(ending or ())
             rows.append({"n_turns": len(block), "n_merged": sum(s.merge for s in steps), "n_relabelled": sum(s.relabel for s in steps),
                          "n_inserted": inserted, "cost": cost + INSERT * len(ending or ()),
-                         "rendered": render([t["text"] for t in block], steps, entry, ending)})
-        return pa.array(rows, pa.struct([(n, pa.string() if n == "rendered" else pa.int64()) for n in
-                                         ("n_turns", "n_merged", "n_relabelled", "n_inserted", "cost", "rendered")]))
-
-    by_hash = F.array_sort(F.collect_list(F.struct("t.last", "t.turn", "t.role", F.xxhash64("t.text").alias("hash"), "t.text")))
-    blocks = turns.groupBy("conv", "part").agg(by_hash.alias("turns"))
-    return blocks.join(routes, ["conv", "part"]).select("conv", "part", rendered("turns", "entry", "leaves", "ends").alias("r")) \
-        .select(F.col("conv.id").alias("conv_id"), "part", "r.*")
+                         "rendered": render([t["text"] for t in block], steps, way["entry"], ending)})
+        return pa.array(rows, pa.struct([*((c, pa.int64()) for c in counts), ("rendered", pa.string())]))
+
+    # All steps below are partitioned by conversation, so texts are shuffled once, and a second time only their roles.
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("t")) - 1
+    blocks = turns.filter("conv_id is not null").withColumn("place", place).groupBy("conv_id", F.floor(F.col("place") / BLOCK_TURNS).cast("int").alias("part"))
+    tables = blocks.agg(F.array_sort(F.collect_list(F.struct("place", "t.role"))).alias("turns")).select("conv_id", "part", cost_table("turns.role").alias("costs"))
+    routes = tables.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("part", "costs"))).alias("tables")).select("conv_id", route("tables.costs").alias("routes"))
+    parts = blocks.agg(F.array_sort(F.collect_list(F.struct("place", "t.role", "text"))).alias("turns")).join(routes, "conv_id") \
+        .select("conv_id", "part", rendered("turns", F.get("routes", "part")).alias("r"))
+    in_order = F.array_sort(F.collect_list(F.struct("part", "r.rendered")))
+    whole = parts.groupBy("conv_id").agg(*[F.sum(f"r.{c}").alias(c) for c in counts], F.array_join(in_order["rendered"], "").alias("rendered"))
+
+    single = turns.filter("conv_id is null").select("conv_id", rendered(
+        F.array(F.struct("t.role", "text")), route(F.array(cost_table(F.array("t.role"))))[0]).alias("r"))
+    return whole.union(single.select("conv_id", "r.*"))

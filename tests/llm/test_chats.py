@@ -44,15 +44,16 @@ def test_cost_is_the_lowest_of_all_repairs():
 
 def test_rendering(spark):
     rows = [(1, 1, "assistant", "B"), (1, 0, "user", "A"), (2, 0, "user", "A"), (2, 1, "user", "A2"), (2, 2, "assistant", None),
-            (3, 0, "assistant", "hello"), (4, 0, "system", "S"), (None, 5, "user", "x"), (5, None, "assistant", "late"), (5, 3, "user", "early")]
+            (3, 0, "assistant", "hello"), (4, 0, "system", "S"), (None, 5, "user", "x"), (None, 6, "user", "x"), (5, None, "assistant", "late"), (5, 3, "user", "early")]
     docs = spark.createDataFrame(rows, SCHEMA).withColumns({"part": F.lit(1), "rendered": F.lit("x")})
     o, c = chats.OPEN, chats.CLOSE
-    parts = {(r.conv_id, r.part): r for r in chats.format_chats(docs).collect()}
-    text = {i: "".join(r.rendered for (j, _), r in sorted(parts.items(), key=str) if j == i) for i in (1, 2, 3, 4, 5, None)}
-    assert text == {
+    found = chats.format_chats(docs).collect()
+    rows = {r.conv_id: r for r in found}
+    assert len(found) == len(rows) + 1  # turns without a conversation stand alone
+    assert {i: r.rendered for i, r in rows.items()} == {
         1: f"{o}user\nA{c}{o}assistant\nB{c}", 2: f"{o}user\nA\nA2{c}{o}assistant\n{c}", 3: f"{o}user\n{c}{o}assistant\nhello{c}",
         4: f"{o}system\nS{c}{o}user\n{c}{o}assistant\n{c}", 5: f"{o}user\nearly{c}{o}assistant\nlate{c}", None: f"{o}user\nx{c}{o}assistant\n{c}"}
-    assert (parts[2, 0].n_turns, parts[2, 0].n_merged, parts[2, 0].n_inserted, parts[2, 0].cost) == (3, 1, 0, chats.MERGE)
+    assert (rows[2].n_turns, rows[2].n_merged, rows[2].n_inserted, rows[2].cost) == (3, 1, 0, chats.MERGE)
     assert chats.format_chats(docs.limit(0)).count() == 0
 
 
@@ -73,17 +74,25 @@ def test_long_conversations_are_repaired_as_a_whole(spark, monkeypatch):
     r = random.Random(8)
     turns = {i: [r.choice(["system", "user", "assistant", "tool"]) for _ in range(20)] for i in range(30)}
     rows = [(i, t, role, f"{i}-{t}") for i, roles in turns.items() for t, role in enumerate(roles)]
-    found = chats.format_chats(spark.createDataFrame(rows, SCHEMA)).orderBy("conv_id", "part").collect()
+    found = {r.conv_id: r for r in chats.format_chats(spark.createDataFrame(rows, SCHEMA)).collect()}
     for i, roles in turns.items():
         whole = chats.repair(tuple(roles), "start")
-        parts = [r for r in found if r.conv_id == i]
-        assert len(parts) == 7 and sum(p.cost for p in parts) == min(c + chats.INSERT * len(chats.ENDINGS[s]) for s, (c, _) in whole.items())
-        text = "".join(p.rendered for p in parts)
+        assert found[i].n_turns == 20 and found[i].cost == min(c + chats.INSERT * len(chats.ENDINGS[s]) for s, (c, _) in whole.items())
+        text = found[i].rendered
         shown = [t.split("\n")[0] for t in text.split(chats.OPEN)[1:]]
         assert all(b in chats.FOLLOWERS[a] for a, b in zip(["start", *shown], shown, strict=False)) and shown[-1] == "assistant"
         assert all(f"{i}-{t}" in text for t in range(20)) and text.count(chats.CLOSE) == len(shown)
 
 
+def test_any_conversation_gives_one_row(spark):
+    rows = [(1, t, ("user", "assistant")[t % 2], f"<{t}>") for t in range(2000)] + [(2, 7, "user", "same")] * 1500 + [(3, None, "user", f"<{t}>") for t in range(600)]
+    found = {r.conv_id: r for r in chats.format_chats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    cheapest = lambda n: min(c + chats.INSERT * len(chats.ENDINGS[s]) for s, (c, _) in chats.repair(("user",) * n, "start").items())
+    assert {i: (r.n_turns, r.cost) for i, r in found.items()} == {1: (2000, 0), 2: (1500, cheapest(1500)), 3: (600, cheapest(600))}
+    assert re.findall(r"<(\d+)>", found[1].rendered) == [str(t) for t in range(2000)]
+    assert found[2].rendered.count("same") == 1500 and len(set(re.findall(r"<\d+>", found[3].rendered))) == 600
+
+
 def test_job(spark, odd):
     n = spark.read.parquet(f"{odd}/conversations.parquet").count()
     assert sum(r.n_turns for r in queries.repaired_chats(spark, odd).collect()) == n
