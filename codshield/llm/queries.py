@@ -84,7 +84,7 @@ def repetition_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts, repetition and verdict for each document."""
     docs = read_corpus_table(spark, base_dir, "documents").select("doc_id", "text")
     return repetition.judge_repetition(docs).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "longest_repeat")
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_covered_words", "longest_repeat")
 
 
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:

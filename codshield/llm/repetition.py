@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from codshield.llm.frames import with_fields
 
+#: Words of a repeated passage: for the base rule, and for the limit on what repeats cover, which sees shorter ones too.
 MIN_PASSAGE = 8
+SHORT_PASSAGE = 5
 MAX_COVERED = 0.3
 MAX_LONGEST = 50
 MIN_WORDS = 20
@@ -24,7 +26,7 @@ MAX_REPEATED_PERCENT = 30
 _BATCH_WORDS = 100_000
 _SYMBOLS = b"#*$%&|<>"
 _SPACE = b" \t\n\r\v\f"
-FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat")
+FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_covered_words", "longest_repeat")
 
 
 def longest_repeats(symbols: np.ndarray) -> np.ndarray:
@@ -70,28 +72,32 @@ def longest_repeats(symbols: np.ndarray) -> np.ndarray:
     return longest
 
 
-def repeated_words(texts: Sequence[list[bytes]], min_passage: int = MIN_PASSAGE) -> list[tuple[int, int]]:
-    """For each list of words: words covered by repeated passages of ``min_passage`` or more, and the longest repeat."""
+def repeated_words(texts: Sequence[list[bytes]], sizes: Sequence[int] = (MIN_PASSAGE, SHORT_PASSAGE)) -> list[tuple[int, ...]]:
+    """For each list of words: for each size, words covered by repeated passages of so many words or more; then the longest repeat."""
     numbers: dict[tuple[int, bytes], int] = {}
     # The same word in another text is another symbol, so nothing repeats across texts.
     symbols = np.fromiter((numbers.setdefault((i, w), len(numbers)) for i, words in enumerate(texts) for w in words), np.int64)
     if not len(symbols):
-        return [(0, 0)] * len(texts)
+        return [(0,) * (len(sizes) + 1)] * len(texts)
     longest = longest_repeats(symbols)
-    starts = np.flatnonzero(longest >= min_passage)
-    steps = np.zeros(len(symbols) + 1, np.int64)
-    np.add.at(steps, starts, 1)
-    np.add.at(steps, starts + longest[starts], -1)
-    covered = np.cumsum(steps[:-1]) > 0
+
+    def covered(size: int) -> np.ndarray:
+        starts = np.flatnonzero(longest >= size)
+        steps = np.zeros(len(symbols) + 1, np.int64)
+        np.add.at(steps, starts, 1)
+        np.add.at(steps, starts + longest[starts], -1)
+        return np.cumsum(steps[:-1]) > 0
+
+    spans = [covered(size) for size in sizes]
     ends = np.cumsum([len(words) for words in texts])
-    return [(int(covered[e - len(w):e].sum()), int(longest[e - len(w):e].max(initial=0))) for w, e in zip(texts, ends, strict=True)]
+    return [(*(int(s[e - len(w):e].sum()) for s in spans), int(longest[e - len(w):e].max(initial=0))) for w, e in zip(texts, ends, strict=True)]
 
 
 def _without(data: bytes, characters: bytes) -> int:
     return len(data) - len(data.translate(None, characters))
 
 
-def measure(texts: Sequence[str | None], min_passage: int = MIN_PASSAGE) -> list[tuple[int, ...]]:
+def measure(texts: Sequence[str | None]) -> list[tuple[int, ...]]:
     """The values of ``FIELDS`` for each text."""
     out: list[tuple[int, ...]] = []
     plain: list[tuple[int, ...]] = []
@@ -99,7 +105,7 @@ def measure(texts: Sequence[str | None], min_passage: int = MIN_PASSAGE) -> list
     n_held = 0
 
     def flush() -> None:
-        out.extend(a + b for a, b in zip(plain, repeated_words(held, min_passage), strict=True))
+        out.extend(a + b for a, b in zip(plain, repeated_words(held), strict=True))
         plain.clear()
         held.clear()
 
@@ -122,8 +128,8 @@ def judge_repetition(df: DataFrame, text_col: str = "text", max_covered: float =
 
     ``base_failed``: the text has under 20 words, or over 30 percent of its words lie
     in repeated passages.  ``kept``: it did not fail, at most ``max_covered`` of
-    its words lie in repeated passages of eight words or more, and none of those is
-    longer than ``max_longest`` words.  Null and empty texts have no words and
+    its words lie in repeated passages of five words or more, so that a text of short
+    phrases said again and again goes too, and none is longer than ``max_longest`` words.  Null and empty texts have no words and
     fail.  Repeated rows are judged alike; input columns named like the results are
     replaced.
     """
@@ -134,5 +140,5 @@ def judge_repetition(df: DataFrame, text_col: str = "text", max_covered: float =
 
     out = with_fields(df, measured(F.col(text_col)), FIELDS)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    kept = ~failed & (F.col("n_repeat_words") <= max_covered * F.col("n_words")) & (F.col("longest_repeat") <= max_longest)
+    kept = ~failed & (F.col("n_covered_words") <= max_covered * F.col("n_words")) & (F.col("longest_repeat") <= max_longest)
     return with_fields(out, F.struct(failed.alias("base_failed"), kept.alias("kept")), ["base_failed", "kept"])

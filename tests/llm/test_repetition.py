@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 
@@ -15,11 +16,14 @@ def slow_repeats(words):
 
 def slow_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
-    windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
-    often = {w for w in windows if windows.count(w) > 1} if len(set(windows)) < len(windows) else set()
-    repeated = {i + k for i, w in enumerate(windows) if w in often for k in range(8)}
+
+    def repeated(size):
+        windows = [tuple(words[i:i + size]) for i in range(len(words) - size + 1)]
+        often = {w for w, n in Counter(windows).items() if n > 1}
+        return len({i + k for i, w in enumerate(windows) if w in often for k in range(size)})
+
     lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
-    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated),
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), repeated(8), repeated(5),
             max(slow_repeats(words), default=0) if len(words) < 500 else None)
 
 
@@ -45,12 +49,20 @@ def test_measures_equal_plain_counts(spark, monkeypatch):
     assert repetition.judge_repetition(documents(spark, [])).count() == 0
 
 
+def test_short_phrases_said_again_and_again_go(spark):
+    # Six-word phrases between new words: no passage of eight words repeats, and none is long.
+    text = " ".join(f"buy our fine blue shoes today {i}" for i in range(30))
+    row = repetition.judge_repetition(documents(spark, [text])).first()
+    assert (row.n_repeat_words, row.n_covered_words, row.longest_repeat) == (0, 180, 6)
+    assert (row.base_failed, row.kept) == (False, False)
+
+
 def test_job(spark, odd):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
     rows = queries.repetition_rules(spark, odd).collect()
     assert len(rows) == len(texts)
     for r in rows:
-        n, chars, symbols, lines, repeated, _ = slow_measures(texts[r.doc_id]) if len(texts[r.doc_id] or "") < 6000 else (*r[1:6], None)
+        n, chars, symbols, lines, repeated, *_ = slow_measures(texts[r.doc_id]) if len(texts[r.doc_id] or "") < 6000 else r[1:6]
         assert tuple(r[1:6]) == (n, chars, symbols, lines, repeated)
         assert r.base_failed == (n < 20 or 100 * repeated > 30 * n) and not (r.base_failed and r.kept)
 
