@@ -39,6 +39,13 @@ def test_one_of_each_group_stays(spark):
     assert sorted((r.text or "", r.doc_id or 0) for r in kept.collect()) == sorted([(prose(1, 80), 5), (prose(2, 80), 4), (prose(3, 80), 0), ("", 8)])
 
 
+def test_an_id_with_several_texts_keeps_no_copy_of_others(spark):
+    a, b, c = (prose(i, 80) for i in (1, 2, 3))
+    docs = documents(spark, [a, a, b, b, c, c], doc_id=[1, 2, 2, 5, None, 2])
+    kept = stage("near-duplicates")(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(1, a), (2, b), (2, c)])
+
+
 def test_secrets_go_and_documents_stay(spark):
     docs = documents(spark, [f"x {ACCESS}.", "clean", None, ""])
     rows = stage("secrets")(spark, docs, "").orderBy("doc_id").collect()
