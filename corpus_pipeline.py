@@ -42,13 +42,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Of each group of near-duplicates the document with the smallest id stays, once if its row is repeated.
 
-    A document without an id is named by its text, after all that have one.
+    Documents that share an id but not their text are different ones.  A document
+    without an id comes after all that have one.
     """
-    by_text = F.shiftrightunsigned(F.xxhash64("text"), 1).bitwiseOR(F.lit(1 << 62))
-    named = docs.withColumn("_name", F.coalesce("doc_id", by_text))
+    named = docs.withColumn("_name", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
     first = simhash.near_duplicates(named, shingle_words=3, max_distance=2, id_col="_name") \
-        .filter("doc_id = component_id").select(F.col("doc_id").alias("_name"))
-    same = Window.partitionBy("_name", F.xxhash64("text")).orderBy("source", "lang")
+        .filter("doc_id <=> component_id").select(F.col("doc_id").alias("_name"))
+    same = Window.partitionBy("_name").orderBy("source", "lang")
     return named.join(first, "_name", "left_semi").withColumn("_nth", F.row_number().over(same)).filter("_nth = 1").select(docs.columns)
 
 
