@@ -1,8 +1,8 @@
 """Tree of the turns that conversations share from their start, with what storing them once would save.
 
 Conversations become strings of fixed-width turn marks and are sorted, so those with a
-common start lie side by side.  Each run of neighbours is a shard: its turns get dense
-numbers, and a double-array trie over them finds the nodes and their totals.  Only nodes
+common start lie side by side.  Each run of neighbours is a shard: its turns are numbered
+among those that follow the same ones, and a double-array trie over them finds the nodes and their totals.  Only nodes
 on the way to the first and the last conversation of a shard can occur in others as well;
 these few are merged at the end.
 """
@@ -43,7 +43,7 @@ class DoubleArray:
         self.base = np.zeros(n_numbers + 1, np.int64)
         self.check = np.full(n_numbers + 1, -1)
         self.check[0] = -2  # the root's own place
-        free = 1
+        self._end = free = 1
         waiting = [(0, 0, len(starts), 0)]
         while waiting:
             state, first, last, depth = waiting.pop()
@@ -59,14 +59,18 @@ class DoubleArray:
             base = self._place(children, free)
             self.base[state] = base
             self.check[base + children] = state
+            self._end = max(self._end, int(base + children.max()) + 1)
             waiting += zip((base + children).tolist(), (first + cuts).tolist(), (first + np.append(cuts[1:], last - first)).tolist(),
                            [depth + 1] * len(cuts))
 
     def _place(self, children: np.ndarray, free: int) -> int:
-        """A base that puts all children into free places; the arrays grow if none of the next ones fits."""
+        """A base that puts all children into free places, behind all taken ones if none of the next fits.
+
+        So a state takes no more new places than its children's numbers span.
+        """
         low, high = int(children.min()), int(children.max())
         tries = range(max(free - low, 1 - low), len(self.check) - high)[:64]
-        base = next((b for b in tries if (self.check[b + children] == -1).all()), max(len(self.check) - low, 1 - low))
+        base = next((b for b in tries if (self.check[b + children] == -1).all()), self._end - low)
         if base + high >= len(self.check):
             size = max(base + high + 1, 2 * len(self.check)) - len(self.check)
             self.base = np.append(self.base, np.zeros(size, np.int64))
@@ -80,6 +84,23 @@ class DoubleArray:
         return found
 
 
+def sibling_numbers(numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Number each item of sorted sequences among those that follow the same items: 0, 1 and so on.
+
+    The children of a state then lie side by side, and a trie takes about one place for each node.
+    """
+    found = np.zeros_like(numbers)
+    reached, rows = np.zeros(len(starts), np.int64), np.arange(len(starts))
+    for depth in range(int((ends - starts).max())):
+        rows = rows[starts[rows] + depth < ends[rows]]
+        at = starts[rows] + depth
+        new_parent = np.diff(reached[rows], prepend=-1) != 0
+        nodes = np.cumsum(new_parent | (np.diff(numbers[at], prepend=-1) != 0))
+        found[at] = nodes - np.maximum.accumulate(np.where(new_parent, nodes, 0))
+        reached[rows] = nodes
+    return found
+
+
 def _shard_nodes(rows: pa.Table) -> pa.RecordBatch:
     """Nodes of one shard: complete ones, and those on its two borders with what lies below them inside the shard."""
     paths = [p.encode() for p in rows["path"].to_pylist()]
@@ -87,7 +108,8 @@ def _shard_nodes(rows: pa.Table) -> pa.RecordBatch:
     names, numbers = np.unique(marks, return_inverse=True)
     ends = np.cumsum([len(p) // _MARK for p in paths])
     starts = np.append(0, ends[:-1])
-    trie = DoubleArray(numbers, starts, ends, len(names))
+    places = sibling_numbers(numbers, starts, ends)
+    trie = DoubleArray(places, starts, ends, int(places.max()) + 1)
     column = lambda name: rows[name].to_numpy()
     size = len(trie.check)
     members, smallest = np.zeros(size, np.int64), np.full(size, np.iinfo(np.int64).max)
@@ -95,11 +117,11 @@ def _shard_nodes(rows: pa.Table) -> pa.RecordBatch:
     states, walking, levels = np.zeros(len(paths), np.int64), np.arange(len(paths)), []
     for depth in range(int((ends - starts).max())):
         walking = walking[starts[walking] + depth < ends[walking]]
-        number = numbers[starts[walking] + depth]
-        states[walking] = found = trie.step(states[walking], number)
+        at = starts[walking] + depth
+        states[walking] = found = trie.step(states[walking], places[at])
         np.add.at(members, found, column("members")[walking])
         np.minimum.at(smallest, found, column("first_conv")[walking])
-        depths[found], last[found] = depth, number
+        depths[found], last[found] = depth, numbers[at]
         levels.append(np.unique(found))
     below[states] = np.arange(len(paths))  # a conversation's last node so far, where the next level goes on
     lengths = np.array([int(n[32:], 16) for n in names.tolist()])[last]
@@ -108,7 +130,7 @@ def _shard_nodes(rows: pa.Table) -> pa.RecordBatch:
     for edge in (0, len(paths) - 1):
         state, digest = np.zeros(1, np.int64), hashlib.md5()
         for at in range(starts[edge], ends[edge]):
-            state = trie.step(state, numbers[at:at + 1])
+            state = trie.step(state, places[at:at + 1])
             digest.update(marks[at])
             digests[int(state[0])] = digest.hexdigest()
     border[list(digests)] = True

@@ -63,6 +63,19 @@ def test_double_array_finds_every_sequence():
     assert len(reached) == len({s[:n + 1] for s in sequences for n in range(len(s))})
 
 
+def test_arrays_grow_with_the_nodes_however_many_children_they_have():
+    r = random.Random(3)
+    sequences = sorted({(first, x) for first in range(150) for x in r.sample(range(3000), 20)})
+    ends = np.arange(2, 2 * len(sequences) + 1, 2)
+    numbers = np.array(sequences).ravel()
+    places = tries.sibling_numbers(numbers, ends - 2, ends)
+    assert places.reshape(-1, 2).tolist() == [[i // 20, i % 20] for i in range(len(sequences))]
+    nodes = 150 + len(sequences)
+    assert len(tries.DoubleArray(places, ends - 2, ends, 150).check) <= 3 * nodes
+    # Numbers far apart take more room, but no more than they span for each state.
+    assert len(tries.DoubleArray(numbers, ends - 2, ends, 3000).check) <= 2 * 3000 * 151
+
+
 @pytest.mark.parametrize("shard_marks, level_turns", [(200_000, 256), (20, 256), (20, 2), (1, 3)])
 def test_tree_equals_a_plain_one(spark, monkeypatch, shard_marks, level_turns):
     turns = random_turns(2, 150, 8)
