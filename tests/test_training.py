@@ -74,6 +74,18 @@ def test_backtest_scores_each_month_with_earlier_ones(spark, sf001):
         assert row.roc_auc == pytest.approx(metrics.roc_auc(pairs).first().roc_auc, abs=1e-6)
 
 
+def test_regressions_that_share_passes_equal_single_ones(spark, sf001):
+    frame = modeling.model_feature_frame(jobs.clean(spark, sf001), keep=("order_date",)).checkpoint()
+    month = F.month("order_date")
+    shared = modeling.fit_logregs(frame, month, [3, 8, 1])
+    for end, fit in zip([3, 8], shared):
+        single = modeling.fit_logreg(frame.filter(month < end))
+        assert fit.standardizer.means == pytest.approx(single.standardizer.means)
+        assert fit.standardizer.scales == pytest.approx(single.standardizer.scales)
+        assert [v for _, v in fit.coefficients()] == pytest.approx([v for _, v in single.coefficients()], abs=1e-6)
+    assert {v for _, v in shared[2].coefficients()} == {0.0}  # no month comes before January
+
+
 def test_uninstalls_count_within_seven_days_to_the_second(spark):
     start = dt.datetime(2024, 7, 10, 12)
     after = {"exact": [0], "week": [7 * 86400], "late": [7 * 86400 + 1], "early": [-1], "both": [-5, 8 * 86400, 3600], "none": []}
