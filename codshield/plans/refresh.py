@@ -23,12 +23,11 @@ from codshield.streaming.upsert import read_current, table_exists, upsert
 
 def publish_clean_orders(raw: DataFrame, out_dir: str) -> None:
     """Clean orders partitioned by order day, and quarantined orders with their reason."""
-    checked = cleaning.validated_latest_orders(raw, per_column=False).withColumn("order_day", F.to_date("order_date"))
-    checked = checked.checkpoint(eager=True)
+    latest = cleaning.latest_versions(raw, per_column=False).checkpoint()
+    checked = cleaning.canonicalize_orders(latest).withColumn("order_day", F.to_date("order_date"))
     write_table(checked.filter(F.col("_reason").isNull()).select(*cleaning.CLEAN_ORDER_COLUMNS, "order_day"),
                 f"{out_dir}/clean_orders", ["order_day"])
-    quarantine = cleaning.quarantined_orders(raw)
-    write_table(quarantine, f"{out_dir}/quarantined_orders")
+    write_table(cleaning.rejected_orders(latest), f"{out_dir}/quarantined_orders")
 
 
 def merge_profiles(shoppers: DataFrame, table: str) -> DataFrame:

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if partition_by:  # few files in each folder, and a large folder is still written by several tasks
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
+    df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def publish(df: DataFrame, folder: str) -> DataFrame:

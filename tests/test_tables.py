@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from codshield.functions.columns import canonical_tier
 from codshield.operators import cleaning, reports
 from codshield.plans import jobs
-from codshield.sources.sinks import export_csv
+from codshield.sources.sinks import export_csv, write_table
 from codshield.streaming import cohorts
 from codshield.streaming.jobs import StreamPaths, read_quarantine
 
@@ -93,3 +93,10 @@ def test_export_keeps_every_value_and_the_order(spark, scratch):
     assert len(files) > 1 and files[0].read_text().startswith("id,text,at,share,flag\n")
     lines = "".join(f.read_text() for f in files)
     assert "2024-01-31 23:59:59," in lines and "2024-01-31 22:59:58.5," in lines
+
+
+def test_a_folder_gets_few_files_however_many_tasks_write(spark, scratch):
+    rows = spark.range(900).repartition(9).select("id", (F.col("id") % 3).alias("day"))
+    write_table(rows, f"{scratch}/days", ["day"])
+    stored = spark.read.parquet(f"{scratch}/days")
+    assert len(stored.inputFiles()) == 3 and stored.distinct().count() == 900
