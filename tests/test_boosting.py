@@ -59,3 +59,18 @@ def test_each_tree_draws_its_share_of_rows(rows):
     block = ((0, 0), bins.pack(x.T), y.astype(np.int8), np.zeros(len(y)))
     drawn = [next(boosting._totals(bins, [], [], (1, tree), 0.8, [block]))[0, 0, 0].sum() for tree in range(20)]
     assert len(set(drawn)) > 5 and np.mean(drawn) == pytest.approx(720, abs=15)
+
+
+def test_right_nodes_follow_from_their_parents():
+    bins = boosting.Bins([[0.0, 1.0], [0.0]])
+    columns = [np.arange(12) % 3.0, np.arange(12) // 6.0]
+    labels = (np.arange(12) % 4 == 0).astype(np.int8)
+    block = (0, 0), bins.pack(columns), labels, np.zeros(12)
+    count = lambda splits: next(boosting._totals(bins, [], splits, (1, 0), 1.0, [block]))
+    left = count([(0, 0)])
+    assert left.shape[1] == 1
+    rows, sums = boosting._with_right_nodes(left, count([]))
+    for node, inside in enumerate((columns[0] <= 0, columns[0] > 0)):
+        for value in (0, 1):
+            there = inside & (columns[1] == value)
+            assert (rows[node, 1, value], sums[node, 1, value]) == (there.sum(), (2.0 * labels[there] - 1).sum())
