@@ -9,11 +9,12 @@ the bulk of any vocabulary, never have to be counted as a whole.
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,23 +26,33 @@ END = b"\0"
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
 #: Bits of the table that tells tasks which prefixes are left, 8 MB whatever the vocabulary; clashes only keep too much.
 _FILTER_BITS = 1 << 26
-#: Entries that a task counts before it passes them on.
-_HELD = 500_000
+#: Bytes of text that a task splits into terms at once, unless one text is longer.
+_PART_BYTES = 1 << 24
 _SCALE = 1_000_000_000
 
 
-class _Left(dict):
-    """Whether a prefix may be left, by the shared table of bits; answers are remembered."""
+def _may_be_left(bits: bytes, langs: pa.DictionaryArray, lang: np.ndarray, prefixes: Iterable[bytes]) -> np.ndarray:
+    """Whether each prefix may be left in its language (a place in ``langs``), by the shared table of bits."""
+    seeds = np.array([zlib.crc32(name.encode() + END) for name in langs.dictionary.to_pylist()], np.int64)
+    place = np.fromiter(map(zlib.crc32, prefixes, seeds[lang].tolist()), np.int64, len(lang)) % _FILTER_BITS
+    return (np.frombuffer(bits, np.uint8)[place >> 3] >> (place & 7) & 1).astype(bool)
 
-    def __init__(self, bits: bytes, lang: bytes):
-        self.bits, self.seed = bits, zlib.crc32(lang + END)
 
-    def __missing__(self, prefix: bytes) -> bool:
-        place = zlib.crc32(prefix, self.seed) % _FILTER_BITS
-        if len(self) > _HELD:
-            self.clear()
-        self[prefix] = found = bool(self.bits[place >> 3] >> (place & 7) & 1)
-        return found
+def _read_terms(batches: Iterator[pa.RecordBatch], least: int = 1) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, list[bytes]]]:
+    """Some rows at a time, the row and the place of each term of ``least`` bytes or more in them, and the different terms."""
+    for batch in batches:
+        text = batch["text"].cast(pa.binary())
+        _, offsets, data = text.buffers()
+        letters = pa.StringArray.from_buffers(len(text), offsets, pa.py_buffer((data.to_pybytes() if data else b"").translate(_LETTERS)), offset=text.offset)
+        ends = np.cumsum(pc.binary_length(text).to_numpy().astype(np.int64))
+        starts = np.flatnonzero(np.diff(ends // _PART_BYTES, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(text)]):
+            words = pc.ascii_split_whitespace(letters[start:end])
+            row, terms = np.repeat(np.arange(end - start), words.value_lengths().to_numpy()), words.flatten()
+            long_enough = pc.greater_equal(pc.binary_length(terms), least)
+            coded = terms.filter(long_enough).dictionary_encode()
+            yield (batch[start:end], row[long_enough.to_numpy(zero_copy_only=False)], coded.indices.to_numpy().astype(np.int64),
+                   coded.dictionary.cast(pa.binary()).to_pylist())
 
 
 def _share_bits(prefixes: DataFrame):
@@ -58,27 +69,20 @@ def _share_bits(prefixes: DataFrame):
 def _count_starts(docs: DataFrame, length: int, known, known_length: int) -> DataFrame:
     """Rows ``lang, prefix, docs``: documents that have a term with each prefix of ``length`` bytes whose shorter one is left."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: defaultdict[str, Counter] = defaultdict(Counter)
-        left: dict[str, _Left] = {}
-
-        def give() -> pa.RecordBatch:
-            rows = [(lang, prefix, n) for lang, counts in found.items() for prefix, n in counts.items()]
-            found.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else ([], [], []), (pa.string(), pa.binary(), pa.int64()))],
-                                              ["lang", "prefix", "docs"])
-
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                terms = set(text.as_py().translate(_LETTERS).split())
-                if known is None:
-                    starts = {(t + END)[:length] for t in terms}
-                else:
-                    may = left.get(lang) or left.setdefault(lang, _Left(known.value, lang.encode()))
-                    starts = {(t + END)[:length] for t in terms if len(t) >= known_length and may[t[:known_length]]}
-                found[lang].update(starts)
-                if len(found[lang]) > _HELD:
-                    yield give()
-        yield give()
+        for rows, row, place, terms in _read_terms(batches, 1 if known is None else known_length):
+            langs = rows["lang"].dictionary_encode()
+            starts = pa.array([(t + END)[:length] for t in terms], pa.binary()).dictionary_encode()
+            size = max(len(starts.dictionary), 1)
+            # A document counts once for each prefix.
+            pairs = np.sort(row * size + starts.indices.to_numpy()[place])
+            row, start = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
+            found, docs = np.unique(langs.indices.to_numpy()[row] * np.int64(size) + start, return_counts=True)
+            lang, start = np.divmod(found, size)
+            prefixes = starts.dictionary.take(pa.array(start))
+            if known is not None:
+                left = _may_be_left(known.value, langs, lang, (p[:known_length] for p in prefixes.to_pylist()))
+                lang, prefixes, docs = lang[left], prefixes.filter(pa.array(left)), docs[left]
+            yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang)), prefixes, pa.array(docs)], ["lang", "prefix", "docs"])
 
     return docs.select("lang", "text").mapInArrow(count, "lang string, prefix binary, docs long") \
         .groupBy("lang", "prefix").agg(F.sum("docs").alias("docs"))
@@ -106,27 +110,16 @@ def count_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
     known = _share_bits(terms.select("lang", F.col("term").alias("prefix")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: defaultdict[tuple[str, str], Counter] = defaultdict(Counter)
-        left: dict[str, _Left] = {}
-
-        def give() -> pa.RecordBatch:
-            rows = [(*group, term, n) for group, counts in found.items() for term, n in counts.items() if left[group[0]][term]]
-            found.clear()
-            types = (pa.string(), pa.string(), pa.binary(), pa.int64())
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else ([],) * 4, types)], ["lang", "source", "term", "n"])
-
-        held = 0
-        for batch in batches:
-            for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"]):
-                left.setdefault(lang, _Left(known.value, lang.encode()))
-                counts = found[lang, source]
-                held -= len(counts)
-                counts.update(text.as_py().translate(_LETTERS).split())
-                held += len(counts)
-                if held > _HELD:
-                    yield give()
-                    held = 0
-        yield give()
+        for rows, row, place, terms in _read_terms(batches):
+            langs, sources = rows["lang"].dictionary_encode(), rows["source"].dictionary_encode()
+            size, n_sources = max(len(terms), 1), len(sources.dictionary)
+            group = langs.indices.to_numpy().astype(np.int64) * n_sources + sources.indices.to_numpy()
+            found, n = np.unique(group[row] * size + place, return_counts=True)
+            group, place = np.divmod(found, size)
+            lang, source = np.divmod(group, n_sources)
+            left = _may_be_left(known.value, langs, lang, map(terms.__getitem__, place.tolist()))
+            columns = (langs.dictionary, lang), (sources.dictionary, source), (pa.array(terms, pa.binary()), place)
+            yield pa.RecordBatch.from_arrays([*[values.take(pa.array(at[left])) for values, at in columns], pa.array(n[left])], ["lang", "source", "term", "n"])
 
     counts = docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, term binary, n long") \
         .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))

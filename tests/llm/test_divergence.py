@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from codshield.llm import divergence, queries
@@ -61,6 +62,19 @@ def test_sources_without_kept_terms_are_compared_with_zero(spark):
     assert divergence.audit_sources(documents(spark, []), 2, 5).count() == 0
 
 
+def test_terms_are_read_in_parts_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(divergence, "_PART_BYTES", 20)
+    texts = [b" Ab, ab  c", b"", b"one two three four five six seven", b"7", "Ünï x\xa0y".encode(), b"ab" * 30, b"c ab "]
+    whole = pa.RecordBatch.from_pydict({"text": pa.array([b"left out", *texts])})
+    found, sizes = [], []
+    for rows, row, place, terms in divergence._read_terms(iter([whole[1:], whole[:0]])):
+        found += [[terms[p] for r, p in zip(row, place) if r == i] for i in range(len(rows))]
+        sizes.append(len(rows))
+    assert len(sizes) > 2 and found == [t.translate(divergence._LETTERS).split() for t in texts]
+    longer = [terms[p] for _, _, place, terms in divergence._read_terms(iter([whole[1:]]), 5) for p in place]
+    assert longer == [t for terms in found for t in terms if len(t) >= 5]
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_job(spark, folder, odd):
     base = odd.replace("odd", folder)
