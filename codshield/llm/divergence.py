@@ -27,7 +27,7 @@ _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in bytes(range(
 #: Bits of the table that tells tasks which prefixes are left, 8 MB whatever the vocabulary; clashes only keep too much.
 _FILTER_BITS = 1 << 26
 #: Bytes of text that a task splits into terms at once, unless one text is longer.
-_PART_BYTES = 1 << 24
+_PART_BYTES = 1 << 23
 _SCALE = 1_000_000_000
 
 
@@ -42,17 +42,18 @@ def _read_terms(batches: Iterator[pa.RecordBatch], least: int = 1) -> Iterator[t
     """Some rows at a time, the row and the place of each term of ``least`` bytes or more in them, and the different terms."""
     for batch in batches:
         text = batch["text"].cast(pa.binary())
-        _, offsets, data = text.buffers()
-        letters = pa.StringArray.from_buffers(len(text), offsets, pa.py_buffer((data.to_pybytes() if data else b"").translate(_LETTERS)), offset=text.offset)
         ends = np.cumsum(pc.binary_length(text).to_numpy().astype(np.int64))
         starts = np.flatnonzero(np.diff(ends // _PART_BYTES, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], len(text)]):
-            words = pc.ascii_split_whitespace(letters[start:end])
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, end - start], pa.int32()), text[start:end]), b"")[0].as_py()
+            offsets = np.append(0, ends[start:end] - (ends[start - 1] if start else 0)).astype(np.int32)
+            letters = pa.StringArray.from_buffers(end - start, pa.py_buffer(offsets), pa.py_buffer(joined.translate(_LETTERS)))
+            words = pc.ascii_split_whitespace(letters)
             row, terms = np.repeat(np.arange(end - start), words.value_lengths().to_numpy()), words.flatten()
             long_enough = pc.greater_equal(pc.binary_length(terms), least)
             coded = terms.filter(long_enough).dictionary_encode()
             yield (batch[start:end], row[long_enough.to_numpy(zero_copy_only=False)], coded.indices.to_numpy().astype(np.int64),
-                   coded.dictionary.cast(pa.binary()).to_pylist())
+                   coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist())
 
 
 def _share_bits(prefixes: DataFrame):
@@ -74,13 +75,15 @@ def _count_starts(docs: DataFrame, length: int, known, known_length: int) -> Dat
             starts = pa.array([(t + END)[:length] for t in terms], pa.binary()).dictionary_encode()
             size = max(len(starts.dictionary), 1)
             # A document counts once for each prefix.
-            pairs = np.sort(row * size + starts.indices.to_numpy()[place])
+            row *= size
+            row += starts.indices.to_numpy()[place]
+            pairs = np.sort(row)
             row, start = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
             found, docs = np.unique(langs.indices.to_numpy()[row] * np.int64(size) + start, return_counts=True)
             lang, start = np.divmod(found, size)
             prefixes = starts.dictionary.take(pa.array(start))
             if known is not None:
-                left = _may_be_left(known.value, langs, lang, (p[:known_length] for p in prefixes.to_pylist()))
+                left = _may_be_left(known.value, langs, lang, (p[:known_length] for p in prefixes.to_numpy(zero_copy_only=False)))
                 lang, prefixes, docs = lang[left], prefixes.filter(pa.array(left)), docs[left]
             yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang)), prefixes, pa.array(docs)], ["lang", "prefix", "docs"])
 
@@ -114,7 +117,8 @@ def count_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
             langs, sources = rows["lang"].dictionary_encode(), rows["source"].dictionary_encode()
             size, n_sources = max(len(terms), 1), len(sources.dictionary)
             group = langs.indices.to_numpy().astype(np.int64) * n_sources + sources.indices.to_numpy()
-            found, n = np.unique(group[row] * size + place, return_counts=True)
+            place += group[row] * size
+            found, n = np.unique(place, return_counts=True)
             group, place = np.divmod(found, size)
             lang, source = np.divmod(group, n_sources)
             left = _may_be_left(known.value, langs, lang, map(terms.__getitem__, place.tolist()))
