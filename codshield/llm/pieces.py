@@ -32,6 +32,24 @@ _NO_PAIR = np.iinfo(np.int64).max
 _LONG_RUN = 256
 
 
+def _word_pattern(pairs: set[str]) -> re.Pattern:
+    """Finds the parts of a text that no piece joins, from the ``pairs`` of neighbours in pieces.
+
+    A part is a run of characters that pieces link, directly or through others, or of those
+    that they don't, with the spaces before it.  So a word and the marks after it are
+    remembered apart.
+    """
+    if any(a != SPACE and b == SPACE for a, b in pairs):
+        return re.compile(".+", re.DOTALL)
+    groups: list[set[str]] = []
+    for pair in map(set, pairs):
+        if SPACE not in pair:
+            groups = [g for g in groups if not g & pair] + [pair.union(*(g for g in groups if g & pair))]
+    classes = ["".join(map(re.escape, sorted(g))) for g in sorted(groups, key=len, reverse=True)]
+    runs = "|".join([*(f"[{c}]+" for c in classes), f"[^{SPACE}{''.join(classes)}]+"])
+    return re.compile(f"{SPACE}*(?:{runs})|{SPACE}+")
+
+
 class PieceEncoder:
     """Encodes words by the merges of a BPE model with byte fallback and without pieces defined by its user."""
 
@@ -66,8 +84,7 @@ class PieceEncoder:
         # Neighbours that no piece holds are never joined, so long words are cut between them.
         inside = {ord(a) * 0x110000 + ord(b) for p in ids for a, b in zip(p, p[1:])}
         self.neighbours = np.array(sorted(inside), np.int64)
-        crossing = any(a != SPACE and b == SPACE for p in ids for a, b in zip(p, p[1:]))
-        self.word = re.compile(".+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
+        self.word = _word_pattern({a + b for p in ids for a, b in zip(p, p[1:])})
         self.known: dict[str, bytes] = {}
         self.known_chars = 0
 
@@ -202,7 +219,7 @@ class PieceEncoder:
         group: list[tuple[int, list[str]]] = []
 
         def settle() -> None:
-            new = list({w for _, words in group for w in words if w not in self.known})
+            new = list(set().union(*(words for _, words in group)).difference(self.known))
             if new:
                 self.known.update(zip(new, self.merge_words(new)))
                 self.known_chars += sum(map(len, new))
@@ -253,13 +270,19 @@ def encode(df: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
     return with_fields(out, F.struct(F.size("piece_ids").cast("long").alias("n_pieces")), ["n_pieces"])
 
 
+def decode_lists(library: sentencepiece.SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:
+    """Text of each list of ids (null: null), cut from the flat values, since Arrow's lists make an object of each id."""
+    flat, ends = ids.values.to_numpy(), ids.offsets.to_pylist()
+    known = ids.is_valid().to_pylist()
+    return pa.array((library.decode(flat[a:b].tolist()) if k else None for k, a, b in zip(known, ends, ends[1:])), pa.string())
+
+
 def decode(df: DataFrame, model_file: str, ids_col: str = "piece_ids") -> DataFrame:
     """Append ``decoded``: the text of the ids in ``ids_col`` (null: null).  An id outside the vocabulary is an error."""
     model = _read_model(df, model_file)
 
     @F.arrow_udf("string")
     def text_of(ids: pa.Array) -> pa.Array:
-        library = _encoder(model.value).library
-        return pa.array((None if x.as_py() is None else library.decode(x.as_py()) for x in ids), pa.string())
+        return decode_lists(_encoder(model.value).library, ids)
 
     return with_fields(df, F.struct(text_of(F.col(ids_col)).alias("decoded")), ["decoded"])

@@ -1,6 +1,8 @@
 import hashlib
 import random
+from time import process_time
 
+import pyarrow as pa
 import pytest
 
 from codshield.llm import pieces, queries
@@ -47,6 +49,19 @@ def test_table_round_trip(spark, encoder):
     assert pieces.encode(documents(spark, []), queries.piece_model_file()).count() == 0
 
 
+def test_decoding_costs_little_more_than_the_library_does(encoder):
+    lists = [ids.tolist() for ids in encoder.encode([prose(n, 2_000) for n in range(200)])]
+    column = pa.array([[1], *lists, None, []], pa.list_(pa.int32()))[1:]
+
+    def timed(decode):
+        start = process_time()
+        return decode(), process_time() - start
+
+    runs = [(timed(lambda: [encoder.library.decode(ids) for ids in lists]), timed(lambda: pieces.decode_lists(encoder.library, column))) for _ in range(3)]
+    assert all(found.to_pylist() == [*want, None, ""] for (want, _), (found, _) in runs)
+    assert min(t for _, (_, t) in runs) < 3 * min(t for (_, t), _ in runs)
+
+
 def test_job_digests(spark, odd, encoder):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
     rows = queries.piece_round_trip(spark, odd).collect()
